@@ -240,3 +240,35 @@ def score_customers_task(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.segment_models(spark, data_dir),
         storage.work_dir(spark, data_dir, "scored_customers_csv"),
     )
+
+
+# ---------------------------------------------------------------- models
+
+
+def train_models_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One propensity model per trainable published segment, stored as the model table."""
+    from cohortlens.plans import tasks
+
+    return tasks.train_models_task(
+        spark, training_of(spark, data_dir), storage.work_dir(spark, data_dir, "segment_models")
+    )
+
+
+def cross_validate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.operators import evaluation
+
+    return evaluation.cross_validate_auc(resp.trainable_rows(training_of(spark, data_dir)))
+
+
+def cv_auc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.operators import evaluation
+
+    return evaluation.cv_summary(cross_validate_auc(spark, data_dir))
+
+
+def model_auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample AUC of each published segment model on its segment's known outcomes."""
+    from cohortlens.operators import evaluation
+
+    rows = resp.training_rows(training_of(spark, data_dir))
+    return evaluation.model_auc(rows, tables.segment_models(spark, data_dir))

@@ -247,3 +247,16 @@ SELECT f.customer_id, l.cluster,
 FROM feats f LEFT JOIN segment_labels l ON f.customer_id = l.customer_id
 LEFT JOIN segment_models m ON l.cluster = m.cluster
 WHERE NOT ({_ALL_PRESENT}) OR l.cluster IS NULL OR l.cluster = -1 OR m.cluster IS NULL"""
+
+MODEL_AUC_BY_SEGMENT_SQL = _with(_CUR, _FEATS, _LABELLED, _COMPLETE_LABELLED, _TRAINING) + f"""
+, complete_labelled_rows AS (SELECT * FROM training WHERE responded IS NOT NULL),
+scored AS (
+  SELECT l.cluster, l.responded, 1.0 / (1.0 + exp(-(intercept + {_SCORE_TERMS}))) AS s
+  FROM complete_labelled_rows l JOIN segment_models m ON l.cluster = m.cluster),
+per AS (SELECT cluster, s, sum(responded) AS pos, sum(1 - responded) AS neg FROM scored GROUP BY cluster, s),
+cum AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY cluster ORDER BY s
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below FROM per)
+SELECT cluster, CAST(sum(pos + neg) AS BIGINT) AS n_rows, CAST(sum(pos) AS BIGINT) AS n_positive,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(pos * (neg_below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc
+FROM cum GROUP BY cluster"""

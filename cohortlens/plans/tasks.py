@@ -26,3 +26,16 @@ def score_customers_task(spark: SparkSession, labelled: DataFrame, models: DataF
     counts = out.agg(F.count("*").alias("n"), F.count_if(F.col("decile") == 10).alias("top")).collect()[0]
     log.info("scored %d customers, %d in the top decile", counts["n"], counts["top"])
     return out
+
+
+def train_models_task(
+    spark: SparkSession, training: DataFrame, models_path: str, min_rows: int = 100, C: float = 1.0
+) -> DataFrame:
+    """Fits one model per trainable segment, replaces the model table and returns it."""
+    from cohortlens.operators.logistic import fit_logistic
+    from cohortlens.operators.responses import trainable_rows
+
+    rows = trainable_rows(training, min_rows=min_rows)
+    models = storage.save_models(fit_logistic(rows, ["cluster"], C=C), models_path)
+    log.info("trained %d propensity models", models.count())
+    return models
