@@ -272,3 +272,136 @@ def model_auc_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = resp.training_rows(training_of(spark, data_dir))
     return evaluation.model_auc(rows, tables.segment_models(spark, data_dir))
+
+
+# ------------------------------------------------------------ clustering
+
+
+def _z_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scaling.standardize(complete_of(spark, data_dir))
+
+
+def _z_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete labelled customers, z-scored together over that set, noise included."""
+    return scaling.standardize(complete_labelled_of(spark, data_dir), keep=("customer_id", "cluster"))
+
+
+def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.operators import kmeans
+
+    return kmeans.kmeans_segments(_z_complete(spark, data_dir))
+
+
+def kmeans_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette (sampled) and Davies-Bouldin index of the K-Means segments."""
+    from cohortlens.operators import kmeans, quality
+
+    z = _z_complete(spark, data_dir).checkpoint()
+    labelled = z.join(kmeans.kmeans_segments(z), "customer_id")
+    return _quality_row(labelled)
+
+
+def _quality_row(labelled: DataFrame) -> DataFrame:
+    from cohortlens.operators import quality
+
+    sil = quality.silhouette(labelled).collect()[0]
+    db = quality.davies_bouldin(labelled).collect()[0]
+    spark = labelled.sparkSession
+    return spark.createDataFrame(
+        [(sil["silhouette"], db["davies_bouldin"], db["n_clusters"], sil["n_sampled"])],
+        "silhouette double, davies_bouldin double, n_clusters bigint, n_sampled bigint",
+    )
+
+
+def segment_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.operators import quality
+
+    return quality.segment_centroids(_z_labelled(spark, data_dir))
+
+
+def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.operators import quality
+
+    return quality.silhouette(_z_labelled(spark, data_dir))
+
+
+def davies_bouldin_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.operators import quality
+
+    return quality.davies_bouldin(_z_labelled(spark, data_dir))
+
+
+def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.operators import projection
+
+    return projection.pca_projection(_z_labelled(spark, data_dir))
+
+
+def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.operators import projection
+
+    return projection.explained_variance(_z_labelled(spark, data_dir))
+
+
+# ------------------------------------------------------------------ jobs
+
+
+def extract_features_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.plans import tasks
+
+    return tasks.extract_features_task(
+        spark, tables.bank_txns(spark, data_dir), storage.work_dir(spark, data_dir, "weekly", "features")
+    )
+
+
+def cluster_and_profile_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stages the weekly features, then clusters, profiles and projects them."""
+    from cohortlens.plans import tasks
+
+    features_table = extract_features_task(spark, data_dir)
+    out = storage.work_dir(spark, data_dir, "weekly")
+    return tasks.cluster_and_profile_task(
+        spark, features_table, f"{out}/labelled", f"{out}/cluster_profiles_csv", f"{out}/projection"
+    )
+
+
+def publish_scores_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.plans import tasks
+
+    score_customers_task(spark, data_dir)
+    return tasks.publish_scores_task(spark, storage.work_dir(spark, data_dir, "scored_customers_csv"))
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.plans import tasks
+
+    features_table = features_of(spark, data_dir)
+    return tasks.run_summary(
+        features_table,
+        labelled_of(spark, data_dir),
+        resp.segment_eligibility(training_of(spark, data_dir)),
+        tables.segment_models(spark, data_dir),
+        _published_scores(spark, data_dir),
+    )
+
+
+def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.plans import tasks
+
+    return tasks.weekly_refresh(
+        spark,
+        tables.bank_txns(spark, data_dir),
+        tables.campaign_responses(spark, data_dir),
+        storage.work_dir(spark, data_dir, "weekly"),
+    )
+
+
+def segment_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.plans import tasks
+
+    return tasks.segment_and_score(
+        spark,
+        tables.bank_txns(spark, data_dir),
+        tables.campaign_responses(spark, data_dir),
+        storage.work_dir(spark, data_dir, "segment_and_score"),
+    )

@@ -39,3 +39,142 @@ def train_models_task(
     models = storage.save_models(fit_logistic(rows, ["cluster"], C=C), models_path)
     log.info("trained %d propensity models", models.count())
     return models
+
+
+def extract_features_task(
+    spark: SparkSession, txns: DataFrame, features_path: str, months: int = 12, as_of=None
+) -> DataFrame:
+    """The ten features over the trailing months of current transactions, staged as a table.
+
+    The window applies to the current version of each transaction, so the
+    latest-load merge runs first; as_of then enters the filter as a literal.
+    """
+    from cohortlens.operators import features, transactions
+
+    current = transactions.current_transactions(txns)
+    window = transactions.trailing_window(current, months=months, as_of=as_of)
+    return storage.stage_parquet(features.customer_features(window), features_path)
+
+
+def cluster_and_profile_task(
+    spark: SparkSession,
+    features_table: DataFrame,
+    labelled_path: str,
+    profile_path: str,
+    projection_path: str,
+    k: int = 4,
+    n_init: int = 10,
+    seed: int = 42,
+) -> DataFrame:
+    """K-Means segments of the complete customers, written with named profiles and plot coordinates."""
+    from cohortlens.operators import features, kmeans, profiles, projection, scaling
+    from cohortlens.schemas import FEATURES
+
+    complete = features.complete_customers(features_table)
+    z = scaling.standardize(complete).checkpoint()
+    labels = kmeans.kmeans_segments(z, k=k, n_init=n_init, seed=seed)
+    labelled = storage.stage_parquet(
+        complete.join(labels, "customer_id", "inner").select("customer_id", *FEATURES, "cluster"), labelled_path
+    )
+    storage.write_profiles_csv(profiles.profile_clusters(labelled), profile_path)
+    zl = scaling.standardize(labelled, keep=("customer_id", "cluster"))
+    storage.stage_parquet(projection.pca_projection(zl), projection_path)
+    n_segments = labelled.select("cluster").distinct().count()
+    log.info("clustering complete: %d segments", n_segments)
+    return labelled
+
+
+def publish_scores_task(spark: SparkSession, scores_path: str, table: str = storage.PUBLISHED_SCORES_TABLE) -> DataFrame:
+    """Reads the scores CSV with its declared schema and replaces the published table."""
+    scored = storage.read_scores_csv(spark, scores_path)
+    written = storage.publish_scores(scored, table)
+    log.info("published %d scored customers to %s", written, table)
+    return spark.read.table(table)
+
+
+def run_summary(
+    features_table: DataFrame, labelled: DataFrame, eligibility: DataFrame, models: DataFrame, scored: DataFrame
+) -> DataFrame:
+    """One row of counts describing a run."""
+    from cohortlens.operators.features import complete_customers
+
+    spark = features_table.sparkSession
+    n_customers = features_table.count()
+    n_complete = complete_customers(features_table).count()
+    n_segments = labelled.where(F.col("cluster") != -1).select("cluster").distinct().count()
+    n_trainable = eligibility.where(F.col("status") == "trainable").count()
+    n_models = models.count()
+    counts = scored.agg(F.count("*").alias("n"), F.count_if(F.col("decile") == 10).alias("top")).collect()[0]
+    row = (n_customers, n_complete, n_segments, n_trainable, n_models, int(counts["n"]), int(counts["top"]))
+    log.info("run summary: %s", row)
+    return spark.createDataFrame(
+        [row],
+        "n_customers bigint, n_complete bigint, n_segments bigint, n_trainable bigint, "
+        "n_models bigint, n_scored bigint, n_top_decile bigint",
+    )
+
+
+def weekly_refresh(
+    spark: SparkSession,
+    txns: DataFrame,
+    responses: DataFrame,
+    out_dir: str,
+    as_of=None,
+    table: str = storage.PUBLISHED_SCORES_TABLE,
+    min_rows: int = 100,
+) -> DataFrame:
+    """Weekly retrain and publish; every stage replaces its table, so reruns and restarts are safe.
+
+    Stages: twelve-month features, K-Means segments with profiles and
+    projection, outcomes, models, scores, publish.  Each stage writes its
+    table under out_dir and the next stage reads it back.
+    """
+    from cohortlens.operators import responses as resp
+
+    features_table = extract_features_task(spark, txns, f"{out_dir}/features", as_of=as_of)
+    labelled = cluster_and_profile_task(
+        spark, features_table, f"{out_dir}/labelled", f"{out_dir}/cluster_profiles_csv", f"{out_dir}/projection"
+    )
+    training = resp.attach_responses(labelled, responses)
+    models = train_models_task(spark, training, f"{out_dir}/models", min_rows=min_rows)
+    scored = score_customers_task(spark, labelled, models, f"{out_dir}/scored_customers_csv")
+    published = publish_scores_task(spark, f"{out_dir}/scored_customers_csv", table)
+    summary = run_summary(features_table, labelled, resp.segment_eligibility(training, min_rows=min_rows), models, scored)
+    storage.stage_parquet(summary, f"{out_dir}/run_summary")
+    return published
+
+
+def segment_and_score(
+    spark: SparkSession,
+    txns: DataFrame,
+    responses: DataFrame,
+    out_dir: str,
+    min_rows: int = 100,
+) -> DataFrame:
+    """The whole flow over all current transactions: features, K-Means segments,
+    profiles, projection, cross-validated models, scores and the top-decile preview.
+    """
+    from cohortlens.operators import evaluation, features, kmeans, profiles, projection, scaling, scoring
+    from cohortlens.operators import responses as resp
+    from cohortlens.operators import transactions
+    from cohortlens.schemas import FEATURES
+
+    features_table = storage.stage_parquet(
+        features.customer_features(transactions.current_transactions(txns)), f"{out_dir}/features"
+    )
+    complete = features.complete_customers(features_table)
+    z = scaling.standardize(complete).checkpoint()
+    labels = kmeans.kmeans_segments(z)
+    labelled = storage.stage_parquet(
+        complete.join(labels, "customer_id").select("customer_id", *FEATURES, "cluster"), f"{out_dir}/labelled"
+    )
+    storage.write_profiles_csv(profiles.profile_clusters(labelled), f"{out_dir}/cluster_profiles_csv")
+    zl = scaling.standardize(labelled, keep=("customer_id", "cluster"))
+    storage.stage_parquet(projection.pca_projection(zl), f"{out_dir}/projection")
+    training = storage.stage_parquet(resp.attach_responses(labelled, responses), f"{out_dir}/training")
+    rows = resp.trainable_rows(training, min_rows=min_rows)
+    storage.stage_parquet(evaluation.cv_summary(evaluation.cross_validate_auc(rows)), f"{out_dir}/cv_auc")
+    models = train_models_task(spark, training, f"{out_dir}/models", min_rows=min_rows)
+    scored = score_customers_task(spark, labelled, models, f"{out_dir}/scored_customers_csv")
+    storage.stage_parquet(scoring.top_decile(scored, 10), f"{out_dir}/top_decile_preview")
+    return scored
