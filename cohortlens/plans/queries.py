@@ -405,3 +405,56 @@ def segment_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.campaign_responses(spark, data_dir),
         storage.work_dir(spark, data_dir, "segment_and_score"),
     )
+
+
+# --------------------------------------------------------------- density
+
+
+def eps_neighbour_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.operators import dbscan
+
+    return dbscan.eps_neighbour_pairs(_z_complete(spark, data_dir))
+
+
+def dbscan_core_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.operators import dbscan
+
+    z = _z_complete(spark, data_dir).checkpoint()
+    return dbscan.core_degrees(z, dbscan.eps_neighbour_pairs(z))
+
+
+def dbscan_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.operators import dbscan
+
+    return dbscan.dbscan_labels(_z_complete(spark, data_dir).checkpoint())
+
+
+def dbscan_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cohortlens.operators import dbscan
+
+    return dbscan.census(dbscan_segments(spark, data_dir))
+
+
+def dbscan_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette and Davies-Bouldin index of the density clusters, with cluster and noise counts."""
+    from cohortlens.operators import dbscan, quality
+
+    z = _z_complete(spark, data_dir).checkpoint()
+    labelled = z.join(dbscan.dbscan_labels(z), "customer_id").checkpoint()
+    sil = quality.silhouette(labelled).collect()[0]
+    db = quality.davies_bouldin(labelled).collect()[0]
+    cen = dbscan.census(labelled).collect()[0]
+    return spark.createDataFrame(
+        [(sil["silhouette"], db["davies_bouldin"], cen["n_clusters"], cen["n_noise"])],
+        "silhouette double, davies_bouldin double, n_clusters bigint, n_noise bigint",
+    )
+
+
+def dbscan_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DBSCAN segments of the complete customers, profiled and named; the profile CSV is written."""
+    from cohortlens.operators import dbscan
+
+    labelled = dbscan.cluster_customers(features_of(spark, data_dir), method="dbscan")
+    profile = prof.profile_clusters(labelled)
+    storage.write_profiles_csv(profile, storage.work_dir(spark, data_dir, "dbscan_profiles_csv"))
+    return profile

@@ -260,3 +260,18 @@ SELECT cluster, CAST(sum(pos + neg) AS BIGINT) AS n_rows, CAST(sum(pos) AS BIGIN
        CASE WHEN sum(pos) > 0 AND sum(neg) > 0
             THEN sum(pos * (neg_below + 0.5 * neg)) / (sum(pos) * sum(neg)) END AS auc
 FROM cum GROUP BY cluster"""
+
+_PAIR_DIST = " + ".join(f"power(a.{f} - b.{f}, 2)" for f in FEATURES)
+_PAIRS = f"""pairs AS (
+  SELECT a.customer_id AS customer_a, b.customer_id AS customer_b, sqrt({_PAIR_DIST}) AS distance
+  FROM zs a JOIN zs b ON a.customer_id < b.customer_id
+  WHERE sqrt({_PAIR_DIST}) <= 0.8)"""
+
+EPS_NEIGHBOUR_PAIRS_SQL = _with(f"zs AS ({STANDARDIZE_FEATURES_SQL})", _PAIRS) + "SELECT * FROM pairs"
+
+DBSCAN_CORE_DEGREES_SQL = _with(f"zs AS ({STANDARDIZE_FEATURES_SQL})", _PAIRS) + """
+, ends AS (SELECT customer_a AS customer_id FROM pairs UNION ALL SELECT customer_b FROM pairs),
+deg AS (SELECT customer_id, count(*) AS k FROM ends GROUP BY customer_id)
+SELECT z.customer_id, CAST(coalesce(d.k, 0) + 1 AS BIGINT) AS n_neighbours,
+       coalesce(d.k, 0) + 1 >= 50 AS is_core
+FROM zs z LEFT JOIN deg d ON z.customer_id = d.customer_id"""
