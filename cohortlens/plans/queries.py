@@ -458,3 +458,29 @@ def dbscan_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = prof.profile_clusters(labelled)
     storage.write_profiles_csv(profile, storage.work_dir(spark, data_dir, "dbscan_profiles_csv"))
     return profile
+
+
+# ------------------------------------------------------------ csv uploads
+
+
+def read_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the branch CSV uploads; malformed lines go to a quarantine table."""
+    from cohortlens.sources import csv_uploads
+
+    rows, quarantine = csv_uploads.parse_transaction_lines(tables.txn_csv_lines(spark, data_dir))
+    storage.stage_parquet(quarantine, storage.work_dir(spark, data_dir, "csv_quarantine"))
+    return rows
+
+
+def csv_dbscan_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV uploads to features, DBSCAN segments and named profiles, written as the profile CSV."""
+    from cohortlens.operators import dbscan
+    from cohortlens.sources import csv_uploads
+
+    rows, quarantine = csv_uploads.parse_transaction_lines(tables.txn_csv_lines(spark, data_dir))
+    storage.stage_parquet(quarantine, storage.work_dir(spark, data_dir, "csv_quarantine"))
+    features = feat.customer_features(rows, order_col=F.struct("upload_id", "line_no"))
+    labelled = dbscan.cluster_customers(features, method="dbscan")
+    profile = prof.profile_clusters(labelled)
+    storage.write_profiles_csv(profile, storage.work_dir(spark, data_dir, "csv_dbscan_profiles_csv"))
+    return profile

@@ -275,3 +275,55 @@ deg AS (SELECT customer_id, count(*) AS k FROM ends GROUP BY customer_id)
 SELECT z.customer_id, CAST(coalesce(d.k, 0) + 1 AS BIGINT) AS n_neighbours,
        coalesce(d.k, 0) + 1 >= 50 AS is_core
 FROM zs z LEFT JOIN deg d ON z.customer_id = d.customer_id"""
+
+_SQL_FIELD = '"[^"]*(?:""[^"]*)*"|[^,"]*'
+_CSV_TYPES = {
+    "customer_id": "BIGINT",
+    "transaction_date": "TIMESTAMP",
+    "amount": "DOUBLE",
+    "channel": "VARCHAR",
+    "product_type": "VARCHAR",
+    "balance": "DOUBLE",
+    "age": "BIGINT",
+    "tenure_months": "BIGINT",
+}
+
+
+def _csv_cell(name: str) -> str:
+    raw = f"CASE WHEN list_position(names, '{name}') > 0 THEN cells[list_position(names, '{name}')] END"
+    unq = f"CASE WHEN starts_with({raw}, '\"') THEN replace(({raw})[2:-2], '\"\"', '\"') ELSE {raw} END"
+    return f"CASE WHEN ({unq}) IN ('', 'NA', 'N/A', 'null', 'None', 'NaN') THEN NULL ELSE {unq} END"
+
+
+def _csv_typed(name: str, kind: str) -> str:
+    if kind == "VARCHAR":
+        return f"c_{name}"
+    if kind == "TIMESTAMP":
+        return (
+            f"CASE WHEN regexp_full_match(c_{name}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}') "
+            f"THEN TRY_CAST(replace(c_{name}, 'T', ' ') AS TIMESTAMP) END"
+        )
+    return f"TRY_CAST(c_{name} AS {kind})"
+
+
+READ_TRANSACTIONS_CSV_SQL = f"""
+WITH txt AS (
+  SELECT upload_id, line_no, CASE WHEN suffix(line, chr(13)) THEN line[:-2] ELSE line END AS t
+  FROM txn_csv_lines),
+hdr AS (
+  SELECT upload_id, min(line_no) AS header_no, arg_min(t, line_no) AS header FROM txt GROUP BY upload_id),
+body AS (
+  SELECT x.upload_id, x.line_no, x.t,
+         list_transform(regexp_extract_all(',' || h.header, ',({_SQL_FIELD})', 1), lambda c: trim(c, '"')) AS names,
+         regexp_extract_all(',' || x.t, ',({_SQL_FIELD})', 1) AS cells,
+         regexp_full_match(x.t, '(?:{_SQL_FIELD})(?:,(?:{_SQL_FIELD}))*') AS quotes_ok
+  FROM txt x JOIN hdr h ON x.upload_id = h.upload_id
+  WHERE x.line_no <> h.header_no AND x.t <> '' AND x.t <> h.header),
+cells AS (
+  SELECT upload_id, line_no, quotes_ok, len(cells) = len(names) AS count_ok,
+         {", ".join(f"{_csv_cell(n)} AS c_{n}" for n in _CSV_TYPES)}
+  FROM body),
+typed AS (
+  SELECT *, {", ".join(f"{_csv_typed(n, k)} AS {n}" for n, k in _CSV_TYPES.items())} FROM cells)
+SELECT upload_id, line_no, {", ".join(_CSV_TYPES)} FROM typed
+WHERE quotes_ok AND count_ok AND {" AND ".join(f"NOT (c_{n} IS NOT NULL AND {n} IS NULL)" for n in _CSV_TYPES)}"""
