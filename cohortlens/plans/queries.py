@@ -484,3 +484,30 @@ def csv_dbscan_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = prof.profile_clusters(labelled)
     storage.write_profiles_csv(profile, storage.work_dir(spark, data_dir, "csv_dbscan_profiles_csv"))
     return profile
+
+
+# -------------------------------------------------------------- streaming
+
+
+def stream_transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams bank_txns loads into the current-transactions table; returns the table."""
+    from cohortlens.streaming import transactions as st
+
+    base = storage.work_dir(spark, data_dir, "stream_upsert")
+    return st.stream_transaction_upsert(
+        spark, tables.table_path(data_dir, "bank_txns"), f"{base}/current", f"{base}/checkpoint"
+    )
+
+
+def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams bank_txns loads and keeps the ten customer features current."""
+    from cohortlens.streaming import transactions as st
+
+    base = storage.work_dir(spark, data_dir, "stream_features")
+    return st.stream_customer_features(
+        spark,
+        tables.table_path(data_dir, "bank_txns"),
+        f"{base}/current",
+        f"{base}/state",
+        f"{base}/checkpoint",
+    )

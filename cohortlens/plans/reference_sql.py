@@ -327,3 +327,7 @@ typed AS (
   SELECT *, {", ".join(f"{_csv_typed(n, k)} AS {n}" for n, k in _CSV_TYPES.items())} FROM cells)
 SELECT upload_id, line_no, {", ".join(_CSV_TYPES)} FROM typed
 WHERE quotes_ok AND count_ok AND {" AND ".join(f"NOT (c_{n} IS NOT NULL AND {n} IS NULL)" for n in _CSV_TYPES)}"""
+
+# The streaming jobs converge to the batch results once the whole table has arrived.
+STREAM_TRANSACTION_UPSERT_SQL = LATEST_TRANSACTIONS_SQL
+STREAM_CUSTOMER_FEATURES_SQL = CUSTOMER_FEATURES_SQL

@@ -26,10 +26,13 @@ def txn_bucket(width: int = TXN_BUCKET_WIDTH):
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a partitioned table folder exists at path (dynamic overwrite writes no marker file)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(hpath):
+        return False
+    return any(s.getPath().getName().find("=") > 0 for s in fs.listStatus(hpath))
 
 
 def merge_into_current(
