@@ -11,17 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
-
 # Logistic inputs are clamped to this magnitude before exp() so that
 # extreme scores neither overflow nor lose the far tail of the curve.
 LOGIT_CLAMP = 700.0
 
 
 def whole_days(start: Column, end: Column) -> Column:
-    """Whole 24-hour periods from start to end, rounded down (not calendar days)."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
-    return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("long")
+    """Whole 24-hour periods from start to end (not calendar days), for end >= start.
+
+    The difference of two zone-less timestamps is a day-time interval that no
+    session time zone affects; casting it to whole days drops the remainder.
+    """
+    return (end - start).cast("interval day").cast("long")
 
 
 def round2(c: Column) -> Column:
