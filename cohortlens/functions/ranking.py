@@ -17,6 +17,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.sources.storage import shared_root
+
 # Target number of rows per (group, range) slice.
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 4096
@@ -53,6 +55,8 @@ def running_sums(
     by no further key, so callers pass a key that is unique within a group.
     """
     group_cols = list(group_cols)
+    shared_root(df.sparkSession)
+    df = df.checkpoint()
     n_rows = df.count()
     sliced = _slice_column(df, order_col, n_rows, rows_per_slice)
     part = [*group_cols, "_slice"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.ranking import row_index
+from cohortlens.sources.storage import shared_root
 
 N_FOLDS = 5
 MIN_ROWS = 100
@@ -100,6 +101,8 @@ def stratified_folds(rows: DataFrame, target_col: str = "responded", k: int = N_
     folds 0..k-1 with consecutive runs.  Positions within a class come from
     range-sliced running counts, so a large segment is never one task.
     """
+    shared_root(rows.sparkSession)
+    rows = rows.checkpoint()
     y = F.col(target_col)
     per_class = rows.groupBy("cluster", target_col).agg(
         F.count("*").alias("_m"), F.min("customer_id").alias("_first_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.expressions import array_item_by_name, sigmoid
 from cohortlens.functions.ranking import order_statistics
 from cohortlens.schemas import FEATURES, SCORES
+from cohortlens.sources.storage import shared_root
 
 N_DECILES = 10
 # Rank accuracy of the approximate deciles: ranks are within n / APPROX_ACCURACY.
@@ -50,7 +51,9 @@ def quantile_edges(scored: DataFrame, col: str = "propensity_score", q: int = N_
     the 2 (q - 1) needed order statistics are located, by range-sliced
     running counts over distinct scores.
     """
-    n = scored.where(F.col(col).isNotNull()).count()
+    shared_root(scored.sparkSession)
+    scored = scored.select(col).where(F.col(col).isNotNull()).checkpoint()
+    n = scored.count()
     if n == 0:
         return []
     positions = [(n - 1) * k / q for k in range(1, q)]
@@ -116,7 +119,8 @@ def score_customers(labelled: DataFrame, models: DataFrame, cols: Sequence[str]
 
     With no models the result is an empty table with the score schema.
     """
-    scores = propensity_scores(labelled, models, cols)
+    shared_root(labelled.sparkSession)
+    scores = propensity_scores(labelled, models, cols).checkpoint()
     edges = quantile_edges(scores)
     if not edges:
         return labelled.sparkSession.createDataFrame([], SCORES)

@@ -31,8 +31,14 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten features of every customer of the current transactions."""
-    return feat.customer_features(current(spark, data_dir))
+    """The ten features of every customer of the current transactions.
+
+    The per-customer table is checkpointed: reports read it several times
+    (statistics, then scoring or clustering), and a checkpoint keeps those
+    passes from rescanning and re-merging the transactions.
+    """
+    storage.shared_root(spark)
+    return feat.customer_features(current(spark, data_dir)).checkpoint()
 
 
 def complete_of(spark: SparkSession, data_dir: str) -> DataFrame:
