@@ -85,6 +85,16 @@ def core_degrees(points: DataFrame, pairs: DataFrame, min_samples: int = MIN_SAM
     return out.select("customer_id", n.alias("n_neighbours"), (n >= F.lit(min_samples)).alias("is_core"))
 
 
+def _edge_signature(edges: DataFrame) -> tuple:
+    """Count and two order-free hash sums of an edge set; equal signatures mean an unchanged set."""
+    r = edges.agg(
+        F.count("*").alias("n"),
+        F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash("v", "u").cast("decimal(38,0)")).alias("h2"),
+    ).collect()[0]
+    return (int(r["n"]), r["h1"], r["h2"])
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """node and root (the smallest node id of its component) for every node.
 
@@ -95,6 +105,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     e = edges.where(F.col("u") != F.col("v")).select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
     ).distinct().checkpoint()
+    before = _edge_signature(e)
     for _ in range(max_rounds):
         # large star: every neighbour above a node links to the node's smallest neighbour
         both = e.unionAll(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -118,9 +129,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
             .distinct()
             .checkpoint()
         )
-        diff = small.exceptAll(e).limit(1).count() + e.exceptAll(small).limit(1).count()
-        e = small
-        if diff == 0:
+        now = _edge_signature(small)
+        same = now == before
+        e, before = small, now
+        if same:
             roots = e.groupBy("u").agg(F.min("v").alias("root"))
             labelled = nodes.select("node").join(roots.withColumnRenamed("u", "node"), "node", "left")
             return labelled.select("node", F.coalesce(F.col("root"), F.col("node")).alias("root"))
@@ -141,6 +153,8 @@ def dbscan_labels(
     pairs = pairs.select("customer_a", "customer_b").checkpoint()
     degrees = core_degrees(points, pairs, min_samples).checkpoint()
     core = degrees.where("is_core").select(F.col("customer_id").alias("node"))
+    if core.limit(1).count() == 0:
+        return points.select("customer_id", F.lit(-1).cast("int").alias("cluster"))
     core_a = core.withColumnRenamed("node", "customer_a")
     core_b = core.withColumnRenamed("node", "customer_b")
     core_edges = pairs.join(core_a, "customer_a", "left_semi").join(core_b, "customer_b", "left_semi").select(

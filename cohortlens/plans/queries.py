@@ -473,18 +473,27 @@ def read_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the branch CSV uploads; malformed lines go to a quarantine table."""
     from cohortlens.sources import csv_uploads
 
-    rows, quarantine = csv_uploads.parse_transaction_lines(tables.txn_csv_lines(spark, data_dir))
-    storage.stage_parquet(quarantine, storage.work_dir(spark, data_dir, "csv_quarantine"))
+    rows, quarantine = _parsed_csv(spark, data_dir)
     return rows
 
 
+def _parsed_csv(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parses the uploads once (checkpointed), writes the quarantine table and returns both parts."""
+    from cohortlens.sources import csv_uploads
+
+    storage.shared_root(spark)
+    judged = csv_uploads.judge_transaction_lines(tables.txn_csv_lines(spark, data_dir)).checkpoint()
+    rows, quarantine = csv_uploads.split_judged(judged)
+    storage.stage_parquet(quarantine, storage.work_dir(spark, data_dir, "csv_quarantine"))
+    return rows, quarantine
+
+
 def csv_dbscan_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV uploads to features, DBSCAN segments and named profiles, written as the profile CSV."""
     from cohortlens.operators import dbscan
     from cohortlens.sources import csv_uploads
 
-    rows, quarantine = csv_uploads.parse_transaction_lines(tables.txn_csv_lines(spark, data_dir))
-    storage.stage_parquet(quarantine, storage.work_dir(spark, data_dir, "csv_quarantine"))
+    rows, _ = _parsed_csv(spark, data_dir)
     features = feat.customer_features(rows, order_col=F.struct("upload_id", "line_no"))
     labelled = dbscan.cluster_customers(features, method="dbscan")
     profile = prof.profile_clusters(labelled)

@@ -75,6 +75,18 @@ def parse_transaction_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     for lines with unbalanced quotes, a field count unlike the header's, or a
     cell that does not parse as its column's type.
     """
+    return split_judged(judge_transaction_lines(lines))
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Splits judged lines into parsed rows (no reason) and the quarantine (with reason)."""
+    rows = judged.where(F.col("reason").isNull()).select("upload_id", "line_no", *COLUMNS)
+    quarantine = judged.where(F.col("reason").isNotNull()).select("upload_id", "line_no", "reason")
+    return rows, quarantine
+
+
+def judge_transaction_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its typed columns and the reason it is rejected (null when it parses)."""
     text = lines.select("upload_id", "line_no", _strip_cr(F.col("line").alias("_raw")).alias("_text"))
     headers = text.groupBy("upload_id").agg(
         F.min("line_no").alias("_header_no"), F.min_by("_text", "line_no").alias("_header")
@@ -109,10 +121,7 @@ def parse_transaction_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = F.when(~F.col("_quotes_ok"), F.lit("unbalanced_quotes")).when(~F.col("_count_ok"), F.lit("field_count"))
     for n in COLUMNS:
         reason = reason.when(F.col(f"_c_{n}").isNotNull() & F.col(n).isNull(), F.lit(f"bad_value:{n}"))
-    judged = typed.withColumn("reason", reason)
-    rows = judged.where(F.col("reason").isNull()).select("upload_id", "line_no", *COLUMNS)
-    quarantine = judged.where(F.col("reason").isNotNull()).select("upload_id", "line_no", "reason")
-    return rows, quarantine
+    return typed.select("upload_id", "line_no", *COLUMNS, reason.alias("reason"))
 
 
 def read_transactions_csv(spark, path: str) -> tuple[DataFrame, DataFrame]:
