@@ -96,7 +96,24 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MODELS).parquet(path)
 
 
-def publish_scores(scored: DataFrame, table: str = PUBLISHED_SCORES_TABLE) -> int:
-    """Replaces the published score table with `scored` and returns the written row count."""
-    scored.select(*SCORES.fieldNames()).write.mode("overwrite").format("parquet").saveAsTable(table)
-    return scored.sparkSession.read.table(table).count()
+def published_location(spark: SparkSession, table: str) -> str:
+    """Folder of a published table: under the warehouse, named after the table."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + table.replace(".", "/")
+
+
+def publish_scores(scored: DataFrame, table: str = PUBLISHED_SCORES_TABLE, location: str | None = None) -> int:
+    """Replaces the published score table with `scored` and returns the written row count.
+
+    The table is registered with an explicit location, so a rerun replaces its
+    files even when a new session's catalog has not seen the table before.
+    """
+    spark = scored.sparkSession
+    path = location or published_location(spark, table)
+    (
+        scored.select(*SCORES.fieldNames())
+        .write.mode("overwrite")
+        .format("parquet")
+        .option("path", path)
+        .saveAsTable(table)
+    )
+    return spark.read.table(table).count()
