@@ -526,3 +526,21 @@ def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{base}/state",
         f"{base}/checkpoint",
     )
+
+
+# ------------------------------------------------------------- campaigns
+
+
+def campaign_response_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts, known outcomes, response rate and mean days to respond per campaign."""
+    from cohortlens.operators import campaigns
+
+    return campaigns.campaign_summary(tables.campaign_responses(spark, data_dir))
+
+
+def decile_response_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past response rate and lift per propensity decile of the published scores."""
+    from cohortlens.operators import campaigns
+
+    outcomes = resp.customer_outcomes(tables.campaign_responses(spark, data_dir))
+    return campaigns.decile_lift(_published_scores(spark, data_dir), outcomes)

@@ -331,3 +331,27 @@ WHERE quotes_ok AND count_ok AND {" AND ".join(f"NOT (c_{n} IS NOT NULL AND {n}
 # The streaming jobs converge to the batch results once the whole table has arrived.
 STREAM_TRANSACTION_UPSERT_SQL = LATEST_TRANSACTIONS_SQL
 STREAM_CUSTOMER_FEATURES_SQL = CUSTOMER_FEATURES_SQL
+
+CAMPAIGN_RESPONSE_SUMMARY_SQL = """
+WITH once AS (SELECT DISTINCT ON (response_id) * FROM campaign_responses)
+SELECT campaign_id, count(*) AS n_contacts, count(DISTINCT customer_id) AS n_customers,
+       count(responded) AS n_known, count(*) FILTER (WHERE responded = 1) AS n_responded,
+       CASE WHEN count(responded) > 0
+            THEN (count(*) FILTER (WHERE responded = 1)) / count(responded) END AS response_rate,
+       avg(CASE WHEN responded = 1
+                THEN (epoch_us(responded_at) - epoch_us(contacted_at)) // 86400000000 END) AS avg_days_to_respond
+FROM once GROUP BY campaign_id"""
+
+DECILE_RESPONSE_LIFT_SQL = _with(_CUR, _FEATS, _LABELLED, _COMPLETE_LABELLED, _SCORES, _EDGES) + """
+, outcomes AS (
+  SELECT customer_id, max(responded) AS responded FROM campaign_responses
+  WHERE customer_id IS NOT NULL AND responded IS NOT NULL GROUP BY customer_id),
+joined AS (SELECT d.decile, o.responded FROM deciles d LEFT JOIN outcomes o ON d.customer_id = o.customer_id),
+overall AS (SELECT (count(*) FILTER (WHERE responded = 1)) / count(responded) AS r FROM joined),
+per AS (
+  SELECT decile, count(*) AS n_scored, count(responded) AS n_known,
+         count(*) FILTER (WHERE responded = 1) AS n_responded FROM joined GROUP BY decile)
+SELECT decile, n_scored, n_known, n_responded,
+       CASE WHEN n_known > 0 THEN n_responded / n_known END AS response_rate,
+       CASE WHEN n_known > 0 THEN n_responded / n_known END / (SELECT r FROM overall) AS lift
+FROM per"""
