@@ -17,6 +17,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.joins import join_small
 from cohortlens.sources.storage import shared_root
 
 # Target number of rows per (group, range) slice.
@@ -73,7 +74,7 @@ def running_sums(
     offsets = totals.select(
         *part, *[F.coalesce(F.sum(f"{v}_tot").over(w_off), F.lit(0)).alias(f"{v}_off") for v in value_cols]
     )
-    joined = local.join(offsets, part, "inner")
+    joined = join_small(local, offsets, part)
     for v in value_cols:
         joined = joined.withColumn(f"{v}_cum", F.col(f"{v}_cum") + F.col(f"{v}_off"))
     return joined.drop("_slice", *[f"{v}_off" for v in value_cols])

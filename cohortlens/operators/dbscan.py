@@ -24,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.joins import join_small
 from cohortlens.functions.ranking import dense_index
 from cohortlens.schemas import FEATURES
 from cohortlens.sources.storage import shared_root
@@ -162,7 +163,7 @@ def dbscan_labels(
     )
     comps = connected_components(core, core_edges)
     numbers = dense_index(comps, "root", "cluster")
-    core_labels = comps.join(numbers, "root").select(F.col("node").alias("customer_id"), "cluster")
+    core_labels = join_small(comps, numbers, "root").select(F.col("node").alias("customer_id"), "cluster")
     # border points: lowest cluster number among core neighbours
     both = pairs.unionAll(pairs.select(F.col("customer_b").alias("customer_a"), F.col("customer_a").alias("customer_b")))
     border = (

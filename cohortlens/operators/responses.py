@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.joins import join_small
 from cohortlens.functions.ranking import row_index
 from cohortlens.sources.storage import shared_root
 
@@ -67,7 +68,7 @@ def segment_eligibility(training: DataFrame, target_col: str = "responded", min_
 def trainable_rows(training: DataFrame, target_col: str = "responded", min_rows: int = MIN_ROWS) -> DataFrame:
     """Training rows of trainable segments only (a semi join on the eligible clusters)."""
     ok = segment_eligibility(training, target_col, min_rows).where(F.col("status") == "trainable")
-    return training_rows(training, target_col).join(ok.select("cluster"), "cluster", "left_semi")
+    return join_small(training_rows(training, target_col), ok.select("cluster"), "cluster", "left_semi")
 
 
 def balanced_weights(rows: DataFrame, group_cols=("cluster",), target_col: str = "responded") -> DataFrame:
@@ -79,7 +80,7 @@ def balanced_weights(rows: DataFrame, group_cols=("cluster",), target_col: str =
     y = F.col(target_col)
     n_class = F.when(y == 1, F.col("_n_pos")).otherwise(F.col("_n") - F.col("_n_pos"))
     return (
-        rows.join(counts, group_cols, "inner")
+        join_small(rows, counts, group_cols)
         .withColumn("weight", F.col("_n") / (F.lit(2.0) * n_class))
         .drop("_n", "_n_pos")
     )
@@ -114,7 +115,7 @@ def stratified_folds(rows: DataFrame, target_col: str = "responded", k: int = N_
         "_o", F.when(y == F.col("_first_class"), F.lit(0)).otherwise(F.col("_first_m"))
     ).select("cluster", target_col, "_o", "_m")
     indexed = row_index(rows, ["cluster", target_col], "customer_id", "_pos")
-    with_o = indexed.join(offsets, ["cluster", target_col], "inner")
+    with_o = join_small(indexed, offsets, ["cluster", target_col])
     bounds = []
     running = None
     for f in range(k):

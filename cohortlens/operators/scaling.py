@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.joins import join_small
 from cohortlens.schemas import FEATURES
 
 
@@ -91,7 +92,7 @@ def standardize(
                 zs.append(((F.col(c).cast("double") - F.lit(mean)) / F.lit(sd)).alias(c))
         return df.select(*keep, *zs)
     stats = scaling_stats(df, cols, by)
-    joined = df.join(stats, by, "inner")
+    joined = join_small(df, stats, by)
     zs = [
         _z(c, F.col(f"{c}__mean"), F.col(f"{c}__sd"), F.col(f"{c}__min"), F.col(f"{c}__max")).alias(c)
         for c in cols

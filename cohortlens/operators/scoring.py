@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import array_item_by_name, sigmoid
+from cohortlens.functions.joins import join_small
 from cohortlens.functions.ranking import order_statistics
 from cohortlens.schemas import FEATURES, SCORES
 from cohortlens.sources.storage import shared_root
@@ -32,10 +33,10 @@ def model_logit(cols: Sequence[str] = FEATURES) -> Column:
 def route_to_models(labelled: DataFrame, models: DataFrame) -> DataFrame:
     """Pairs each customer with its segment's model; customers without one drop out.
 
-    The model table has one small row per modelled segment; the planner
-    broadcasts it when its measured size allows.
+    The model table has one small row per modelled segment and is broadcast
+    after a check of its row count.
     """
-    return labelled.join(models, "cluster", "inner")
+    return join_small(labelled, models, "cluster")
 
 
 def propensity_scores(labelled: DataFrame, models: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.joins import join_small
+
 # Cell texts read as missing values.
 NULL_TOKENS = ["", "NA", "N/A", "null", "None", "NaN"]
 
@@ -99,7 +101,7 @@ def judge_transaction_lines(lines: DataFrame) -> DataFrame:
         F.size("_names").alias("_width"),
         *[F.array_position(F.col("_names"), F.lit(n)).cast("int").alias(f"_p_{n}") for n in COLUMNS],
     )
-    body = text.join(headers, "upload_id", "inner").where(
+    body = join_small(text, headers, "upload_id").where(
         (F.col("line_no") != F.col("_header_no")) & (F.col("_text") != F.lit("")) & (F.col("_text") != F.col("_header"))
     )
     split = body.select(
