@@ -2,9 +2,9 @@
 
 Neighbour search: points are placed on a grid of side eps over up to three
 of the feature columns, picked as the ones whose one-dimensional cells are
-least crowded.  One side of a self-join is copied into the 3^m cells around
-its own, the join runs on the cell key, and the exact distance over all the
-columns filters the candidates.  No pair within eps is lost, because a
+least crowded.  One side of a self-join is copied into its own cell and half
+of the 3^m - 1 cells around it, the join runs on the cell key, and the exact
+distance over all the columns filters the candidates.  No pair within eps is lost, because a
 projection never increases distance, and the grid bounds the candidates
 without a nested-loop join.  A crowded cell is still a hot join key; the
 adaptive skew-join split spreads it over tasks.
@@ -50,31 +50,51 @@ def grid_columns(points: DataFrame, cols: Sequence[str], eps: float, n_grid: int
     return [cols[r["j"]] for r in ranked[:n_grid]]
 
 
+def half_neighbourhood(m: int) -> list[tuple[int, ...]]:
+    """The zero offset and the lexicographically positive half of the 3^m - 1 neighbour offsets."""
+    zero = (0,) * m
+    return [zero] + [o for o in itertools.product((-1, 0, 1), repeat=m) if o > zero]
+
+
 def eps_neighbour_pairs(
     points: DataFrame, eps: float = EPS, cols: Sequence[str] = FEATURES, grid: Sequence[str] | None = None
 ) -> DataFrame:
-    """customer_a < customer_b and their distance, for every pair within eps."""
+    """customer_a < customer_b and their distance, for every pair within eps.
+
+    One side is copied into its own cell and the positive half of the
+    neighbouring cells only: a pair in two different cells then meets exactly
+    once (in the cell of whichever point the offset points back to), and a
+    pair within one cell meets twice and is kept in id order.  This halves
+    both the copies and the candidate pairs of a full 3^m neighbourhood.
+    """
     cols = list(cols)
     grid = list(grid) if grid else grid_columns(points, cols, eps)
+    m = len(grid)
     base = points.select("customer_id", *cols, *[F.floor(F.col(g) / F.lit(eps)).alias(f"_g{i}") for i, g in enumerate(grid)])
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(grid))]
+    offsets = half_neighbourhood(m)
     shifted = base.select(
-        "*", F.explode(F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])).alias("_off")
+        "*",
+        F.explode(
+            F.array(*[F.struct(F.array(*[F.lit(x) for x in o]).alias("o"), F.lit(i == 0).alias("home")) for i, o in enumerate(offsets)])
+        ).alias("_off"),
     )
     b = shifted.select(
-        F.col("customer_id").alias("customer_b"),
+        F.col("customer_id").alias("_id_b"),
+        F.col("_off.home").alias("_home"),
         *[F.col(c).alias(f"{c}__b") for c in cols],
-        *[(F.col(f"_g{i}") + F.col("_off")[i]).alias(f"_g{i}") for i in range(len(grid))],
+        *[(F.col(f"_g{i}") + F.col("_off.o")[i]).alias(f"_g{i}") for i in range(m)],
     )
-    a = base.select(F.col("customer_id").alias("customer_a"), *[F.col(c).alias(f"{c}__a") for c in cols], *[f"_g{i}" for i in range(len(grid))])
-    keys = [f"_g{i}" for i in range(len(grid))]
-    joined = a.join(b, keys, "inner").where(F.col("customer_a") < F.col("customer_b"))
+    a = base.select(F.col("customer_id").alias("_id_a"), *[F.col(c).alias(f"{c}__a") for c in cols], *[f"_g{i}" for i in range(m)])
+    keys = [f"_g{i}" for i in range(m)]
+    joined = a.join(b, keys, "inner").where(~F.col("_home") | (F.col("_id_a") < F.col("_id_b")))
     sq = None
     for c in cols:
         d = (F.col(f"{c}__a") - F.col(f"{c}__b")) * (F.col(f"{c}__a") - F.col(f"{c}__b"))
         sq = d if sq is None else sq + d
     dist = F.sqrt(sq)
-    return joined.select("customer_a", "customer_b", dist.alias("distance")).where(F.col("distance") <= F.lit(eps))
+    return joined.select(
+        F.least("_id_a", "_id_b").alias("customer_a"), F.greatest("_id_a", "_id_b").alias("customer_b"), dist.alias("distance")
+    ).where(F.col("distance") <= F.lit(eps))
 
 
 def core_degrees(points: DataFrame, pairs: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
