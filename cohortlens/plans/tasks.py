@@ -21,8 +21,7 @@ log = logging.getLogger(__name__)
 def score_customers_task(spark: SparkSession, labelled: DataFrame, models: DataFrame, scores_path: str) -> DataFrame:
     """Scores labelled customers, writes the scores CSV and returns it read back."""
     scored = scoring.score_customers(labelled, models)
-    storage.write_scores_csv(scored, scores_path)
-    out = storage.read_scores_csv(spark, scores_path)
+    out = storage.read_scores_csv(spark, storage.write_scores_csv(scored, scores_path))
     counts = out.agg(F.count("*").alias("n"), F.count_if(F.col("decile") == 10).alias("top")).collect()[0]
     log.info("scored %d customers, %d in the top decile", counts["n"], counts["top"])
     return out
@@ -85,7 +84,7 @@ def cluster_and_profile_task(
 
 
 def publish_scores_task(spark: SparkSession, scores_path: str, table: str = storage.PUBLISHED_SCORES_TABLE) -> DataFrame:
-    """Reads the scores CSV with its declared schema and replaces the published table."""
+    """Reads the newest scores CSV with its declared schema and replaces the published table."""
     scored = storage.read_scores_csv(spark, scores_path)
     written = storage.publish_scores(scored, table)
     log.info("published %d scored customers to %s", written, table)

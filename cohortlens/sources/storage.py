@@ -4,6 +4,11 @@ Stages hand data to each other through tables in shared storage, never
 through the driver.  The shared location is the cluster's checkpoint folder
 (`spark.checkpoint.dir`); a session without one gets a folder under its
 warehouse, so the same code runs in tests and on a cluster.
+
+Every write goes to a new run folder (`<table>/run-<time>-<id>`) and nothing
+is deleted: a rerun makes a newer run the current version of the table, and
+readers take the newest run.  Old runs stay until the platform's retention
+removes them.
 """
 
 from __future__ import annotations
@@ -11,6 +16,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,75 +52,104 @@ def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([root, "cohortlens", source_tag(data_dir), *parts])
 
 
+def new_run(path: str) -> str:
+    """A fresh run folder under path; run names sort by creation time."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time() % 1:.6f}"[1:]
+    return f"{path.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, path: str) -> str | None:
+    """The newest run folder under path, or None when nothing was written there."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    runs = [st.getPath() for st in fs.listStatus(hpath) if st.isDirectory() and st.getPath().getName().startswith("run-")]
+    done = [r for r in runs if fs.exists(jvm.org.apache.hadoop.fs.Path(r, "_SUCCESS"))]
+    return max(done, key=lambda r: r.getName()).toString() if done else None
+
+
+def read_staged(spark: SparkSession, path: str) -> DataFrame:
+    """The current version (newest run) of a staged Parquet table."""
+    run = latest_run(spark, path)
+    if run is None:
+        raise FileNotFoundError(f"no staged table under {path}")
+    return spark.read.parquet(run)
+
+
 def stage_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Writes df to path, replacing what was there, and returns the table read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Writes df as a new run of the table at path and returns that run read back."""
+    run = new_run(path)
+    df.write.parquet(run)
+    return df.sparkSession.read.parquet(run)
 
 
-def write_profiles_csv(profile: DataFrame, path: str) -> None:
+def write_profiles_csv(profile: DataFrame, path: str) -> str:
     """Writes a segment profile as one headed CSV file, cluster first, in cluster order.
 
     A profile has one row per segment, so a single output file is small.
+    Returns the run folder written.
     """
+    run = new_run(path)
     cols = ["cluster"] + [c for c in profile.columns if c != "cluster"]
-    (
-        profile.select(*cols)
-        .coalesce(1)
-        .orderBy("cluster")
-        .write.mode("overwrite")
-        .option("header", True)
-        .csv(path)
-    )
+    profile.select(*cols).coalesce(1).orderBy("cluster").write.option("header", True).csv(run)
+    return run
 
 
-def write_scores_csv(scored: DataFrame, path: str) -> None:
+def write_scores_csv(scored: DataFrame, path: str) -> str:
     """Writes the four score columns as headed CSV parts, with no index column.
 
-    Doubles are written with full precision so the round trip keeps every value.
+    Doubles are written with full precision so the round trip keeps every
+    value.  Returns the run folder written.
     """
+    run = new_run(path)
     out = scored.select(
         "customer_id",
         "cluster",
         F.format_string("%.17g", F.col("propensity_score")).alias("propensity_score"),
         "decile",
     )
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.option("header", True).csv(run)
+    return run
 
 
 def read_scores_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a scores CSV with its declared schema."""
-    return spark.read.schema(SCORES).option("header", True).option("mode", "FAILFAST").csv(path)
+    """Reads a scores CSV (a run folder, or the newest run under path) with its declared schema."""
+    run = latest_run(spark, path) or path
+    return spark.read.schema(SCORES).option("header", True).option("mode", "FAILFAST").csv(run)
 
 
 def save_models(models: DataFrame, path: str) -> DataFrame:
-    """Stores the model table (one row per segment, arrays per feature), replacing it."""
+    """Stores the model table (one row per segment, arrays per feature) as a new run."""
     return stage_parquet(models.select(*MODELS.fieldNames()), path)
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a stored model table."""
-    return spark.read.schema(MODELS).parquet(path)
+    """Reads the current stored model table."""
+    run = latest_run(spark, path) or path
+    return spark.read.schema(MODELS).parquet(run)
 
 
 def published_location(spark: SparkSession, table: str) -> str:
-    """Folder of a published table: under the warehouse, named after the table."""
+    """Folder of a published table's runs: under the warehouse, named after the table."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + table.replace(".", "/")
 
 
 def publish_scores(scored: DataFrame, table: str = PUBLISHED_SCORES_TABLE, location: str | None = None) -> int:
     """Replaces the published score table with `scored` and returns the written row count.
 
-    The table is registered with an explicit location, so a rerun replaces its
-    files even when a new session's catalog has not seen the table before.
+    The rows go to a new run folder and the catalog table is re-pointed at
+    it, so readers of the table see exactly this run's rows, and no earlier
+    run's files are touched.
     """
     spark = scored.sparkSession
-    path = location or published_location(spark, table)
+    run = new_run(location or published_location(spark, table))
     (
         scored.select(*SCORES.fieldNames())
         .write.mode("overwrite")
         .format("parquet")
-        .option("path", path)
+        .option("path", run)
         .saveAsTable(table)
     )
     return spark.read.table(table).count()

@@ -23,14 +23,14 @@ def test_weekly_refresh_rerun_replaces_every_table(spark):
     assert len(rows) == len(first) > 0
     assert second.select("customer_id").distinct().count() == len(rows)
     assert {r.decile for r in rows} <= set(range(1, 11))
-    labelled = spark.read.parquet(f"{out}/labelled")
+    labelled = storage.read_staged(spark, f"{out}/labelled")
     assert labelled.count() == labelled.select("customer_id").distinct().count()
-    profile = spark.read.option("header", True).csv(f"{out}/cluster_profiles_csv")
+    profile = spark.read.option("header", True).csv(storage.latest_run(spark, f"{out}/cluster_profiles_csv"))
     assert profile.columns[0] == "cluster"
     assert [int(r.cluster) for r in profile.collect()] == sorted(int(r.cluster) for r in profile.collect())
-    projection = spark.read.parquet(f"{out}/projection")
+    projection = storage.read_staged(spark, f"{out}/projection")
     assert set(projection.columns) == {"customer_id", "cluster", "pc1", "pc2"}
-    summary = spark.read.parquet(f"{out}/run_summary").collect()[0]
+    summary = storage.read_staged(spark, f"{out}/run_summary").collect()[0]
     assert summary.n_scored == len(rows)
 
 
@@ -38,8 +38,8 @@ def test_scores_csv_round_trip_keeps_full_precision(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="scores-"), "csv")
     values = [(1, 0, 0.1 + 0.2, 3), (2, 1, 1 / 3, 10), (3, 2, 5e-324, 1)]
     df = spark.createDataFrame(values, "customer_id long, cluster int, propensity_score double, decile int")
-    storage.write_scores_csv(df, path)
-    back = sorted(storage.read_scores_csv(spark, path).collect())
+    run = storage.write_scores_csv(df, path)
+    back = sorted(storage.read_scores_csv(spark, run).collect())
     assert [tuple(r) for r in back] == values
 
 
