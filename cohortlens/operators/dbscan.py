@@ -227,3 +227,8 @@ def cluster_customers(features: DataFrame, n_clusters: int = 4, method: str = "k
     z = standardize(complete, cols).checkpoint()
     labels = kmeans_segments(z, cols, k=n_clusters) if method == "kmeans" else dbscan_labels(z, cols=cols)
     return complete.join(labels, "customer_id", "inner")
+
+
+def dbscan_segments(points: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES, cols: Sequence[str] = FEATURES) -> DataFrame:
+    """Density clustering of points into segments and noise (-1)."""
+    return dbscan_labels(points, eps, min_samples, cols)

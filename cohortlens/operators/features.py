@@ -120,3 +120,44 @@ def incomplete_customers(features: DataFrame, cols: list[str] | None = None) ->
     cols = cols or FEATURES
     named = features.select("customer_id", null_column_names(cols).alias("null_features"))
     return named.withColumn("n_null", F.size("null_features").cast("int")).where(F.col("n_null") > 0)
+
+
+def _single(txns: DataFrame, agg: Column, name: str) -> DataFrame:
+    return _customers(txns).groupBy("customer_id").agg(agg.alias(name))
+
+
+def recency(txns: DataFrame) -> DataFrame:
+    """Whole days from each customer's latest transaction to the global snapshot."""
+    return rfm_features(txns).select("customer_id", "recency")
+
+
+def frequency(txns: DataFrame) -> DataFrame:
+    """Number of the customer's rows with a transaction date."""
+    return _single(txns, F.count("transaction_date"), "frequency")
+
+
+def monetary(txns: DataFrame) -> DataFrame:
+    """Sum of the customer's amounts, 0 when none is present."""
+    return _single(txns, F.coalesce(F.sum("amount"), F.lit(0.0)), "monetary")
+
+
+def avg_txn_amount(txns: DataFrame) -> DataFrame:
+    return _single(txns, F.avg("amount"), "avg_txn_amount")
+
+
+def std_txn_amount(txns: DataFrame) -> DataFrame:
+    """Sample standard deviation of amounts; 0 below two amounts."""
+    return _single(txns, F.coalesce(F.stddev_samp("amount"), F.lit(0.0)), "std_txn_amount")
+
+
+def digital_ratio(txns: DataFrame, channel: str = DIGITAL_CHANNEL) -> DataFrame:
+    """Share of all the customer's rows whose channel equals `channel` exactly."""
+    return _single(txns, F.avg(F.col("channel").eqNullSafe(channel).cast("double")), "digital_ratio")
+
+
+def unique_products(txns: DataFrame) -> DataFrame:
+    return _single(txns, F.size(F.collect_set("product_type")).cast("long"), "unique_products")
+
+
+def avg_balance(txns: DataFrame) -> DataFrame:
+    return _single(txns, F.avg("balance"), "avg_balance")

@@ -170,3 +170,8 @@ def assign_to_centres(points: DataFrame, centres: dict[int, list[float]], cols:
         best["cluster"].cast("int").alias("cluster"),
         F.sqrt(best["sq"]).alias("distance"),
     )
+
+
+def assign_clusters(points: DataFrame, centres: dict[int, list[float]], cols: Sequence[str] = FEATURES) -> DataFrame:
+    """customer_id and the nearest centre's cluster: the predict half of a K-Means fit."""
+    return assign_to_centres(points, centres, cols).select("customer_id", "cluster")

@@ -177,3 +177,10 @@ def segment_and_score(
     scored = score_customers_task(spark, labelled, models, f"{out_dir}/scored_customers_csv")
     storage.stage_parquet(scoring.top_decile(scored, 10), f"{out_dir}/top_decile_preview")
     return scored
+
+
+def retrain_and_publish(
+    spark: SparkSession, txns: DataFrame, responses: DataFrame, out_dir: str, table: str = storage.PUBLISHED_SCORES_TABLE, as_of=None
+) -> DataFrame:
+    """The weekly run's data work as one batch job that is safe to rerun (see weekly_refresh)."""
+    return weekly_refresh(spark, txns, responses, out_dir, as_of=as_of, table=table)

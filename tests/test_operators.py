@@ -229,3 +229,11 @@ def test_logistic_fits_match_numpy_newton(spark):
         assert np.max(np.abs(g)) < 1e-6
         assert np.allclose(m.means, mu) and np.allclose(m.scales, sd)
         assert m.converged and m.n_rows == 300
+
+
+def test_single_feature_functions_agree_with_the_combined_table(spark):
+    df = txn_frame(spark, EDGE_ROWS)
+    combined = {r.customer_id: r for r in features.customer_features(df).collect()}
+    for name in ["recency", "frequency", "monetary", "avg_txn_amount", "std_txn_amount", "digital_ratio", "unique_products", "avg_balance"]:
+        got = {r.customer_id: r[name] for r in getattr(features, name)(df).collect()}
+        assert got == {k: v[name] for k, v in combined.items()}, name
