@@ -6,8 +6,9 @@ least crowded.  One side of a self-join is copied into its own cell and half
 of the 3^m - 1 cells around it, the join runs on the cell key, and the exact
 distance over all the columns filters the candidates.  No pair within eps is lost, because a
 projection never increases distance, and the grid bounds the candidates
-without a nested-loop join.  A crowded cell is still a hot join key; the
-adaptive skew-join split spreads it over tasks.
+without a nested-loop join.  A crowded cell would be a hot join key, so
+cells holding more than SALT_ROWS points are split into hashed buckets and
+the copies aimed at them repeated per bucket; every pair still meets once.
 
 Clusters: the connected components of the core points, found with the
 alternating large-star / small-star contraction (Kiveris et al., 2014),
@@ -32,6 +33,8 @@ from cohortlens.sources.storage import shared_root
 EPS = 0.8
 MIN_SAMPLES = 50
 GRID_COLUMNS = 3
+# Home points per join bucket before a crowded grid cell is split.
+SALT_ROWS = 20_000
 MAX_ROUNDS = 200
 
 
@@ -71,6 +74,14 @@ def eps_neighbour_pairs(
     grid = list(grid) if grid else grid_columns(points, cols, eps)
     m = len(grid)
     base = points.select("customer_id", *cols, *[F.floor(F.col(g) / F.lit(eps)).alias(f"_g{i}") for i, g in enumerate(grid)])
+    keys = [f"_g{i}" for i in range(m)]
+    # Crowded cells are split: their home points spread over `_salts` buckets by a
+    # hash of customer_id, and the copies aimed at the cell are repeated once per bucket.
+    counts = base.groupBy(*keys).agg(F.count("*").alias("_n"))
+    hot = counts.where(F.col("_n") > F.lit(SALT_ROWS)).select(
+        *keys, F.ceil(F.col("_n") / F.lit(SALT_ROWS)).cast("int").alias("_salts")
+    )
+    base = join_small(base, hot, keys, "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
     offsets = half_neighbourhood(m)
     shifted = base.select(
         "*",
@@ -83,10 +94,17 @@ def eps_neighbour_pairs(
         F.col("_off.home").alias("_home"),
         *[F.col(c).alias(f"{c}__b") for c in cols],
         *[(F.col(f"_g{i}") + F.col("_off.o")[i]).alias(f"_g{i}") for i in range(m)],
+    ).drop("_salts")
+    b = join_small(b, hot, keys, "left").select(
+        "*", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_salt")
     )
-    a = base.select(F.col("customer_id").alias("_id_a"), *[F.col(c).alias(f"{c}__a") for c in cols], *[f"_g{i}" for i in range(m)])
-    keys = [f"_g{i}" for i in range(m)]
-    joined = a.join(b, keys, "inner").where(~F.col("_home") | (F.col("_id_a") < F.col("_id_b")))
+    a = base.select(
+        F.col("customer_id").alias("_id_a"),
+        *[F.col(c).alias(f"{c}__a") for c in cols],
+        *keys,
+        F.pmod(F.xxhash64("customer_id"), F.col("_salts")).cast("int").alias("_salt"),
+    )
+    joined = a.join(b.drop("_salts"), [*keys, "_salt"], "inner").where(~F.col("_home") | (F.col("_id_a") < F.col("_id_b")))
     sq = None
     for c in cols:
         d = (F.col(f"{c}__a") - F.col(f"{c}__b")) * (F.col(f"{c}__a") - F.col(f"{c}__b"))

@@ -91,7 +91,9 @@ def test_dbscan_border_point_takes_lowest_cluster(spark):
     assert [r.cluster for r in out.collect()] == [0, 0, 0, 0, 0, 1, 1, 1, 1, -1]
 
 
-def test_eps_pairs_match_brute_force(spark):
+@pytest.mark.parametrize("salt_rows", [20_000, 7])
+def test_eps_pairs_match_brute_force(spark, monkeypatch, salt_rows):
+    monkeypatch.setattr(dbscan, "SALT_ROWS", salt_rows)
     rng = np.random.default_rng(2)
     X = rng.normal(size=(250, 5))
     cols = list("abcde")
