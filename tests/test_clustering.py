@@ -119,3 +119,21 @@ def test_cluster_customers_rejects_unknown_method(spark):
     df = spark.createDataFrame([(1, 1.0)], "customer_id long, x double")
     with pytest.raises(ValueError):
         dbscan.cluster_customers(df, method="other", cols=["x"])
+
+
+def test_kmeans_report_obeys_its_laws_on_real_tables(spark):
+    from cohortlens.plans import queries
+    from tests.conftest import scale_dir
+
+    data = scale_dir("sf0.01")
+    z = queries._z_complete(spark, data).toPandas().sort_values("customer_id")
+    labels = queries.kmeans_segments(spark, data).toPandas().sort_values("customer_id")
+    assert list(labels.customer_id) == list(z.customer_id)
+    got = labels.cluster.to_numpy()
+    assert sorted(set(got)) == [0, 1, 2, 3]
+    X = z[list(kmeans.FEATURES)].to_numpy()
+    means = np.array([X[got == c].mean(0) for c in range(4)])
+    d = np.sqrt(((X[:, None] - means[None]) ** 2).sum(-1))
+    assert np.all(d[np.arange(len(X)), got] <= d.min(1) + 1e-3)
+    firsts = labels.groupby("cluster").customer_id.min()
+    assert list(firsts.sort_values().index) == [0, 1, 2, 3]

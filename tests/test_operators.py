@@ -237,3 +237,18 @@ def test_single_feature_functions_agree_with_the_combined_table(spark):
     for name in ["recency", "frequency", "monetary", "avg_txn_amount", "std_txn_amount", "digital_ratio", "unique_products", "avg_balance"]:
         got = {r.customer_id: r[name] for r in getattr(features, name)(df).collect()}
         assert got == {k: v[name] for k, v in combined.items()}, name
+
+
+def test_approx_deciles_stay_within_one_of_exact(spark):
+    rng = np.random.default_rng(4)
+    scores = np.round(rng.beta(2, 5, 5000), 4)
+    df = spark.createDataFrame([(i, 0, float(s)) for i, s in enumerate(scores)], "customer_id long, cluster int, propensity_score double")
+    exact = {r.customer_id: r.decile for r in scoring.propensity_deciles(df).collect()}
+    approx = scoring.approx_propensity_deciles(df).collect()
+    assert all(abs(r.decile - exact[r.customer_id]) <= 1 for r in approx)
+    by_score = {}
+    for r in approx:
+        by_score.setdefault(r.propensity_score, set()).add(r.decile)
+    assert all(len(v) == 1 for v in by_score.values())
+    ordered = sorted(approx, key=lambda r: r.propensity_score)
+    assert all(a.decile <= b.decile for a, b in zip(ordered, ordered[1:]))
