@@ -518,7 +518,7 @@ def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams bank_txns loads and keeps the ten customer features current."""
     from cohortlens.streaming import transactions as st
 
-    base = storage.work_dir(spark, data_dir, "stream_features")
+    base = storage.work_dir(spark, data_dir, "stream_customer_features")
     return st.stream_customer_features(
         spark,
         tables.table_path(data_dir, "bank_txns"),

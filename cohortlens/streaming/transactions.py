@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators.features import feature_state, features_from_state
 from cohortlens.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
 from cohortlens.sources.storage import shared_root
-from cohortlens.streaming.upsert import _table_exists, merge_into_current
+from cohortlens.streaming.upsert import _table_exists, merge_into_current, write_current
 
 # Partitions of the per-customer feature state.
 CUSTOMER_BUCKETS = 64
@@ -65,7 +65,17 @@ def stream_transaction_upsert(
 
 
 def _bucket(c):
-    return F.pmod(F.xxhash64(c), F.lit(CUSTOMER_BUCKETS))
+    return F.pmod(F.xxhash64(c), F.lit(CUSTOMER_BUCKETS)).cast("int")
+
+
+def _write_partitions(df: DataFrame, path: str) -> None:
+    (
+        df.repartition("_cb")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_cb")
+        .parquet(path)
+    )
 
 
 def stream_customer_features(
@@ -78,38 +88,50 @@ def stream_customer_features(
 ) -> DataFrame:
     """Keeps the ten customer features current from the transaction stream.
 
-    Per micro-batch: upsert the loads into the current-transactions table,
-    find the customers whose transactions changed (new rows, plus the owners
-    of replaced versions), recompute their feature state from their current
-    transactions and rewrite only the state partitions holding them.  The
-    returned features apply the latest snapshot date to the state.
+    Three tables are kept: the current transactions by txn_id range (to find
+    the version a load replaces), the same rows by customer bucket
+    (`<state_path>/by_customer`), and the per-customer feature state by
+    customer bucket (`<state_path>/features`).  Per micro-batch: merge the
+    loads, find the customers whose transactions changed (owners of the new
+    versions and of the replaced ones), rebuild only their customer buckets
+    from the stored bucket rows, recompute those buckets' feature state, and
+    write the txn_id-range table last, so a batch replayed after a stop
+    finds the versions it replaces.  Each rewritten bucket carries one marker
+    row, so a bucket whose last transaction moved away is still replaced.
+    The returned features apply the latest snapshot date to the state.
     """
     shared_root(spark)
+    by_customer = f"{state_path}/by_customer"
+    features_path = f"{state_path}/features"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merged, before = merge_into_current(spark, batch, current_path, keep_replaced=True)
-        ids = batch.select("txn_id").distinct()
-        affected = batch.select("customer_id")
+        merged, before = merge_into_current(spark, batch, current_path, keep_replaced=True, write=False)
+        ids = batch.select("txn_id").distinct().checkpoint()
+        new_rows = merged.join(ids, "txn_id", "left_semi").select(*TRANSACTION_COLUMNS)
+        owners = new_rows.select("customer_id")
         if before is not None:
-            affected = affected.unionByName(before.join(ids, "txn_id", "left_semi").select("customer_id"))
-        affected = affected.distinct().checkpoint()
-        current = spark.read.parquet(current_path)
-        mine = current.join(affected, current["customer_id"].eqNullSafe(affected["customer_id"]), "left_semi")
-        fresh = feature_state(mine).withColumn("_cb", _bucket(F.col("customer_id")))
-        if _table_exists(spark, state_path):
-            buckets = affected.select(_bucket(F.col("customer_id")).alias("_cb")).distinct()
-            stored = spark.read.parquet(state_path).join(buckets, "_cb", "left_semi")
-            kept = stored.join(affected, stored["customer_id"].eqNullSafe(affected["customer_id"]), "left_anti")
-            fresh = kept.unionByName(fresh)
-        fresh = fresh.checkpoint()
-        (
-            fresh.repartition("_cb")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_cb")
-            .parquet(state_path)
+            owners = owners.unionByName(before.join(ids, "txn_id", "left_semi").select("customer_id"))
+        cbs = sorted(r[0] for r in owners.select(_bucket(F.col("customer_id")).alias("b")).distinct().collect())
+        fresh = new_rows.withColumn("_cb", _bucket(F.col("customer_id"))).withColumn("_marker", F.lit(False))
+        markers = spark.createDataFrame([(b,) for b in cbs], "_cb int").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in TRANSACTIONS.fields], "_cb", F.lit(True).alias("_marker")
+        )
+        content = fresh.unionByName(markers)
+        if _table_exists(spark, by_customer):
+            stored = spark.read.parquet(by_customer).where(F.col("_cb").isin(*cbs) & ~F.col("_marker"))
+            content = stored.join(ids, "txn_id", "left_anti").select(*content.columns).unionByName(content)
+        content = content.checkpoint()
+        _write_partitions(content, by_customer)
+        rows = content.where(~F.col("_marker")).drop("_cb", "_marker")
+        state = feature_state(rows).withColumn("_cb", _bucket(F.col("customer_id"))).withColumn("_marker", F.lit(False))
+        state_markers = state.sparkSession.createDataFrame([(b,) for b in cbs], "_cb int").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in state.schema.fields if f.name not in ("_cb", "_marker")],
+            "_cb",
+            F.lit(True).alias("_marker"),
         )
+        _write_partitions(state.unionByName(state_markers).checkpoint(), features_path)
+        write_current(merged, current_path)
 
     _run(transaction_stream(spark, source, max_files_per_trigger), apply, checkpoint)
-    state = spark.read.parquet(state_path).drop("_cb")
+    state = spark.read.parquet(features_path).where(~F.col("_marker")).drop("_cb", "_marker")
     return features_from_state(state, state.select(F.max("_last_date")).scalar())

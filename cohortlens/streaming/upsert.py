@@ -41,6 +41,7 @@ def merge_into_current(
     path: str,
     width: int = TXN_BUCKET_WIDTH,
     keep_replaced: bool = False,
+    write: bool = True,
 ) -> tuple[DataFrame, DataFrame | None]:
     """Upserts incoming loads into the table at path.
 
@@ -48,6 +49,8 @@ def merge_into_current(
     written, and the stored rows of those buckets before the merge (None on
     the first write, or when keep_replaced is false).  A load replaces a stored row only if its loaded_at is
     later; an equal or earlier one leaves it, so replaying a batch is a no-op.
+    With write=False the caller writes the merged rows later (write_current),
+    after the tables derived from them.
     """
     shared_root(spark)
     rows = incoming.select(*TRANSACTION_COLUMNS).withColumn("txn_bucket", txn_bucket(width))
@@ -59,6 +62,13 @@ def merge_into_current(
             stored = before = stored.checkpoint()
         rows = rows.unionByName(stored.select(*TRANSACTION_COLUMNS, "txn_bucket"))
     merged = current_transactions(rows).withColumn("txn_bucket", txn_bucket(width)).checkpoint()
+    if write:
+        write_current(merged, path)
+    return merged, before
+
+
+def write_current(merged: DataFrame, path: str) -> None:
+    """Rewrites the touched txn_id-range partitions of the current-transactions table."""
     (
         merged.repartition("txn_bucket")
         .write.mode("overwrite")
@@ -66,7 +76,6 @@ def merge_into_current(
         .partitionBy("txn_bucket")
         .parquet(path)
     )
-    return merged, before
 
 
 def upsert_latest(spark: SparkSession, incoming: DataFrame, path: str, width: int = TXN_BUCKET_WIDTH) -> DataFrame:

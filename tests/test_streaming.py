@@ -83,3 +83,19 @@ def test_stream_features_equal_batch_features(spark):
     assert sorted(out.collect()) == sorted(expected.select(*out.columns).collect())
     c10 = {r.customer_id: r for r in out.collect()}[10]
     assert c10.frequency == 1 and c10.monetary == 50.0
+
+
+def test_stream_features_when_a_correction_moves_a_customers_only_transaction(spark):
+    root = tempfile.mkdtemp(prefix="stream-move-")
+    src = os.path.join(root, "src")
+    # made-up loads: customer 21's only transaction is later corrected to belong to customer 22
+    moves = [
+        [(1, 21, ts("2024-05-01 10:00:00"), 5.0, "atm", "loan", 1.0, 30, 2, ts("2024-05-01 11:00:00"))],
+        [(1, 22, ts("2024-05-01 10:00:00"), 5.0, "atm", "loan", 1.0, 30, 2, ts("2024-05-02 11:00:00"))],
+    ]
+    args = (f"{root}/current", f"{root}/state", f"{root}/ckpt")
+    _staging(spark, src, moves[:1])
+    st.stream_customer_features(spark, src, *args)
+    _staging(spark, src, moves)
+    out = st.stream_customer_features(spark, src, *args).collect()
+    assert [r.customer_id for r in out] == [22]
