@@ -64,8 +64,8 @@ def stream_transaction_upsert(
     return spark.read.parquet(sink).select(*TRANSACTION_COLUMNS)
 
 
-def _bucket(c):
-    return F.pmod(F.xxhash64(c), F.lit(CUSTOMER_BUCKETS)).cast("int")
+def _bucket(c, buckets: int = CUSTOMER_BUCKETS):
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
 def _write_partitions(df: DataFrame, path: str) -> None:
@@ -85,6 +85,7 @@ def stream_customer_features(
     state_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    customer_buckets: int = CUSTOMER_BUCKETS,
 ) -> DataFrame:
     """Keeps the ten customer features current from the transaction stream.
 
@@ -99,6 +100,8 @@ def stream_customer_features(
     finds the versions it replaces.  Each rewritten bucket carries one marker
     row, so a bucket whose last transaction moved away is still replaced.
     The returned features apply the latest snapshot date to the state.
+    customer_buckets must stay the same for the life of a state folder; more
+    buckets make each micro-batch rewrite a smaller share of the state.
     """
     shared_root(spark)
     by_customer = f"{state_path}/by_customer"
@@ -111,8 +114,8 @@ def stream_customer_features(
         owners = new_rows.select("customer_id")
         if before is not None:
             owners = owners.unionByName(before.join(ids, "txn_id", "left_semi").select("customer_id"))
-        cbs = sorted(r[0] for r in owners.select(_bucket(F.col("customer_id")).alias("b")).distinct().collect())
-        fresh = new_rows.withColumn("_cb", _bucket(F.col("customer_id"))).withColumn("_marker", F.lit(False))
+        cbs = sorted(r[0] for r in owners.select(_bucket(F.col("customer_id"), customer_buckets).alias("b")).distinct().collect())
+        fresh = new_rows.withColumn("_cb", _bucket(F.col("customer_id"), customer_buckets)).withColumn("_marker", F.lit(False))
         markers = spark.createDataFrame([(b,) for b in cbs], "_cb int").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in TRANSACTIONS.fields], "_cb", F.lit(True).alias("_marker")
         )
@@ -123,7 +126,7 @@ def stream_customer_features(
         content = content.checkpoint()
         _write_partitions(content, by_customer)
         rows = content.where(~F.col("_marker")).drop("_cb", "_marker")
-        state = feature_state(rows).withColumn("_cb", _bucket(F.col("customer_id"))).withColumn("_marker", F.lit(False))
+        state = feature_state(rows).withColumn("_cb", _bucket(F.col("customer_id"), customer_buckets)).withColumn("_marker", F.lit(False))
         state_markers = state.sparkSession.createDataFrame([(b,) for b in cbs], "_cb int").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in state.schema.fields if f.name not in ("_cb", "_marker")],
             "_cb",

@@ -252,3 +252,14 @@ def test_approx_deciles_stay_within_one_of_exact(spark):
     assert all(len(v) == 1 for v in by_score.values())
     ordered = sorted(approx, key=lambda r: r.propensity_score)
     assert all(a.decile <= b.decile for a, b in zip(ordered, ordered[1:]))
+
+
+def test_join_small_falls_back_to_a_shuffle_join_beyond_the_bound(spark):
+    from cohortlens.functions.joins import join_small
+
+    big = spark.range(200).select((F.col("id") % 3).alias("k"), F.col("id"))
+    small = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "k long, tag string")
+    for bound in (0, 10):
+        out = join_small(big, small, "k", max_rows=bound)
+        assert out.count() == 200
+        assert {r.tag for r in out.collect()} == {"a", "b", "c"}
