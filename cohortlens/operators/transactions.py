@@ -86,3 +86,29 @@ def trailing_window(
     lower = F.timestamp_add("MONTH", F.lit(-int(months)), upper)
     date = F.col("transaction_date")
     return txns.where((date > lower) & (date <= upper))
+
+
+def current_in_window(txns: DataFrame, months: int = 12, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Current transactions whose transaction_date lies in the trailing window.
+
+    Equal to trailing_window(current_transactions(txns)), but only three
+    narrow columns (txn_id, loaded_at, transaction_date) are read for the
+    whole table to find each id's latest load; full rows are read with the
+    date bounds pushed to the scan and kept when they are that latest load.
+    A latest load inside the window is itself inside the window, so nothing
+    outside the window needs its wide columns read.
+    """
+    keys = txns.select("txn_id", "loaded_at", "transaction_date")
+    w = Window.partitionBy("txn_id").orderBy(F.col("loaded_at").desc())
+    latest = keys.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
+    if as_of is None:
+        as_of = latest.agg(F.max("transaction_date")).collect()[0][0]
+    if as_of is None:
+        return txns.where(F.lit(False)).select(*TRANSACTION_COLUMNS)
+    upper = F.lit(as_of).cast("timestamp_ntz")
+    lower = F.timestamp_add("MONTH", F.lit(-int(months)), upper)
+    date = F.col("transaction_date")
+    in_window = (date > lower) & (date <= upper)
+    winners = latest.where(in_window).select("txn_id", "loaded_at")
+    rows = txns.where(in_window).select(*TRANSACTION_COLUMNS)
+    return rows.join(winners, ["txn_id", "loaded_at"], "left_semi").dropDuplicates(["txn_id"]).select(*TRANSACTION_COLUMNS)

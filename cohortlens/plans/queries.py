@@ -80,7 +80,7 @@ def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_12m_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current transactions of the twelve months up to the latest transaction date."""
-    return tx.trailing_window(current(spark, data_dir), months=12)
+    return tx.current_in_window(tables.bank_txns(spark, data_dir), months=12)
 
 
 def transaction_snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,13 +45,13 @@ def extract_features_task(
 ) -> DataFrame:
     """The ten features over the trailing months of current transactions, staged as a table.
 
-    The window applies to the current version of each transaction, so the
-    latest-load merge runs first; as_of then enters the filter as a literal.
+    The window applies to the current version of each transaction: the
+    latest load per id is found from three narrow columns, and full rows are
+    read only inside the window, with the date bounds pushed to the scan.
     """
     from cohortlens.operators import features, transactions
 
-    current = transactions.current_transactions(txns)
-    window = transactions.trailing_window(current, months=months, as_of=as_of)
+    window = transactions.current_in_window(txns, months=months, as_of=as_of)
     return storage.stage_parquet(features.customer_features(window), features_path)
 
 

@@ -263,3 +263,22 @@ def test_join_small_falls_back_to_a_shuffle_join_beyond_the_bound(spark):
         out = join_small(big, small, "k", max_rows=bound)
         assert out.count() == 200
         assert {r.tag for r in out.collect()} == {"a", "b", "c"}
+
+
+def test_window_of_current_loads_equals_window_after_merge(spark):
+    base = ts("2025-03-01 00:00:00")
+    rows = [
+        # made-up loads: a correction moves txn 1 out of the window, txn 2 into it
+        (1, 1, ts("2025-02-01 00:00:00"), 1.0, "atm", "loan", 1.0, 30, 2, ts("2025-02-02 00:00:00")),
+        (1, 1, ts("2023-02-01 00:00:00"), 1.0, "atm", "loan", 1.0, 30, 2, ts("2025-02-03 00:00:00")),
+        (2, 1, ts("2023-01-01 00:00:00"), 2.0, "atm", "loan", 1.0, 30, 2, ts("2025-01-02 00:00:00")),
+        (2, 1, ts("2025-01-01 00:00:00"), 2.0, "atm", "loan", 1.0, 30, 2, ts("2025-01-05 00:00:00")),
+        (3, 2, base, 3.0, "atm", "loan", 1.0, 30, 2, ts("2025-03-01 01:00:00")),
+        (3, 2, base, 3.0, "atm", "loan", 1.0, 30, 2, ts("2025-03-01 01:00:00")),
+        (4, 2, None, 3.0, "atm", "loan", 1.0, 30, 2, ts("2025-03-01 01:00:00")),
+    ]
+    df = spark.createDataFrame(rows, TRANSACTIONS)
+    expected = sorted(tx.trailing_window(tx.current_transactions(df), 12).collect())
+    got = sorted(tx.current_in_window(df, 12).collect())
+    assert got == expected
+    assert [r.txn_id for r in got] == [2, 3]
