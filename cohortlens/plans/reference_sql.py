@@ -355,3 +355,27 @@ SELECT decile, n_scored, n_known, n_responded,
        CASE WHEN n_known > 0 THEN n_responded / n_known END AS response_rate,
        CASE WHEN n_known > 0 THEN n_responded / n_known END / (SELECT r FROM overall) AS lift
 FROM per"""
+
+_ZL_STATS = f"stl AS (SELECT {_STATS_COLS} FROM complete_labelled)"
+_ZL = f"zl AS (SELECT customer_id, cluster, {_Z_COLS} FROM complete_labelled, stl)"
+_CEN_COLS = ", ".join(f"avg({f}) AS c_{f}" for f in FEATURES)
+_CEN = f"cen AS (SELECT cluster, count(*) AS n_customers, {_CEN_COLS} FROM zl WHERE cluster <> -1 GROUP BY cluster)"
+_SQ_TO_CEN = " + ".join(f"power(z.{f} - c.c_{f}, 2)" for f in FEATURES)
+_CEN_DIST = " + ".join(f"power(a.c_{f} - b.c_{f}, 2)" for f in FEATURES)
+
+SEGMENT_CENTROIDS_SQL = _with(_CUR, _FEATS, _LABELLED, _COMPLETE_LABELLED, _ZL_STATS, _ZL, _CEN) + f"""
+SELECT c.cluster, c.n_customers, [{", ".join(f"c.c_{f}" for f in FEATURES)}] AS centroid,
+       sum({_SQ_TO_CEN}) AS inertia
+FROM cen c JOIN zl z ON z.cluster = c.cluster
+GROUP BY c.cluster, c.n_customers, {", ".join(f"c.c_{f}" for f in FEATURES)}"""
+
+DAVIES_BOULDIN_INDEX_SQL = _with(_CUR, _FEATS, _LABELLED, _COMPLETE_LABELLED, _ZL_STATS, _ZL, _CEN) + f"""
+, spread AS (
+  SELECT c.cluster, avg(sqrt({_SQ_TO_CEN})) AS s FROM cen c JOIN zl z ON z.cluster = c.cluster GROUP BY c.cluster),
+cs AS (SELECT cen.*, spread.s FROM cen JOIN spread ON cen.cluster = spread.cluster),
+worst AS (
+  SELECT a.cluster, max(CASE WHEN sqrt({_CEN_DIST}) > 0 THEN (a.s + b.s) / sqrt({_CEN_DIST}) ELSE 0 END) AS r
+  FROM cs a JOIN cs b ON a.cluster <> b.cluster GROUP BY a.cluster)
+SELECT CASE WHEN (SELECT count(*) FROM cen) >= 2 AND (SELECT sum(n_customers) FROM cen) >= 2
+            THEN (SELECT avg(r) FROM worst) END AS davies_bouldin,
+       (SELECT count(*) FROM cen) AS n_clusters"""
