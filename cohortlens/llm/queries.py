@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import instruction_packing, token_counts
+from cohortlens.llm import instruction_packing, token_counts, url_rules
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -33,3 +33,27 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "loss_tokens"
     )
+
+
+#: Curated rules: host, path prefix, verdict.
+HOST_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL.
+
+    A page counts as unwanted for mining when the label with its id says low
+    quality or toxic.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, data_dir, "labels").select(
+        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted")
+    )
+    judged = url_rules.judge_urls(pages, pages.join(labels, "page_id"), HOST_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
