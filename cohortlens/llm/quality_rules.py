@@ -70,17 +70,25 @@ def repeated_words(words: Column) -> Column:
 def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """docs with the MEASURES and n_capitals of the text, all 0 for a null or empty text."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    words = F.col("_words")
-    return docs.withColumn("_words", text_words(text)).withColumns(
+    of_words = let(
+        text_words(text),
+        lambda words: F.struct(
+            F.size(words).alias("n_words"),
+            F.length(F.array_join(words, "")).alias("word_chars"),
+            repeated_words(words).alias("n_repeat_words"),
+        ),
+    )
+    found = F.col("_of_words")
+    return docs.withColumn("_of_words", of_words).withColumns(
         {
-            "n_words": F.size(words).cast("long"),
-            "word_chars": F.length(F.array_join(words, "")).cast("long"),
+            "n_words": found["n_words"].cast("long"),
+            "word_chars": found["word_chars"].cast("long"),
             "n_symbols": F.length(F.regexp_replace(text, NOT_SYMBOLS, "")).cast("long"),
             "n_dup_lines": repeated_lines(text).cast("long"),
-            "n_repeat_words": repeated_words(words).cast("long"),
+            "n_repeat_words": found["n_repeat_words"].cast("long"),
             "n_capitals": F.length(F.regexp_replace(text, r"\P{Lu}+", "")).cast("long"),
         }
-    ).drop("_words")
+    ).drop("_of_words")
 
 
 def base_failed() -> Column:
@@ -105,18 +113,23 @@ def rule_votes() -> Column:
 N_RULES = 6
 
 
+#: A rule's accuracy on good texts is at least this; one that condemns more of them is not worth having.
+LEAST_TRUST = 0.998
+
+
 class RuleModel:
-    """Share of good texts, and the chance of each vote of each rule on good and on bad texts."""
+    """Share of good texts, and each rule's accuracy on the good and on the bad texts that it votes on."""
 
-    def __init__(self, share: float, good: list[dict[int, float]], bad: list[dict[int, float]]):
-        self.share, self.good, self.bad = share, good, bad
+    def __init__(self, share: float, on_good: list[float], on_bad: list[float]):
+        self.share, self.on_good, self.on_bad = share, on_good, on_bad
 
     def posterior(self, votes: Column) -> Column:
-        """Probability that a text with these votes is good."""
+        """Probability that a text with these votes is good; an abstention changes nothing."""
         odds = F.lit(math.log(self.share / (1 - self.share)))
-        for j, (g, b) in enumerate(zip(self.good, self.bad)):
-            by_vote = {v: math.log(g[v] / b[v]) for v in (GOOD, BAD, NONE)}
-            odds = odds + F.when(votes[j] == GOOD, by_vote[GOOD]).when(votes[j] == BAD, by_vote[BAD]).otherwise(by_vote[NONE])
+        for j, (good, bad) in enumerate(zip(self.on_good, self.on_bad)):
+            odds = odds + (
+                F.when(votes[j] == GOOD, math.log(good / (1 - bad))).when(votes[j] == BAD, math.log((1 - good) / bad)).otherwise(0.0)
+            )
         return 1 / (1 + F.exp(-odds))
 
 
@@ -127,28 +140,28 @@ def fit_rules(patterns: DataFrame, rounds: int = ROUNDS) -> RuleModel:
     round is one aggregate that returns a row of sums.
     """
     votes, n = F.col("votes"), F.col("n")
-    weight = F.when(F.array_contains(votes, BAD), 0.05).otherwise(0.95)
-    model = RuleModel(0.5, [], [])
+    is_good = F.when(F.array_contains(votes, BAD), 0.01).otherwise(0.99)
+    share = 0.5
     for _ in range(rounds):
-        sums = [F.sum(n * weight).alias("good"), F.sum(n).alias("all")]
+        sums = [F.sum(n * is_good).alias("good"), F.sum(n).alias("all")]
         for j in range(N_RULES):
-            for v in (GOOD, BAD, NONE):
-                here = F.when(votes[j] == v, n).otherwise(0)
-                sums += [F.sum(here * weight).alias(f"g{j}_{v}"), F.sum(here).alias(f"a{j}_{v}")]
-        row = patterns.agg(*sums).first()
-        good, total = row["good"] or 0.0, row["all"] or 0
-        # one text of each kind for each vote is added, so that no chance is 0
-        chance = lambda part, whole: (part + 1) / (whole + 3)
-        new = RuleModel(
-            (good + 1) / (total + 2),
-            [{v: chance(row[f"g{j}_{v}"] or 0, good) for v in (GOOD, BAD, NONE)} for j in range(N_RULES)],
-            [{v: chance((row[f"a{j}_{v}"] or 0) - (row[f"g{j}_{v}"] or 0), total - good) for v in (GOOD, BAD, NONE)} for j in range(N_RULES)],
+            for vote, name in ((GOOD, "up"), (BAD, "down")):
+                voted = F.when(votes[j] == vote, n).otherwise(0)
+                sums += [F.sum(voted * is_good).alias(f"good_{name}{j}"), F.sum(voted * (1 - is_good)).alias(f"bad_{name}{j}")]
+        row = {k: float(v or 0) for k, v in patterns.agg(*sums).first().asDict().items()}
+
+        def accuracy(right: str, wrong: str) -> float:
+            # a text of each kind is added, so that no chance is 0 or 1
+            return (row[right] + 1) / (row[right] + row[wrong] + 2)
+
+        model = RuleModel(
+            (row["good"] + 1) / (row["all"] + 2),
+            [max(LEAST_TRUST, accuracy(f"good_up{j}", f"good_down{j}")) for j in range(N_RULES)],
+            [accuracy(f"bad_down{j}", f"bad_up{j}") for j in range(N_RULES)],
         )
-        settled = abs(new.share - model.share) < 1e-6
-        model = new
-        if settled:
+        if abs(model.share - share) < 1e-6:
             break
-        weight = model.posterior(votes)
+        share, is_good = model.share, model.posterior(votes)
     return model
 
 

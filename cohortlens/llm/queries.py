@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import instruction_packing, token_counts, url_rules
+from cohortlens.llm import instruction_packing, quality_rules, token_counts, url_rules
+from cohortlens.sources.storage import shared_root
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -17,10 +18,23 @@ def tokenizer_path(name: str = TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def checkpoints(spark: SparkSession) -> None:
+    """Makes sure that checkpoint() has the cluster's shared folder to write to."""
+    shared_root(spark)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document's text and whether the voting rules keep it."""
+    checkpoints(spark)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    judged = quality_rules.judge_quality(docs)
+    return judged.select("doc_id", *quality_rules.MEASURES, "base_failed", "kept", "quality")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it passes 512 tokens."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
