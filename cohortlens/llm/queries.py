@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import instruction_packing, near_duplicates, quality_rules, token_counts, url_rules
+from cohortlens.llm import instruction_packing, near_duplicates, quality_rules, secret_scan, token_counts, url_rules
 from cohortlens.sources.storage import shared_root
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -35,6 +35,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality_rules.MEASURES, "base_failed", "kept", "quality")
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256")
+    return scanned.select("doc_id", "n_assign", "n_access", "n_hex", digest, "spans")
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share most of their two-word shingles, with the one to keep of each."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), words_per_shingle=2)
