@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import instruction_packing, near_duplicates, quality_rules, secret_scan, token_counts, url_rules
+from cohortlens.llm import instruction_packing, languages, near_duplicates, quality_rules, secret_scan, token_counts, url_rules
 from cohortlens.sources.storage import shared_root
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -35,6 +35,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality_rules.MEASURES, "base_failed", "kept", "quality")
 
 
+def held_out(id_col: str = "doc_id") -> Column:
+    """A fixed quarter of the documents, by their ids, that no language model learns from."""
+    return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(4)) == 2
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from the labelled ones that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = languages.train_languages(docs.where(~held_out()))
+    found = languages.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "lang_spans")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the secrets in every document."""
     scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
