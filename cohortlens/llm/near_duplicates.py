@@ -6,13 +6,13 @@ most values at the low end, so four neighbouring values of one sketch (fewer
 in sets of up to 15 shingles) are neighbours in the other one too.  Such runs
 are the keys of the inverted lists: unlike single values they are hardly ever
 shared by chance, however common some shingles are.  For sets that fit in the
-sketch a shared run is certain; for larger ones just at the threshold it is
-missing in about one pair of 100,000.
+sketch a shared run is certain; of larger ones just at the threshold, two
+pairs in a million have none.
 
 Lists can be as long as the largest group of copies, and are never compared
 all against all.  Every set has a fixed random rank.  In each round the
-members of a list meet only its few leading members, sixteen times as many as
-in the round before, and only those not yet in the same component.  The last
+members of a list meet only its few leading members, many times more than in the
+round before, and only those not yet in the same component.  The last
 round has all members as leaders, so no link between components is missed.
 """
 
@@ -29,13 +29,13 @@ from cohortlens.sources.storage import new_run, shared_root
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Values in a sketch.
-SKETCH = 80
+SKETCH = 56
 #: Least similarity that the runs below are made for.
 LEAST_SIMILARITY = 0.8
 #: Length of runs, and least and most shingles of the sets that have them.
 RUNS = [(4, 13, None), (3, 5, 15), (2, 4, 5)]
 #: Factor by which the leading members of a list grow from round to round.
-LEADERS = 16
+LEADERS = 64
 
 
 def shingle_set(text: Column, words_per_shingle: int) -> Column:
@@ -73,10 +73,15 @@ def _runs(sketch: Column, starts: Column, length: int) -> Column:
 
 
 def list_members(sketches: DataFrame) -> DataFrame:
-    """key, node, n, length: the members of all inverted lists with two different sets or more."""
-    entries = sketches.where("n >= 4").select(F.explode(run_keys(F.col("sketch"), F.col("n"))).alias("key"), "node", "n")
-    lists = entries.groupBy("key").agg(F.count("*").alias("length"), F.min("node").alias("_a"), F.max("node").alias("_b"))
-    return entries.join(lists.where("_a < _b").select("key", "length"), "key").distinct()
+    """key, node: the members of all inverted lists with two different sets or more."""
+    entries = sketches.where("n >= 4").select(F.explode(run_keys(F.col("sketch"), F.col("n"))).alias("key"), "node")
+    lists = entries.groupBy("key").agg(F.min("node").alias("_a"), F.max("node").alias("_b"))
+    return entries.join(lists.where("_a < _b").select("key"), "key").distinct()
+
+
+def short_hashes(shingles: Column) -> Column:
+    """The upper halves of sorted hashes, which keep their order: half the bytes for comparing two sets."""
+    return F.array_distinct(F.transform(shingles, lambda h: F.shiftright(h, 32).cast("int")))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -95,6 +100,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
 
 def link_sets(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """node and root of every set in the lists; sets linked directly or by others have the same root."""
+    lengths = members.groupBy("key").agg(F.count("*").alias("length"))
+    members = members.join(lengths, "key").join(sets.select("node", "n"), "node")
     chance = (F.xxhash64("node", F.lit(7)).cast("double") / 2.0**64) + 0.5
     turn = F.greatest(F.lit(0), F.ceil(F.log(float(LEADERS), chance * F.col("length") + 1e-300))).cast("int")
     members = members.select("key", "node", "n", turn.alias("turn")).checkpoint()
@@ -151,9 +158,11 @@ def near_duplicates(
     first = sketches.select("node", "id").join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("id").alias("id"))
     sets = (
         own.join(first, "id")
-        .select("node", shingles.alias("shingles"))
-        .where(set_node(F.col("shingles")) == F.col("node"))
-        .dropDuplicates(["node"])
+        .select("id", "node", shingles.alias("_s"))
+        .where(set_node(F.col("_s")) == F.col("node"))
+        .select("id", "node", F.size("_s").alias("n"), short_hashes(F.col("_s")).alias("shingles"))
+        .dropDuplicates(["id", "node"])  # rows repeated in the input
+        .drop("id")
         .checkpoint()
     )
     roots = link_sets(members, sets, similarity)
