@@ -22,12 +22,11 @@ from cohortlens.sources.storage import shared_root
 
 # Target number of rows per (group, range) slice.
 ROWS_PER_SLICE = 2_000_000
-MAX_SLICES = 4096
 
 
-def _slice_column(df: DataFrame, order_col: str, n_rows: int, rows_per_slice: int) -> DataFrame:
+def slice_column(df: DataFrame, order_col: str, n_rows: int, rows_per_slice: int) -> DataFrame:
     """Adds `_slice`, a range bucket of order_col with about rows_per_slice rows each."""
-    n_slices = min(MAX_SLICES, max(1, math.ceil(n_rows / rows_per_slice)))
+    n_slices = max(1, math.ceil(n_rows / rows_per_slice))
     if n_slices == 1:
         return df.withColumn("_slice", F.lit(0))
     probs = [i / n_slices for i in range(1, n_slices)]
@@ -59,7 +58,7 @@ def running_sums(
     shared_root(df.sparkSession)
     df = df.checkpoint()
     n_rows = df.count()
-    sliced = _slice_column(df, order_col, n_rows, rows_per_slice)
+    sliced = slice_column(df, order_col, n_rows, rows_per_slice)
     part = [*group_cols, "_slice"]
     w_local = Window.partitionBy(*part).orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
