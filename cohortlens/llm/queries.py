@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import instruction_packing, languages, near_duplicates, quality_rules, secret_scan, token_counts, url_rules
+from cohortlens.llm import fingerprints, instruction_packing, languages, near_duplicates, quality_rules, secret_scan, token_counts, url_rules
 from cohortlens.sources.storage import shared_root
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -48,6 +48,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "lang_spans")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of edited versions, with the likeness that they show."""
+    checkpoints(spark)
+    found = fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"))
+    written = [F.array_join(F.col(c).cast("array<string>"), " ").alias(c) for c in ("fingerprint", "edited_fingerprint")]
+    digest = F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256")
+    return found.select("doc_id", "n_chars", digest, *written, "near_edited", "near_next")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the secrets in every document."""
     scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
