@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import fingerprints, instruction_packing, languages, near_duplicates, quality_rules, secret_scan, token_counts, url_rules
+from cohortlens.llm import best_fit_packing, fingerprints, instruction_packing, languages, near_duplicates, quality_rules, secret_scan, token_counts, url_rules
 from cohortlens.sources.storage import shared_root
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -40,6 +40,11 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.pmod(F.crc32(F.col(id_col).cast("string").cast("binary")), F.lit(4)) == 2
 
 
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as packed rows of 2048 token ids with segment ends and position resets."""
+    return best_fit_packing.pack_rows(read_table(spark, data_dir, "documents"), tokenizer_path())
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learnt from the labelled ones that are not held out."""
     docs = read_table(spark, data_dir, "documents")
