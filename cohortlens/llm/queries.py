@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import best_fit_packing, fingerprints, instruction_packing, languages, near_duplicates, quality_rules, secret_scan, token_counts, url_rules
+from cohortlens.llm import best_fit_packing, fingerprints, instruction_packing, languages, near_duplicates, piece_lattice, quality_rules, secret_scan, token_counts, url_rules
 from cohortlens.sources.storage import shared_root
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_path(name: str = TOKENIZER) -> str:
@@ -69,6 +70,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", "n_assign", "n_access", "n_hex", digest, "spans")
 
 
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives its text back."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = piece_lattice.encode_texts(docs, tokenizer_path(PIECE_MODEL))
+    decoded = piece_lattice.decode_texts(encoded, tokenizer_path(PIECE_MODEL))
+    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", "n_pieces", "piece_ids", same.alias("restored"))
+
+
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share most of their two-word shingles, with the one to keep of each."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), words_per_shingle=2)
