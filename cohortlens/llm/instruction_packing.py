@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.tokens import ids_as_bytes, slices, worker_table
 
 #: Examples and tokens that wait in a task at most before sequences are filled.
-POOL_EXAMPLES = 1_000
+POOL_EXAMPLES = 400
 POOL_TOKENS = 4_000_000
 #: The shortest head that is cut off an example to fill a gap.
 LEAST_CUT = 16

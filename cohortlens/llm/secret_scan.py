@@ -31,6 +31,8 @@ SENSITIVE = re.compile(r"auth|bearer|credential|private|passphrase|signature|sec
 BEFORE = 40
 #: Strings long enough to be a key: with a digit and a letter, and no dots or dashes that make a path or a name.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=])(?=[A-Za-z+/_=]*[0-9])(?=[0-9+/_=]*[A-Za-z])[A-Za-z0-9+/_=]{20,}")
+#: Places where letters and digits meet; a name with a number at its end has one.
+MIXED = re.compile(r"(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]")
 #: Characters around a candidate that prime the compressor.
 CONTEXT = 2_000
 #: Least marginal bytes per character of a random string; names made of known parts add about 0.6.
@@ -44,6 +46,7 @@ IDENTIFIERS = (
     "controller repository provider listener callback authorization authentication certificate signature "
     "username password passphrase secret token bearer credential access refresh private_key public_key "
     "api_key client_id client_secret timestamp version encoding content type length application json "
+    "user_name first_name last_name file_name of_the_ for_the_ to_the_ in_the_ is_not_ with_ from_ _client_ _user_ _by_id "
     "0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ example test localhost http https www com org"
 )
 
@@ -75,7 +78,7 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
             continue
         m = CANDIDATE.match(text, m.start())
         start, end = m.span()
-        if any(s < end and start < e for s, _, e in known):
+        if len(MIXED.findall(m[0])) < 2 or any(s < end and start < e for s, _, e in known):
             continue
         around = text[max(0, start - CONTEXT) : start] + " " + text[end : end + CONTEXT]
         if marginal_bytes(m[0], around) >= NOVELTY * len(m[0]):

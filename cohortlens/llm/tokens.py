@@ -18,7 +18,9 @@ from typing import Any
 import numpy as np
 
 #: Pieces a worker remembers; about 200 bytes each.
-CACHE_PIECES = 600_000
+CACHE_PIECES = 1_200_000
+#: Marks that are split from a letter before them, so that a word is encoded once with and without them.
+MARKS = tuple(",.;:!?")
 #: Characters of text that are cut and looked up together.
 SLICE_CHARS = 2_000_000
 
@@ -99,10 +101,15 @@ class PieceTable:
     def _learn(self, parts: list[list[str]]) -> None:
         if len(self.known) > CACHE_PIECES:
             self.known = dict(self.frequent)
-        new = list(set().union(*parts).difference(self.known))
+        new = set().union(*parts).difference(self.known)
+        marked = [p for p in new if p.endswith(MARKS) and p[-2:-1].isalpha() and stands_alone(p)]
+        new.difference_update(marked)
+        new.update({p[:-1] for p in marked}.difference(self.known))
+        new.update(set(MARKS).difference(self.known))
         alone = [p for p in new if stands_alone(p)]
         self.known.update(dict.fromkeys(new))  # None: the text needs the careful cut
         self.known.update(zip(alone, self.encode(alone)))
+        self.known.update((p, self.fold([self.known[p[:-1]], self.known[p[-1]]])) for p in marked)
 
     def fold_texts(self, texts: list[str]) -> list:
         """One folded value per text."""
