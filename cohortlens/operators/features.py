@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import all_not_null, null_column_names, whole_days
 from cohortlens.schemas import FEATURES
+from cohortlens.sources.storage import shared_root
 
 DIGITAL_CHANNEL = "digital"
 
@@ -92,14 +93,18 @@ def features_from_state(state: DataFrame, snapshot: Column) -> DataFrame:
 
 
 def customer_features(txns: DataFrame, order_col: str | Column = "txn_id") -> DataFrame:
-    """The ten features per non-null customer_id, in one aggregate.
+    """The ten features per non-null customer_id, in one pass over the transactions.
+
+    The aggregate is checkpointed, one row per customer, and the snapshot
+    date is taken from it.
 
     Only monetary and std_txn_amount are filled; the other features stay
     null when undefined.  order_col decides which row is "first" for age and
     tenure; a struct order (such as upload and line number) is accepted.
     """
-    state = feature_state(_customers(txns), order_col)
-    return features_from_state(state, txns.select(F.max("transaction_date")).scalar())
+    shared_root(txns.sparkSession)
+    state = feature_state(txns, order_col).checkpoint()
+    return features_from_state(state, state.select(F.max("_last_date")).scalar())
 
 
 def merge_feature_groups(*groups: DataFrame, on: str = "customer_id") -> DataFrame:

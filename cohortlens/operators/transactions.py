@@ -51,11 +51,10 @@ def validate_transactions(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
     The quarantine holds txn_id, loaded_at, customer_id and the first
     failing reason.
     """
-    loads = txns.dropDuplicates(["txn_id", "loaded_at"]).withColumn("reason", failing_reason())
-    valid = loads.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
-    quarantine = loads.where(F.col("reason").isNotNull()).select(
-        "txn_id", "loaded_at", "customer_id", "reason"
-    )
+    judged = txns.withColumn("reason", failing_reason())
+    key = ["txn_id", "loaded_at"]
+    valid = judged.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS).dropDuplicates(key)
+    quarantine = judged.where(F.col("reason").isNotNull()).select(*key, "customer_id", "reason").dropDuplicates(key)
     return valid, quarantine
 
 
@@ -69,6 +68,17 @@ def latest_transaction_date(txns: DataFrame) -> dt.datetime | None:
     return txns.agg(F.max("transaction_date")).collect()[0][0]
 
 
+def _window(months: int, as_of: dt.datetime | str) -> Column:
+    """Whether transaction_date lies in the months up to as_of.
+
+    The bound is passed as text: as a Python datetime it would become an
+    instant and shift with the session's time zone.
+    """
+    upper = F.lit(str(as_of)).cast("timestamp_ntz")
+    lower = F.timestamp_add("MONTH", F.lit(-int(months)), upper)
+    return (F.col("transaction_date") > lower) & (F.col("transaction_date") <= upper)
+
+
 def trailing_window(
     txns: DataFrame, months: int = 12, as_of: dt.datetime | str | None = None
 ) -> DataFrame:
@@ -82,10 +92,7 @@ def trailing_window(
         as_of = latest_transaction_date(txns)
     if as_of is None:
         return txns.where(F.lit(False))
-    upper = F.lit(as_of).cast("timestamp_ntz")
-    lower = F.timestamp_add("MONTH", F.lit(-int(months)), upper)
-    date = F.col("transaction_date")
-    return txns.where((date > lower) & (date <= upper))
+    return txns.where(_window(months, as_of))
 
 
 def current_in_window(txns: DataFrame, months: int = 12, as_of: dt.datetime | str | None = None) -> DataFrame:
@@ -105,10 +112,7 @@ def current_in_window(txns: DataFrame, months: int = 12, as_of: dt.datetime | st
         as_of = latest.agg(F.max("transaction_date")).collect()[0][0]
     if as_of is None:
         return txns.where(F.lit(False)).select(*TRANSACTION_COLUMNS)
-    upper = F.lit(as_of).cast("timestamp_ntz")
-    lower = F.timestamp_add("MONTH", F.lit(-int(months)), upper)
-    date = F.col("transaction_date")
-    in_window = (date > lower) & (date <= upper)
+    in_window = _window(months, as_of)
     winners = latest.where(in_window).select("txn_id", "loaded_at")
     rows = txns.where(in_window).select(*TRANSACTION_COLUMNS)
     return rows.join(winners, ["txn_id", "loaded_at"], "left_semi").dropDuplicates(["txn_id"]).select(*TRANSACTION_COLUMNS)

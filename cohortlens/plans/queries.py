@@ -382,13 +382,11 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from cohortlens.plans import tasks
 
     features_table = features_of(spark, data_dir)
-    return tasks.run_summary(
-        features_table,
-        labelled_of(spark, data_dir),
-        resp.segment_eligibility(training_of(spark, data_dir)),
-        tables.segment_models(spark, data_dir),
-        _published_scores(spark, data_dir),
-    )
+    labelled = features_table.join(tables.segment_labels(spark, data_dir), "customer_id").select(*features_table.columns, "cluster")
+    complete, models = feat.complete_customers(labelled), tables.segment_models(spark, data_dir)
+    training = resp.attach_responses(complete, tables.campaign_responses(spark, data_dir))
+    scored = scoring.score_customers(complete, models)
+    return tasks.run_summary(features_table, labelled, resp.segment_eligibility(training), models, scored)
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,6 +411,19 @@ def segment_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def density_segment_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole flow with density clustering: segments, profiles, models and ranked scores."""
+    from cohortlens.plans import tasks
+
+    return tasks.segment_and_score(
+        spark,
+        tables.bank_txns(spark, data_dir),
+        tables.campaign_responses(spark, data_dir),
+        storage.work_dir(spark, data_dir, "density_segment_and_score"),
+        method="dbscan",
+    )
+
+
 # --------------------------------------------------------------- density
 
 
@@ -544,3 +555,20 @@ def decile_response_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     outcomes = resp.customer_outcomes(tables.campaign_responses(spark, data_dir))
     return campaigns.decile_lift(_published_scores(spark, data_dir), outcomes)
+
+
+def campaign_lift_out_of_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response rate and lift per decile on contacts made after the scores were published."""
+    from cohortlens.operators import campaigns
+
+    labels = tables.read_table(spark, data_dir, "segment_labels")
+    published_at = labels.select(F.max("assigned_at")).scalar()
+    contacts = tables.read_table(spark, data_dir, "followup_responses")
+    return campaigns.campaign_lift(_published_scores(spark, data_dir), contacts, published_at)
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose segment changed between the latest two segment runs."""
+    from cohortlens.operators import campaigns
+
+    return campaigns.segment_migration(tables.read_table(spark, data_dir, "segment_runs"))

@@ -149,11 +149,16 @@ def segment_and_score(
     responses: DataFrame,
     out_dir: str,
     min_rows: int = 100,
+    method: str = "kmeans",
+    eps: float = 0.8,
+    min_samples: int = 50,
 ) -> DataFrame:
-    """The whole flow over all current transactions: features, K-Means segments,
-    profiles, projection, cross-validated models, scores and the top-decile preview.
+    """The whole flow over all current transactions: features, segments, their
+    profiles, quality and projection, cross-validated models, scores and the
+    top-decile preview.  method is "kmeans" or "dbscan"; eps and min_samples
+    belong to the latter.
     """
-    from cohortlens.operators import evaluation, features, kmeans, profiles, projection, scaling, scoring
+    from cohortlens.operators import dbscan, evaluation, features, kmeans, profiles, projection, quality, scaling, scoring
     from cohortlens.operators import responses as resp
     from cohortlens.operators import transactions
     from cohortlens.schemas import FEATURES
@@ -163,10 +168,18 @@ def segment_and_score(
     )
     complete = features.complete_customers(features_table)
     z = scaling.standardize(complete).checkpoint()
-    labels = kmeans.kmeans_segments(z)
+    if method not in ("kmeans", "dbscan"):
+        raise ValueError(f"customers are clustered by kmeans or dbscan, not by {method!r}")
+    labels = kmeans.kmeans_segments(z) if method == "kmeans" else dbscan.dbscan_segments(z, eps, min_samples)
     labelled = storage.stage_parquet(
         complete.join(labels, "customer_id").select("customer_id", *FEATURES, "cluster"), f"{out_dir}/labelled"
     )
+    placed = z.join(labels, "customer_id").checkpoint()
+    measured = {
+        "silhouette": F.lit(quality.silhouette(placed).first()[0]).cast("double"),
+        "davies_bouldin": F.lit(quality.davies_bouldin(placed).first()[0]).cast("double"),
+    }
+    storage.stage_parquet(profiles.cluster_census(labelled).withColumns(measured), f"{out_dir}/segment_quality")
     storage.write_profiles_csv(profiles.profile_clusters(labelled), f"{out_dir}/cluster_profiles_csv")
     zl = scaling.standardize(labelled, keep=("customer_id", "cluster"))
     storage.stage_parquet(projection.pca_projection(zl), f"{out_dir}/projection")

@@ -28,12 +28,16 @@ PUBLISHED_SCORES_TABLE = "customer_propensity_scores"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Shared folder for staged tables and checkpoints, taken from the session."""
+    """Shared folder for staged tables and checkpoints, taken from the session.
+
+    Without spark.checkpoint.dir a local session uses a folder under its
+    warehouse; a cluster has to name one that all its machines see.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -42,7 +46,8 @@ def shared_root(spark: SparkSession) -> str:
 def source_tag(data_dir: str) -> str:
     """Short stable name for an input folder, so runs over different inputs never share tables."""
     base = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(os.path.normpath(data_dir))) or "data"
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:10]
     return f"{base}-{digest}"
 
 
@@ -145,11 +150,10 @@ def publish_scores(scored: DataFrame, table: str = PUBLISHED_SCORES_TABLE, locat
     """
     spark = scored.sparkSession
     run = new_run(location or published_location(spark, table))
-    (
-        scored.select(*SCORES.fieldNames())
-        .write.mode("overwrite")
-        .format("parquet")
-        .option("path", run)
-        .saveAsTable(table)
-    )
+    scored.select(*SCORES.fieldNames()).write.parquet(run)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{run}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=run, source="parquet")
     return spark.read.table(table).count()

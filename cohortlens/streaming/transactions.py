@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from cohortlens.operators.features import feature_state, features_from_state
 from cohortlens.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
 from cohortlens.sources.storage import shared_root
-from cohortlens.streaming.upsert import _table_exists, merge_into_current, write_current
+from cohortlens.streaming.buckets import read_buckets, write_buckets
+from cohortlens.streaming.upsert import merge_into_current, read_current, write_current
 
 # Partitions of the per-customer feature state.
 CUSTOMER_BUCKETS = 64
@@ -61,23 +62,13 @@ def stream_transaction_upsert(
         merge_into_current(spark, batch, sink)
 
     _run(transaction_stream(spark, source, max_files_per_trigger), apply, checkpoint)
-    return spark.read.parquet(sink).select(*TRANSACTION_COLUMNS)
+    return read_current(spark, sink)
 
 
 def _bucket(c, buckets: int = CUSTOMER_BUCKETS):
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (
-        df.repartition("_cb")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_cb")
-        .parquet(path)
-    )
-
-
 def stream_customer_features(
     spark: SparkSession,
     source: str,
@@ -120,11 +111,11 @@ def stream_customer_features(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in TRANSACTIONS.fields], "_cb", F.lit(True).alias("_marker")
         )
         content = fresh.unionByName(markers)
-        if _table_exists(spark, by_customer):
-            stored = spark.read.parquet(by_customer).where(F.col("_cb").isin(*cbs) & ~F.col("_marker"))
-            content = stored.join(ids, "txn_id", "left_anti").select(*content.columns).unionByName(content)
+        stored = read_buckets(spark, by_customer, cbs)
+        if stored is not None:
+            content = stored.where(~F.col("_marker")).join(ids, "txn_id", "left_anti").select(*content.columns).unionByName(content)
         content = content.checkpoint()
-        _write_partitions(content, by_customer)
+        write_buckets(content, by_customer, F.col("_cb"), F.col("txn_id"))
         rows = content.where(~F.col("_marker")).drop("_cb", "_marker")
         state = feature_state(rows).withColumn("_cb", _bucket(F.col("customer_id"), customer_buckets)).withColumn("_marker", F.lit(False))
         state_markers = state.sparkSession.createDataFrame([(b,) for b in cbs], "_cb int").select(
@@ -132,9 +123,12 @@ def stream_customer_features(
             "_cb",
             F.lit(True).alias("_marker"),
         )
-        _write_partitions(state.unionByName(state_markers).checkpoint(), features_path)
+        write_buckets(state.unionByName(state_markers), features_path, F.col("_cb"), F.col("customer_id"))
         write_current(merged, current_path)
 
     _run(transaction_stream(spark, source, max_files_per_trigger), apply, checkpoint)
-    state = spark.read.parquet(features_path).where(~F.col("_marker")).drop("_cb", "_marker")
+    stored = read_buckets(spark, features_path)
+    if stored is None:
+        return features_from_state(feature_state(spark.createDataFrame([], TRANSACTIONS)), F.lit(None).cast("timestamp_ntz"))
+    state = stored.where(~F.col("_marker")).drop("_cb", "_marker")
     return features_from_state(state, state.select(F.max("_last_date")).scalar())

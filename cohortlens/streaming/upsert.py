@@ -1,11 +1,9 @@
 """Upsert of transaction loads into the current-transactions table.
 
-The table is partitioned by txn_id range (`txn_bucket`).  An upsert reads
-only the buckets the incoming rows touch, keeps the latest load per txn_id
-and rewrites just those buckets with dynamic partition overwrite.  Ids rise
-with load order, so a new batch touches the newest buckets plus the few
-holding corrected ids.  The merged rows are checkpointed before the write,
-which cuts the lineage back to the files being replaced.
+The table is kept in buckets of txn_id ranges.  An upsert reads only the
+buckets that the incoming rows touch, keeps the latest load per txn_id and
+replaces just those buckets.  Ids rise with load order, so a new batch
+touches the newest buckets plus the few holding corrected ids.
 """
 
 from __future__ import annotations
@@ -14,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.transactions import current_transactions
-from cohortlens.schemas import TRANSACTION_COLUMNS
+from cohortlens.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
 from cohortlens.sources.storage import shared_root
+from cohortlens.streaming.buckets import bucket_folders, read_buckets, write_buckets
 
 # Ids per partition of the current-transactions table.
 TXN_BUCKET_WIDTH = 1_000_000
@@ -25,16 +24,6 @@ def txn_bucket(width: int = TXN_BUCKET_WIDTH):
     return F.floor(F.col("txn_id") / F.lit(width)).cast("long")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a partitioned table folder exists at path (dynamic overwrite writes no marker file)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(s.getPath().getName().find("=") > 0 for s in fs.listStatus(hpath))
-
-
 def merge_into_current(
     spark: SparkSession,
     incoming: DataFrame,
@@ -53,32 +42,34 @@ def merge_into_current(
     after the tables derived from them.
     """
     shared_root(spark)
-    rows = incoming.select(*TRANSACTION_COLUMNS).withColumn("txn_bucket", txn_bucket(width))
+    rows = incoming.select(*TRANSACTION_COLUMNS)
     before = None
-    if _table_exists(spark, path):
-        touched = rows.select("txn_bucket").distinct()
-        stored = spark.read.parquet(path).join(touched, "txn_bucket", "left_semi")
-        if keep_replaced:
-            stored = before = stored.checkpoint()
-        rows = rows.unionByName(stored.select(*TRANSACTION_COLUMNS, "txn_bucket"))
-    merged = current_transactions(rows).withColumn("txn_bucket", txn_bucket(width)).checkpoint()
+    if bucket_folders(spark, path):
+        touched = {r[0] for r in rows.select(txn_bucket(width)).distinct().collect()}
+        stored = read_buckets(spark, path, touched)
+        if stored is not None:
+            stored = stored.select(*TRANSACTION_COLUMNS)
+            if keep_replaced:
+                stored = before = stored.checkpoint()
+            rows = rows.unionByName(stored)
+    merged = current_transactions(rows).checkpoint()
     if write:
-        write_current(merged, path)
+        write_current(merged, path, width)
     return merged, before
 
 
-def write_current(merged: DataFrame, path: str) -> None:
-    """Rewrites the touched txn_id-range partitions of the current-transactions table."""
-    (
-        merged.repartition("txn_bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("txn_bucket")
-        .parquet(path)
-    )
+def write_current(merged: DataFrame, path: str, width: int = TXN_BUCKET_WIDTH) -> None:
+    """Replaces the touched txn_id ranges of the current-transactions table."""
+    write_buckets(merged.select(*TRANSACTION_COLUMNS), path, txn_bucket(width), F.col("txn_id"))
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current-transactions table; empty before the first write."""
+    stored = read_buckets(spark, path)
+    return spark.createDataFrame([], TRANSACTIONS) if stored is None else stored.select(*TRANSACTION_COLUMNS)
 
 
 def upsert_latest(spark: SparkSession, incoming: DataFrame, path: str, width: int = TXN_BUCKET_WIDTH) -> DataFrame:
     """Upserts incoming loads into the current-transactions table and returns the table."""
     merge_into_current(spark, incoming, path, width)
-    return spark.read.parquet(path).select(*TRANSACTION_COLUMNS)
+    return read_current(spark, path)

@@ -43,9 +43,7 @@ def spark():
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir", os.path.join(scratch, "checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
