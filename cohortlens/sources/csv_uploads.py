@@ -10,10 +10,11 @@ instead of being dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.joins import join_small
+from cohortlens.sources.storage import shared_root
 
 # Cell texts read as missing values.
 NULL_TOKENS = ["", "NA", "N/A", "null", "None", "NaN"]
@@ -24,6 +25,9 @@ NULL_TOKENS = ["", "NA", "N/A", "null", "None", "NaN"]
 FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 LINE = rf"^(?:{FIELD})(?:,(?:{FIELD}))*+$"
 
+# A decimal number; a cast alone would also take "12.5d", "nan" and "inf".
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
 
 # Column name -> Spark type of the parsed transaction rows.
@@ -59,6 +63,8 @@ def _typed(cell: Column, kind: str) -> Column:
         return cell
     if kind == "timestamp_ntz":
         return _parse_date(cell)
+    if kind == "double":
+        return F.when(cell.rlike(NUMBER), cell.try_cast(kind))
     return cell.try_cast(kind)
 
 
@@ -126,17 +132,28 @@ def judge_transaction_lines(lines: DataFrame) -> DataFrame:
     return typed.select("upload_id", "line_no", *COLUMNS, reason.alias("reason"))
 
 
-def read_transactions_csv(spark, path: str) -> tuple[DataFrame, DataFrame]:
+def read_transactions_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Reads headed CSV files under path and parses them by header name.
 
-    Each file is one upload, read whole (an upload is one bounded file) and
-    split into numbered lines, so line numbers follow the file exactly.
+    Each file is one upload.  Large files are read by several tasks: a line's
+    number is its place in its part of the file plus the lines of the parts
+    before it.
     """
-    files = spark.read.option("wholetext", True).text(path).withColumn("file_name", F.input_file_name())
-    lines = files.select(
+    shared_root(spark)
+    part = ["file_name", "_start"]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.col("value").alias("line"),
+    ).checkpoint()
+    parts = lines.groupBy(*part).agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*part, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = join_small(lines, parts, part).select(
         F.xxhash64("file_name").alias("upload_id"),
         "file_name",
-        F.posexplode(F.split(F.col("value"), "\n")).alias("_pos", "line"),
+        (F.col("_before") + F.col("_place") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "line",
     )
-    numbered = lines.select("upload_id", "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
     return parse_transaction_lines(numbered)

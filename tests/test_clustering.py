@@ -139,12 +139,12 @@ def test_kmeans_report_obeys_its_laws_on_real_tables(spark):
     assert list(firsts.sort_values().index) == [0, 1, 2, 3]
 
 
-def test_davies_bouldin_task_path_matches_driver_path(spark, monkeypatch):
+def test_davies_bouldin_in_many_blocks_equals_one(spark, monkeypatch):
     rng = np.random.default_rng(8)
     rows = [(i, int(i % 12), *map(float, rng.normal(size=2) + (i % 12))) for i in range(600)]
     df = spark.createDataFrame(rows, "customer_id long, cluster int, a double, b double")
-    on_driver = quality.davies_bouldin(df, ["a", "b"]).collect()[0]
-    monkeypatch.setattr(quality, "DRIVER_CLUSTERS", 5)
+    whole = quality.davies_bouldin(df, ["a", "b"]).collect()[0]
+    monkeypatch.setattr(quality, "CLUSTERS_PER_BLOCK", 5)
     in_tasks = quality.davies_bouldin(df, ["a", "b"]).collect()[0]
-    assert in_tasks.n_clusters == on_driver.n_clusters == 12
-    assert in_tasks.davies_bouldin == pytest.approx(on_driver.davies_bouldin, rel=1e-12)
+    assert in_tasks.n_clusters == whole.n_clusters == 12
+    assert in_tasks.davies_bouldin == pytest.approx(whole.davies_bouldin, rel=1e-12)

@@ -45,3 +45,21 @@ def test_parse_by_header_name_with_quarantine(spark):
     assert reasons[8] == "bad_value:amount"
     assert reasons[9] == "bad_value:transaction_date"
     assert set(reasons) == {6, 7, 8, 9}
+
+
+def test_files_are_split_and_keep_their_line_numbers(spark, tmp_path):
+    from cohortlens.sources.csv_uploads import read_transactions_csv
+
+    n = 5_000
+    for name in ("a", "b"):
+        body = "".join(f"{i},2024-06-01 00:00:00,{i}.5,branch,savings,1,40,2\n" for i in range(n))
+        (tmp_path / f"{name}.csv").write_text(OTHER[0][1] + "\n" + body + "1,2024-06-01 00:00:00,12.5d,branch,savings,inf,40,2\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        rows, bad = read_transactions_csv(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = rows.select("upload_id", "line_no", "customer_id").collect()
+    assert len(got) == 2 * n and all(r.line_no == r.customer_id + 2 for r in got)
+    assert [(r.line_no, r.reason) for r in bad.collect()] == [(n + 2, "bad_value:amount")] * 2

@@ -66,17 +66,6 @@ def test_decile_lift_without_responders_is_null(spark):
         assert [r.lift for r in campaigns.decile_lift(scored, outcomes).collect()] == [None, None]
 
 
-def test_cluster_quality_in_blocks_equals_one_block(spark, monkeypatch):
-    rng = np.random.default_rng(5)
-    rows = [(int(i), int(i % 7), float(x), float(y)) for i, (x, y) in enumerate(rng.normal(size=(70, 2)))]
-    points = spark.createDataFrame(rows, "customer_id long, cluster int, a double, b double")
-    whole = quality.davies_bouldin(points, ["a", "b"]).first()
-    monkeypatch.setattr(quality, "CLUSTERS_PER_BLOCK", 2)
-    parts = quality.davies_bouldin(points, ["a", "b"]).first()
-    assert whole.n_clusters == parts.n_clusters == 7
-    assert parts.davies_bouldin == pytest.approx(whole.davies_bouldin)
-
-
 def test_silhouette_of_one_cluster_is_a_row_of_nulls(spark):
     points = spark.createDataFrame([(1, 0, 1.0), (2, 0, 2.0), (3, -1, 9.0)], "customer_id long, cluster int, a double")
     assert tuple(quality.silhouette(points, ["a"]).first()) == (None, None)
