@@ -9,17 +9,19 @@ shared by chance, however common some shingles are.  For sets that fit in the
 sketch a shared run is certain; of larger ones just at the threshold, two
 pairs in a million have none.
 
-Lists can be as long as the largest group of copies, and are never compared
-all against all.  Every set has a fixed random rank.  In each round the
-members of a list meet only its few leading members, many times more than in the
-round before, and only those not yet in the same component.  The last
-round has all members as leaders, so no link between components is missed.
+Lists can be as long as the largest group of near copies.  Members of short
+lists are paired.  Those of crowded lists are compared with one leading member
+each, which links most of a group; only the members left over are compared
+with the whole group, block by block inside tasks, so that no link between
+components is missed and no table of all pairs arises.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,10 @@ SKETCH = 56
 LEAST_SIMILARITY = 0.8
 #: Length of runs, and least and most shingles of the sets that have them.
 RUNS = [(4, 13, None), (3, 5, 15), (2, 4, 5)]
-#: Factor by which the leading members of a list grow from round to round.
-LEADERS = 64
+#: Lists with more members are crowded.
+CROWD = 16
+#: Sets of a crowded group that one task compares with as many others.
+BLOCK = 1_000
 
 
 def shingle_set(text: Column, words_per_shingle: int) -> Column:
@@ -98,33 +102,67 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataF
     return pairs.join(a, "u").join(b, "v").where(F.when(likely, exact).otherwise(False)).select("u", "v")
 
 
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """node and root of every node, linked by edges (u, v)."""
+    ends = edges.select(F.col("u").alias("node")).union(edges.select("v")).distinct()
+    linked = connected_components(ends, edges)
+    return nodes.join(linked, "node", "left").select("node", F.coalesce("root", "node").alias("root")).checkpoint()
+
+
+def _links_in_blocks(similarity: float):
+    """Compares the left sets of a pair of blocks with the right ones: one link per component that a left set reaches."""
+
+    def compare(blocks: pd.DataFrame) -> pd.DataFrame:
+        left, right = blocks[blocks["is_left"]], blocks[~blocks["is_left"]]
+        found: list[tuple[int, int]] = []
+        if len(left) and len(right):
+            sizes, roots, nodes = right["n"].to_numpy(), right["root"].to_numpy(), right["node"].to_numpy()
+            hashes = np.concatenate(right["shingles"].to_list())
+            order = np.argsort(hashes, kind="stable")
+            hashes, owners = hashes[order], np.repeat(np.arange(len(right)), right["shingles"].map(len))[order]
+            for node, root, n, own in zip(left["node"], left["root"], left["n"], left["shingles"]):
+                begin, end = np.searchsorted(hashes, own, "left"), np.searchsorted(hashes, own, "right")
+                holders = [owners[a:b] for a, b in zip(begin, end) if a < b]
+                both = np.bincount(np.concatenate(holders), minlength=len(right)) if holders else np.zeros(len(right), int)
+                near = np.flatnonzero((100 * both >= round(100 * similarity) * (n + sizes - both)) & (roots != root))
+                found += [(node, nodes[near[i]]) for i in np.unique(roots[near], return_index=True)[1]]
+        return pd.DataFrame(found, columns=["u", "v"], dtype="int64")
+
+    return compare
+
+
+def links_left_over(crowds: DataFrame, sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Links (u, v) between components inside each crowd (node, crowd), found by comparing blocks of sets."""
+    placed = crowds.join(roots, "node")
+    main = placed.groupBy("crowd").agg(F.mode("root").alias("_main"), F.count("*").alias("_size"), F.min("root").alias("_a"), F.max("root").alias("_b"))
+    n_blocks = F.ceil(F.col("_size") / BLOCK)
+    placed = placed.join(main.where("_a < _b"), "crowd").join(sets, "node").withColumns(
+        {"own": F.pmod(F.xxhash64("node"), n_blocks), "other": F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1))}
+    )
+    columns = ["crowd", "node", "root", "n", "shingles"]
+    left = placed.where("root != _main").select(*columns, F.col("own").alias("i"), F.col("other").alias("j"), F.lit(True).alias("is_left"))
+    right = placed.select(*columns, F.col("other").alias("i"), F.col("own").alias("j"), F.lit(False).alias("is_left"))
+    return left.union(right).groupBy("crowd", "i", "j").applyInPandas(_links_in_blocks(similarity), "u long, v long")
+
+
 def link_sets(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """node and root of every set in the lists; sets linked directly or by others have the same root."""
-    lengths = members.groupBy("key").agg(F.count("*").alias("length"))
-    members = members.join(lengths, "key").join(sets.select("node", "n"), "node")
-    chance = (F.xxhash64("node", F.lit(7)).cast("double") / 2.0**64) + 0.5
-    turn = F.greatest(F.lit(0), F.ceil(F.log(float(LEADERS), chance * F.col("length") + 1e-300))).cast("int")
-    members = members.select("key", "node", "n", turn.alias("turn")).checkpoint()
-    roots = members.select("node").distinct().withColumn("root", F.col("node")).checkpoint()
-    last = members.agg(F.max("turn")).first()[0]
-    for now in range(0 if last is None else last + 1):
-        placed = members.where(F.col("turn") >= now).join(roots, "node")
-        leaders = placed.where(F.col("turn") == now).select("key", *[F.col(c).alias(f"_{c}") for c in ("node", "n", "root")])
-        open_pairs = placed.join(leaders, "key").where(
-            (F.col("root") != F.col("_root"))
-            & ((F.col("turn") > now) | (F.col("node") < F.col("_node")))
-            & (F.least("n", "_n") >= similarity * F.greatest("n", "_n"))
-        )
-        pairs = open_pairs.select(F.least("node", "_node").alias("u"), F.greatest("node", "_node").alias("v")).distinct()
-        links = similar_pairs(pairs, sets, similarity)
-        of_u, of_v = (roots.select(F.col("node").alias(c), F.col("root").alias(f"_{c}")) for c in "uv")
-        edges = links.join(of_u, "u").join(of_v, "v").select(F.col("_u").alias("u"), F.col("_v").alias("v")).distinct().checkpoint()
-        if edges.isEmpty():
-            continue
-        ends = edges.select(F.col("u").alias("node")).union(edges.select("v")).distinct()
-        merged = connected_components(ends, edges).select(F.col("node").alias("root"), F.col("root").alias("_to"))
-        roots = roots.join(merged, "root", "left").select("node", F.coalesce("_to", "root").alias("root")).checkpoint()
-    return roots
+    nodes = members.select("node").distinct().checkpoint()
+    lists = members.groupBy("key").agg(F.count("*").alias("length"), F.min("node").alias("leader"))
+    sized = members.join(lists, "key").join(sets.select("node", "n"), "node").checkpoint()
+
+    short = sized.where(F.col("length") <= CROWD).select("key", "node", "n")
+    others = short.select("key", F.col("node").alias("_node"), F.col("n").alias("_n"))
+    close = F.least("n", "_n") >= similarity * F.greatest("n", "_n")
+    pairs = short.join(others, "key").where((F.col("node") < F.col("_node")) & close).select(F.col("node").alias("u"), F.col("_node").alias("v"))
+    stars = sized.where((F.col("length") > CROWD) & (F.col("leader") < F.col("node"))).select(F.col("leader").alias("u"), F.col("node").alias("v"))
+    stars = stars.distinct().checkpoint()
+    edges = similar_pairs(pairs.union(stars).distinct(), sets, similarity).checkpoint()
+    roots = components(nodes, edges)
+
+    crowds = components(stars.select(F.col("u").alias("node")).union(stars.select("v")).distinct(), stars)
+    more = links_left_over(crowds.withColumnRenamed("root", "crowd"), sets, roots, similarity).checkpoint()
+    return components(nodes, edges.union(more))
 
 
 def near_duplicates(
