@@ -77,17 +77,24 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     columns are not read; an empty table gives an empty table.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    own = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("prints", fingerprint(F.col("text")))
-    sizes = docs.select(F.col(id_col).alias("id"), F.floor(F.length(text) / 4).cast("int").alias("gap")).dropDuplicates(["id"])
-    before = following_ids(docs.select(F.col(id_col).alias("id")), "id").join(sizes, "id")
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    # both joins read the same rows without null ids, so Spark shuffles the texts once for the two
+    own = rows.where("id is not null").withColumn("prints", fingerprint(F.col("text")))
+    sizes = rows.select("id", F.floor(F.length("text") / 4).cast("int").alias("gap")).dropDuplicates(["id"])
+    before = following_ids(rows.select("id"), "id").join(sizes, "id")
     before = before.select(F.col("next_id").alias("id"), F.col("id").alias("_to"), "gap")
     heads = own.join(before, "id").select(
         F.col("_to").alias("id"), F.expr("substring(text, 1, gap)").alias("head"), F.col("prints").alias("next_prints")
     ).dropDuplicates(["id"])
-    n = F.length("text")
+    alone = rows.where("id is null").withColumn("prints", fingerprint(F.col("text")))
+    alone = alone.withColumns({"head": F.lit(None).cast("string"), "next_prints": F.lit(None).cast("array<int>")})
     kept = F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 4) as int))")
-    edited = own.join(heads, "id", "left").select(
-        "id", n.cast("long").alias("n_chars"), "prints", "next_prints", F.concat(kept, F.coalesce("head", F.lit(""))).alias("edited_text")
+    edited = own.join(heads, "id", "left").unionByName(alone).select(
+        "id",
+        F.length("text").cast("long").alias("n_chars"),
+        "prints",
+        "next_prints",
+        F.concat(kept, F.coalesce("head", F.lit(""))).alias("edited_text"),
     )
     edited = edited.withColumn("edited_prints", fingerprint(F.col("edited_text")))
     return edited.select(
