@@ -31,6 +31,9 @@ SENSITIVE = re.compile(r"auth|bearer|credential|private|passphrase|signature|sec
 BEFORE = 40
 #: Strings long enough to be a key: with a digit and a letter, and no dots or dashes that make a path or a name.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=])(?=[A-Za-z+/_=]*[0-9])(?=[0-9+/_=]*[A-Za-z])[A-Za-z0-9+/_=]{20,}")
+#: Further parts of a string, joined by dots or dashes as in a signed web token.
+PARTS = re.compile(r"(?:[.-]+[A-Za-z0-9+/_=]+)*")
+PART_LETTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=.-")
 #: Places where letters and digits meet; a name with a number at its end has one.
 MIXED = re.compile(r"(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]")
 #: Characters around a candidate that prime the compressor.
@@ -69,20 +72,42 @@ def marginal_bytes(candidate: str, around: str) -> int:
     return len(packer.compress(candidate.encode())) - len(packer.compress(b""))
 
 
+def sensitive_candidates(text: str) -> Iterator[tuple[int, int, int]]:
+    """Start and end of every candidate near a sensitive word or joined to one that is, and the end of its last part."""
+    hints = SENSITIVE.finditer(text)
+    hint, reach = next(hints, None), -1
+    for m in CANDIDATE.finditer(text, hint.start()) if hint else ():
+        while hint and hint.start() <= m.start():
+            reach, hint = max(reach, hint.end() + BEFORE), next(hints, None)
+        if m.start() <= reach:
+            last = PARTS.match(text, m.end()).end()
+            reach = max(reach, last)
+            yield m.start(), m.end(), last
+        elif not hint:
+            return
+
+
+def first_part(text: str, start: int) -> int:
+    """Where the parts begin that dots or dashes join to the string at start."""
+    first = start
+    while first and text[first - 1] in PART_LETTERS:
+        first -= 1
+    while text[first] in ".-":
+        first += 1
+    return first
+
+
 def novel_spans(text: str, known: list[Span]) -> list[Span]:
-    """(start, "novel", end) of incompressible strings in a sensitive context outside the known spans."""
-    found = []
-    for hint in SENSITIVE.finditer(text):
-        m = CANDIDATE.search(text, hint.start(), hint.end() + BEFORE + 400)
-        if not m or m.start() > hint.end() + BEFORE or found and m.start() < found[-1][2]:
+    """(start, "novel", end) of incompressible strings in a sensitive context outside the known spans, with all parts joined to them."""
+    found: list[Span] = []
+    for start, end, last in sensitive_candidates(text):
+        if found and start < found[-1][2]:
             continue
-        m = CANDIDATE.match(text, m.start())
-        start, end = m.span()
-        if len(MIXED.findall(m[0])) < 2 or any(s < end and start < e for s, _, e in known):
+        if len(MIXED.findall(text[start:end])) < 2 or any(s < end and start < e for s, _, e in known):
             continue
         around = text[max(0, start - CONTEXT) : start] + " " + text[end : end + CONTEXT]
-        if marginal_bytes(m[0], around) >= NOVELTY * len(m[0]):
-            found.append((start, "novel", end))
+        if marginal_bytes(text[start:end], around) >= NOVELTY * (end - start):
+            found.append((first_part(text, start), "novel", last))
     return found
 
 
