@@ -72,6 +72,20 @@ def marginal_bytes(candidate: str, around: str) -> int:
     return len(packer.compress(candidate.encode())) - len(packer.compress(b""))
 
 
+def surroundings(text: str, start: int, end: int) -> str:
+    """Text around a candidate without its copies, which would explain a random key as well as a name.
+
+    A value is also blanked where it stands without the name or path before it.
+    """
+    candidate = text[start:end]
+    values = [v for v in (candidate.rstrip("=").rpartition(sign)[2] for sign in "=/") if len(MIXED.findall(v)) >= 2]
+    wide = CONTEXT + len(candidate)  # a copy cut by the outer edge lies beyond the context
+    before, after = text[max(0, start - wide) : start], text[end : end + wide]
+    for copy in [candidate, *values]:
+        before, after = before.replace(copy, " " * len(copy)), after.replace(copy, " " * len(copy))
+    return before[-CONTEXT:] + " " + after[:CONTEXT]
+
+
 def sensitive_candidates(text: str) -> Iterator[tuple[int, int, int]]:
     """Start and end of every candidate near a sensitive word or joined to one that is, and the end of its last part."""
     hints = SENSITIVE.finditer(text)
@@ -105,8 +119,7 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
             continue
         if len(MIXED.findall(text[start:end])) < 2 or any(s < end and start < e for s, _, e in known):
             continue
-        around = text[max(0, start - CONTEXT) : start] + " " + text[end : end + CONTEXT]
-        if marginal_bytes(text[start:end], around) >= NOVELTY * (end - start):
+        if marginal_bytes(text[start:end], surroundings(text, start, end)) >= NOVELTY * (end - start):
             found.append((first_part(text, start), "novel", last))
     return found
 
