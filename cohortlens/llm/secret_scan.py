@@ -38,8 +38,10 @@ PART_LETTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01
 MIXED = re.compile(r"(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]")
 #: Characters around a candidate that prime the compressor.
 CONTEXT = 2_000
-#: Least marginal bytes per character of a random string; names made of known parts add about 0.6.
+#: Least share of its own compressed size that a random string adds to its surroundings; names made of known parts add about 0.6.
 NOVELTY = 0.75
+#: Least bytes that a key adds: those of the shortest candidate. Patterns like Z1Z1Z1 have fewer, however long they are.
+KEY_BYTES = 15
 
 #: Parts of common identifiers and literals in source code.
 IDENTIFIERS = (
@@ -65,13 +67,19 @@ def known_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
-def marginal_bytes(candidate: str, around: str) -> int:
-    """Bytes that the candidate adds to a compressed stream primed with identifiers and its surroundings."""
-    primer = zstandard.ZstdCompressionDict(f"{IDENTIFIERS} {around}".encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    packer = zstandard.ZstdCompressor(level=19, dict_data=primer, write_content_size=False, write_checksum=False, write_dict_id=False)
+def added_bytes(candidate: str, primer: str = "") -> int:
+    """Bytes that the candidate adds to a compressed stream primed with a text."""
+    known = zstandard.ZstdCompressionDict(primer.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) if primer else None
+    packer = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_checksum=False, write_dict_id=False)
     return len(packer.compress(candidate.encode())) - len(packer.compress(b""))
 
 
+def is_novel(candidate: str, around: str) -> bool:
+    """Whether identifiers and the surroundings hardly shorten the candidate beyond what its own alphabet does."""
+    added = added_bytes(candidate, f"{IDENTIFIERS} {around}")
+    return added >= KEY_BYTES and added >= NOVELTY * added_bytes(candidate)
+
+
 def surroundings(text: str, start: int, end: int) -> str:
     """Text around a candidate without its copies, which would explain a random key as well as a name.
 
@@ -119,7 +127,7 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
             continue
         if len(MIXED.findall(text[start:end])) < 2 or any(s < end and start < e for s, _, e in known):
             continue
-        if marginal_bytes(text[start:end], surroundings(text, start, end)) >= NOVELTY * (end - start):
+        if is_novel(text[start:end], surroundings(text, start, end)):
             found.append((first_part(text, start), "novel", last))
     return found
 
