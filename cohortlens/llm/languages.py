@@ -3,8 +3,9 @@
 A word's script leaves only the languages that are written in it.  Character
 trigrams of labelled texts score the word for each of these.  Viterbi over the
 scores, with a penalty for each change of language, then finds the most likely
-language of every word, and so the spans of a text.  The model is a table of
-trigrams of bounded size; texts are labelled where they are, without a shuffle.
+language of every word, and so the spans of a text.  The model has every
+trigram of every language, however rare, in sorted arrays of a few bytes a
+row; texts are labelled where they are, without a shuffle.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ SCRIPTS = {
 }
 #: Share of a language's letters from which on it counts as written in a script.
 SCRIPT_SHARE = 0.01
-#: Rows (language, trigram) of the model: the most frequent ones.
-MODEL_ROWS = 300_000
+#: Bits of a code point in a trigram's number.
+POINT = 21
 #: Natural logarithm of the odds against a change of language from one word to the next.
 SWITCH = 10.0
 #: The most that one word can say for a language over the average one.
@@ -53,9 +54,11 @@ def letters(word: str) -> str:
     return word.lower() if word.isalpha() else "".join(filter(str.isalpha, word)).lower()
 
 
-def trigrams(word: str) -> list[str]:
-    padded = f" {word} "
-    return [padded[i : i + 3] for i in range(len(padded) - 2)]
+def trigrams(words: list[str]) -> np.ndarray:
+    """Numbers of the trigrams around every letter of the words, which have a space on both sides."""
+    points = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), dtype="<u4").astype(np.int64)
+    numbers = points[:-2] << 2 * POINT | points[1:-1] << POINT | points[2:]
+    return numbers[points[1:-1] != ord(" ")]
 
 
 def script_of(letter: str) -> str:
@@ -69,10 +72,12 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     def reduce_words() -> None:
         for lang, counts in words.items():
-            of_lang = grams[lang]
-            for word, n in counts.items():
-                for gram in trigrams(letters(word)) if letters(word) else ():
-                    of_lang[gram] += n
+            spelled = [(own, n) for own, n in zip(map(letters, counts), counts.values()) if own]
+            if spelled:
+                times = np.repeat([n for _, n in spelled], [len(own) for own, _ in spelled])
+                found, at = np.unique(trigrams([own for own, _ in spelled]), return_inverse=True)
+                sums = np.bincount(at, weights=times).astype(np.int64)
+                grams[lang].update(dict(zip(found.tolist(), sums.tolist())))
         words.clear()
 
     for batch in batches:
@@ -83,40 +88,51 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     reduce_words()
     rows = [(lang, gram, n) for lang, counts in grams.items() for gram, n in counts.items()]
     lang, gram, n = zip(*rows) if rows else ((), (), ())
-    yield pa.RecordBatch.from_pydict({"lang": pa.array(lang, pa.string()), "gram": pa.array(gram, pa.string()), "n": pa.array(n, pa.int64())})
+    yield pa.RecordBatch.from_pydict({"lang": pa.array(lang, pa.string()), "gram": pa.array(gram, pa.int64()), "n": pa.array(n, pa.int64())})
 
 
 class LanguageModel:
     """Trigram log-probabilities per language, and the scripts of each language."""
 
-    def __init__(self, counts: list[tuple[str, str, int]]):
-        self.langs = sorted({lang for lang, _, _ in counts})
-        self.rows: dict[str, int] = {}
-        for _, gram, _ in counts:
-            self.rows.setdefault(gram, len(self.rows))
-        table = np.zeros((len(self.rows) + 1, len(self.langs)))
-        scripts = [Counter() for _ in self.langs]
-        for lang, gram, n in counts:
-            k = self.langs.index(lang)
-            table[self.rows[gram], k] += n
-            if gram[1] != " ":
-                scripts[k][script_of(gram[1])] += n
-        smoothed = table + 0.5
-        self.scores = np.log(smoothed / smoothed.sum(axis=0))
-        self.written = {
-            s: np.array([own[s] >= SCRIPT_SHARE * max(1, own.total()) for own in scripts]) for s in [*SCRIPTS, "other"]
-        }
+    def __init__(self, counts: pd.DataFrame):
+        """counts has lang, gram (its number) and n, once for each pair of language and trigram."""
+        of_row, langs = pd.factorize(counts["lang"], sort=True)
+        self.langs = list(langs)
+        order = np.argsort(counts["gram"].to_numpy(), kind="stable")
+        gram, n = counts["gram"].to_numpy()[order], counts["n"].to_numpy()[order]
+        self.lang = of_row[order].astype(np.int16)
+        self.grams, first = np.unique(gram, return_index=True)
+        self.first = np.append(first, len(gram))  # rows of each trigram
+        # half a count is added to every pair; a row holds what its count says beyond that half
+        self.gain = np.log(2 * n + 1).astype(np.float32)
+        totals = np.bincount(self.lang, weights=n, minlength=len(langs)) + 0.5 * (len(self.grams) + 1)
+        self.absent = np.log(0.5 / totals)
+        middle, at = np.unique(gram >> POINT & (1 << POINT) - 1, return_inverse=True)
+        names = [*SCRIPTS, "other"]
+        script = np.array([names.index(script_of(chr(c))) for c in middle], dtype=np.int64)[at]
+        own = np.bincount(script * len(langs) + self.lang, weights=n, minlength=len(names) * len(langs)).reshape(len(names), len(langs))
+        self.written = dict(zip(names, own >= SCRIPT_SHARE * np.maximum(1, own.sum(axis=0))))
+
+    def sums(self, words: list[str]) -> np.ndarray:
+        """A row per word: the sum of its trigrams' log-probabilities in each language."""
+        sizes = np.array([len(own) for own in words])  # a word has as many trigrams as letters
+        grams, word = trigrams(words), np.repeat(np.arange(len(words)), sizes)
+        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        known = self.grams[at] == grams
+        at, word = at[known], word[known]
+        many = self.first[at + 1] - self.first[at]
+        rows = np.repeat(self.first[at] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        cells = np.repeat(word, many) * len(self.langs) + self.lang[rows]
+        gains = np.bincount(cells, weights=self.gain[rows], minlength=len(words) * len(self.langs))
+        return gains.reshape(len(words), -1) + sizes[:, None] * self.absent
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """A row per word: its score for each language over the average of those written in its script."""
         out = np.zeros((len(words), len(self.langs)), dtype=np.float32)
         spelled = [(k, own) for k, own in enumerate(map(letters, words)) if own]
-        if not spelled:
+        if not spelled or not self.langs:
             return out
-        look_up = self.rows.get
-        rows = [look_up(gram, -1) for _, own in spelled for gram in trigrams(own)]
-        ends = np.cumsum([len(own) for _, own in spelled])  # a word has as many trigrams as letters
-        score = np.add.reduceat(self.scores[rows], np.concatenate([[0], ends[:-1]]), axis=0)
+        score = self.sums([own for _, own in spelled])
         fits = np.array([self.written["latin" if own[0] < "\u0250" else script_of(own[0])] for _, own in spelled])
         some = fits.any(axis=1, keepdims=True)
         average = (score * fits).sum(axis=1, keepdims=True) / np.maximum(1, fits.sum(axis=1, keepdims=True))
@@ -204,9 +220,8 @@ class Labeller:
 def train_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Trigram counts of all labelled texts, added up in tasks first; rows with a null text or label are left out."""
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).dropna()
-    counts = rows.mapInArrow(_count_trigrams, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "lang", "gram").limit(MODEL_ROWS)
-    return LanguageModel([tuple(r) for r in top.collect()])
+    counts = rows.mapInArrow(_count_trigrams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return LanguageModel(counts.toArrow().to_pandas())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", switch: float = SWITCH) -> DataFrame:
