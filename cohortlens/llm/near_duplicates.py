@@ -18,8 +18,6 @@ components is missed and no table of all pairs arises.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -89,17 +87,12 @@ def short_hashes(shingles: Column) -> Column:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (u, v) of nodes whose sets are similar: sketches of their union first, then the full sets."""
+    """Pairs (u, v) of nodes whose full sets are similar."""
     a = sets.select(F.col("node").alias("u"), F.col("shingles").alias("_a"))
     b = sets.select(F.col("node").alias("v"), F.col("shingles").alias("_b"))
-    low_a, low_b = F.slice("_a", 1, SKETCH), F.slice("_b", 1, SKETCH)
-    union = F.slice(F.sort_array(F.array_union(low_a, low_b)), 1, SKETCH)
-    shared = F.size(F.array_intersect(F.array_intersect(union, low_a), low_b))
-    # five standard errors below the threshold: true links do not end here
-    likely = shared >= (similarity - 5 * math.sqrt(similarity * (1 - similarity) / SKETCH)) * F.size(union)
     both = F.size(F.array_intersect("_a", "_b"))
     exact = 100 * both >= round(100 * similarity) * (F.size("_a") + F.size("_b") - both)
-    return pairs.join(a, "u").join(b, "v").where(F.when(likely, exact).otherwise(False)).select("u", "v")
+    return pairs.join(a, "u").join(b, "v").where(exact).select("u", "v")
 
 
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
