@@ -77,15 +77,14 @@ def mine_rules(
     labelled: DataFrame,
     url_col: str = "url",
     unwanted_col: str = "unwanted",
-    min_support: float = 0.001,
     min_urls: int = 20,
     min_confidence: float = 0.8,
 ) -> DataFrame:
     """Token combinations that mark unwanted URLs: tokens, confidence, urls.
 
-    A rule needs min_support of all labelled URLs and min_urls of them to be
-    unwanted and have its tokens, and a confidence whose 95 % lower (Wilson)
-    bound is at least min_confidence.  URLs or labels that are null are left
+    A rule needs min_urls unwanted URLs with its tokens, however many URLs are
+    labelled, and a confidence whose 95 % lower (Wilson) bound is at least
+    min_confidence.  URLs or labels that are null are left
     out; no labelled URL gives no rule.
     """
     tokens = url_tokens(F.col(url_col))
@@ -95,9 +94,7 @@ def mine_rules(
     n = baskets.count()
     if not n:
         return labelled.sparkSession.createDataFrame([], "tokens array<string>, confidence double, urls long")
-    support = max(min_support, min_urls / n)
-    if support > 1:
-        support = 1.0
+    support = min(1.0, (min_urls - 0.5) / n)  # rounded up to min_urls
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     p, z2 = F.col("confidence"), 1.96**2
     urls = F.col("support") * n
