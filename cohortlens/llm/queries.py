@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import best_fit_packing, fingerprints, instruction_packing, languages, near_duplicates, piece_lattice, quality_rules, secret_scan, token_counts, url_rules
+from cohortlens.llm import best_fit_packing, fingerprints, instruction_packing, languages, near_duplicates, piece_lattice, quality_rules, secret_scan, token_alignment, token_counts, url_rules
 from cohortlens.sources.storage import shared_root
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -90,6 +90,13 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(docs, tokenizer_path()).drop("text")
 
 
+def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level tokenizer's tokens line up with those of a SentencePiece model in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    found = token_alignment.align_tokens(docs, tokenizer_path(), tokenizer_path(PIECE_MODEL), hashed=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens, one row per piece."""
     pieces = instruction_packing.pack_examples(read_table(spark, data_dir, "documents"), tokenizer_path())
