@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import best_fit_packing, fingerprints, instruction_packing, languages, near_duplicates, piece_lattice, quality_rules, secret_scan, token_alignment, token_counts, url_rules
+from cohortlens.llm import best_fit_packing, dataset_manifest, fingerprints, instruction_packing, languages, near_duplicates, piece_lattice, quality_rules, secret_scan, token_alignment, token_counts, url_rules
 from cohortlens.sources.storage import shared_root
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -97,6 +97,24 @@ def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("groups", "groups_sha256")
 
 
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, checked against copies of which a third have their capitals lowered."""
+    docs = read_table(spark, data_dir, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    chosen = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 0
+    lowered = F.translate("text", near_duplicates.UPPER, near_duplicates.LOWER)
+    leaf = dataset_manifest.leaf_digest(columns)
+    presented = F.when(chosen, dataset_manifest.leaf_digest([*columns[:-1], lowered])).otherwise(leaf)
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), presented.alias("presented"))
+    proved = dataset_manifest.prove_leaves(leaves, "lang", ["doc_id"])
+    proof = F.col("left"), F.col("right")
+    folded = proved.withColumns(
+        {"proof_sha256": dataset_manifest.proof_digest(*proof), "folded_root": dataset_manifest.folded_root(F.col("presented"), *proof)}
+    )
+    verified = F.col("folded_root") == F.col("root")
+    return folded.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", verified.alias("verified"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens, one row per piece."""
     pieces = instruction_packing.pack_examples(read_table(spark, data_dir, "documents"), tokenizer_path())
