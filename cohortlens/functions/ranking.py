@@ -17,7 +17,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.joins import join_small
+from cohortlens.functions.joins import BROADCAST_MAX_ROWS, join_small
 from cohortlens.sources.storage import shared_root
 
 # Target number of rows per (group, range) slice.
@@ -79,6 +79,41 @@ def running_sums(
     return joined.drop("_slice", *[f"{v}_off" for v in value_cols])
 
 
+def range_positions(
+    df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], name: str = "position", size: str | None = None
+) -> DataFrame:
+    """Adds the 0-based position of each row within its group, and the group's row count as `size`.
+
+    Rows are range-partitioned and sorted by group and order (nulls first),
+    stored, and numbered inside each partition; a prefix sum over the small
+    table of group parts per partition turns these numbers into positions.
+    No group is gathered in one task, and the driver keeps nothing that grows
+    with the rows.  Null groups count as one.  Rows that tie in all order
+    columns get neighbouring positions in no set order.
+    """
+    shared_root(df.sparkSession)
+    keys = [*group_cols, *order_cols]
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33)
+    groups = [F.col(g).alias(f"_group{i}") for i, g in enumerate(group_cols)]
+    parts = placed.groupBy(*groups, part.alias("_part")).agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    names = [f"_group{i}" for i in range(len(group_cols))]
+    whole = Window.partitionBy(*names)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        *names, "_part", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_part_shift"), F.sum("_rows").over(whole).alias("_group_size")
+    ).checkpoint()
+    if parts.count() <= BROADCAST_MAX_ROWS:
+        parts = F.broadcast(parts)
+    same = part == F.col("_part")
+    for g, own in zip(group_cols, names):
+        same = same & F.col(g).eqNullSafe(F.col(own))
+    out = placed.join(parts, same).withColumn(name, F.col("_at") + F.col("_part_shift"))
+    if size:
+        out = out.withColumn(size, F.col("_group_size"))
+    return out.select(*df.columns, name, *([size] if size else []))
+
+
 def row_index(df: DataFrame, group_cols: Sequence[str], order_col: str, name: str = "row_index") -> DataFrame:
     """Adds a 0-based position of each row within its group in order_col order."""
     with_one = df.withColumn("_one", F.lit(1).cast("long"))
