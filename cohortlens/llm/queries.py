@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import best_fit_packing, dataset_manifest, fingerprints, instruction_packing, languages, near_duplicates, piece_lattice, quality_rules, secret_scan, token_alignment, token_counts, url_rules
+from cohortlens.llm import best_fit_packing, dataset_manifest, fingerprints, instruction_packing, languages, near_duplicates, piece_lattice, quality_rules, secret_scan, shingle_join, token_alignment, token_counts, url_rules
 from cohortlens.sources.storage import shared_root
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -84,6 +84,11 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), words_per_shingle=2)
 
 
+def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share four fifths of their five-word shingles."""
+    return shingle_join.join_similar(read_table(spark, data_dir, "documents"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it passes 512 tokens."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
