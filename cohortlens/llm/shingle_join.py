@@ -7,9 +7,10 @@ few.  Passages that many texts share stand last in the order and bring
 nobody together.
 
 The hashes are cut into fragments.  For a pair of texts that met, sizes per
-fragment bound how much the sets can have in common; if that is enough, each
-fragment's part of the overlap is counted on its own and the parts are added
-up, so that no row ever carries the whole set of a long text.
+fragment bound how much the sets can have in common.  Only where that is
+enough are the texts read again; then each fragment's part of the overlap is
+counted on its own and the parts are added up, so that no row carries the
+whole set of a long text.
 
 A group of thousands of near copies is not compared pair by pair.  The
 members of a list are compared with one of them first; then those not yet
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.joins import join_small
-from cohortlens.llm.near_duplicates import components, set_node, shingle_set
+from cohortlens.llm.near_duplicates import components
 from cohortlens.sources.storage import new_run, shared_root
 
 #: Texts that share a shingle before it counts as common.
@@ -50,9 +51,73 @@ PAIRS_PER_TASK = 20_000
 BROADCAST_IDS = 1_000_000
 
 
-def common_shingles(shingles: DataFrame, n_rows: int) -> np.ndarray:
-    """The upper halves of the hashes of common shingles, sorted; counted over all rows of one array column."""
-    buckets = min(100_000, max(64, n_rows // 2_000))
+#: Bytes of text whose words are hashed together.
+SLICE_BYTES = 4_000_000
+
+#: ASCII capitals lowered, white space as 0.
+_LETTERS = np.arange(256, dtype=np.uint64)
+_LETTERS[ord("A") : ord("Z") + 1] += 32
+_LETTERS[[9, 10, 11, 12, 13, 32]] = 0
+_BASE = 0x9E3779B97F4A7C15
+
+
+def mixed(h: np.ndarray) -> np.ndarray:
+    """Hashes whose every bit depends on all bits of h."""
+    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return h ^ (h >> np.uint64(31))
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    return np.concatenate([[np.uint64(1)], np.cumprod(np.full(n, base, np.uint64))])
+
+
+def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts that offsets cut data into, and each text's number of words."""
+    letters = _LETTERS[data]
+    begins = letters != 0
+    begins[1:] &= letters[:-1] == 0
+    own = offsets[:-1][offsets[:-1] < offsets[1:]]
+    begins[own] = letters[own] != 0
+    starts = np.flatnonzero(begins)
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
+    # a word's letters are the digits of a number, moved to the place of the word's first letter
+    sums = np.add.reduceat(letters * powers(_BASE, len(data))[:-1], starts)
+    words = mixed(sums * powers(pow(_BASE, -1, 2**64), len(data))[starts])
+    return words, np.diff(np.searchsorted(starts, offsets))
+
+
+def shingle_sets(texts: pa.Array, words_per_shingle: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted distinct shingle hashes of texts, one after the other, and their numbers; in slices of the texts.
+
+    Words are runs of characters other than ASCII white space, without regard
+    to ASCII capitals.  Fewer words than a shingle has are one shingle.
+    """
+    texts = texts.cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    factors = powers(_BASE ^ 0xFF00, words_per_shingle)[1:]
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES)) - 1)
+        own = offsets[first : last + 1]
+        words, counts = hashed_words(data[own[0] : own[-1]], own - own[0])
+        words = np.concatenate([words, np.zeros(words_per_shingle, np.uint64)])
+        begin = np.concatenate([[0], np.cumsum(counts)])
+        hashes = sum(words[k : len(words) - words_per_shingle + k] * factors[k] for k in range(words_per_shingle))
+        few = np.flatnonzero((counts > 0) & (counts < words_per_shingle))
+        hashes[begin[few]] = sum(np.where(counts[few] > k, words[begin[few] + k] * factors[k], 0) for k in range(words_per_shingle)) + counts[few].astype(np.uint64)
+        hashes = mixed(hashes).view(np.int64)
+        ends = begin[:-1] + np.where(counts > 0, np.maximum(1, counts - words_per_shingle + 1), 0)
+        sets = [np.unique(hashes[a:b]) for a, b in zip(begin, ends)]
+        yield np.concatenate([*sets, hashes[:0]]), np.array([len(x) for x in sets], np.int64)
+        first = last
+
+
+def common_shingles(docs: DataFrame, words_per_shingle: int) -> np.ndarray:
+    """The upper halves of the hashes of common shingles, sorted; counted over all texts."""
+    buckets = min(100_000, max(64, docs.count() // 2_000))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Hashes as binary numbers, by range; each at most COMMON times from one round."""
@@ -68,10 +133,11 @@ def common_shingles(shingles: DataFrame, n_rows: int) -> np.ndarray:
             return pa.RecordBatch.from_pydict({"bucket": pa.array([i for i, _ in parts], pa.int32()), "hashes": pa.array([h for _, h in parts], pa.binary())})
 
         for batch in batches:
-            held.append((pc.list_flatten(batch.column(0)).to_numpy() >> 32).astype("<i4"))
-            if sum(map(len, held)) > HELD_HASHES:
-                yield passed_on()
-                held = []
+            for hashes, _ in shingle_sets(batch["text"], words_per_shingle):
+                held.append((hashes >> 32).astype("<i4"))
+                if sum(map(len, held)) > HELD_HASHES:
+                    yield passed_on()
+                    held = []
         if held:
             yield passed_on()
 
@@ -79,52 +145,67 @@ def common_shingles(shingles: DataFrame, n_rows: int) -> np.ndarray:
         hashes, n = np.unique(np.frombuffer(b"".join(bucket["hashes"].to_pylist()), "<i4"), return_counts=True)
         return pa.table({"hash": hashes[n >= COMMON], "n": n[n >= COMMON]})
 
-    counted = shingles.mapInArrow(deal, "bucket int, hashes binary").groupBy("bucket").applyInArrow(frequent, "hash int, n long")
+    counted = docs.select("text").mapInArrow(deal, "bucket int, hashes binary").groupBy("bucket").applyInArrow(frequent, "hash int, n long")
     top = counted.orderBy(F.desc("n"), "hash").limit(COMMON_KEPT).select("hash").toPandas()
     return np.sort(top["hash"].to_numpy())
 
 
-def first_shingles(sets: DataFrame, common: np.ndarray, similarity: float) -> DataFrame:
-    """id, row, node and n with `first`: the shingles that any similar set shares one of, in the global order."""
-    shared, percent = sets.sparkSession.sparkContext.broadcast(common), round(100 * similarity)
+def sketched(docs: DataFrame, common: np.ndarray, words_per_shingle: int, percent: int) -> DataFrame:
+    """id and row of docs with their sets' node (equal for equal sets), n, cells and `first`.
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = shared.value
+    cells holds how many shingles lie in each hash range; `first` the
+    shingles of which any similar set has one among its own first.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+
+    def first_ones(hashes: np.ndarray, sizes: np.ndarray, own: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+        order, upper = shared.value, (hashes >> 32).astype("<i4")
+        last = order[np.minimum(np.searchsorted(order, upper), len(order) - 1)] == upper if len(order) else np.zeros(len(upper), bool)
+        before = np.concatenate([[0], np.cumsum(~last)])
+        rare = np.diff(before[starts])
+        at = before[:-1] - before[starts[own]]  # rare shingles of the same text before this one
+        place = np.where(last, rare[own] + np.arange(len(hashes)) - starts[own] - at, at)
+        chosen = place < (sizes - (percent * sizes + 99) // 100 + 1)[own]
+        offsets = np.concatenate([[0], np.cumsum(chosen)])[starts]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[chosen]))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, sizes = pc.list_flatten(batch["shingles"]).to_numpy(), pc.list_value_length(batch["shingles"]).to_numpy()
-            starts = np.concatenate([[0], np.cumsum(sizes)])
-            upper = (hashes >> 32).astype("<i4")
-            last = order[np.minimum(np.searchsorted(order, upper), len(order) - 1)] == upper if len(order) else np.zeros(len(upper), bool)
-            before = np.concatenate([[0], np.cumsum(~last)])
-            rare, own = np.diff(before[starts]), np.repeat(np.arange(len(sizes)), sizes)
-            at = before[:-1] - before[starts[own]]  # rare shingles of the same text before this one
-            place = np.where(last, rare[own] + np.arange(len(hashes)) - starts[own] - at, at)
-            chosen = place < (sizes - (percent * sizes + 99) // 100 + 1)[own]
-            offsets = np.concatenate([[0], np.cumsum(chosen)])[starts]
-            first = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[chosen]))
-            yield pa.RecordBatch.from_pydict({c: batch[c] for c in ("id", "row", "node", "n")} | {"first": first})
-
-    return sets.mapInArrow(select, f"id {sets.schema['id'].dataType.simpleString()}, row long, node long, n int, first array<long>")
-
-
-def in_fragments(sets: DataFrame) -> DataFrame:
-    """node and n with cells (how many shingles lie in each hash range) and parts (the shingles of each fragment)."""
+            done = 0
+            for hashes, sizes in shingle_sets(batch["text"], words_per_shingle):
+                starts, own = np.concatenate([[0], np.cumsum(sizes)]), np.repeat(np.arange(len(sizes)), sizes)
+                sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(hashes.view(np.uint64)))])
+                cells = np.bincount(own * CELLS + (hashes >> 58) + CELLS // 2, minlength=len(sizes) * CELLS)
+                yield pa.RecordBatch.from_pydict({
+                    **{c: batch[c].slice(done, len(sizes)) for c in ("id", "row")},
+                    "node": mixed(np.diff(sums[starts]) + sizes.astype(np.uint64)).view(np.int64),
+                    "n": pa.array(sizes, pa.int32()),
+                    "cells": pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * CELLS, pa.int32()), pa.array(np.minimum(cells, 32_767), pa.int16())),
+                    "first": first_ones(hashes, sizes, own, starts),
+                })
+                done += len(sizes)
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(sketch, f"id {kind}, row long, node long, n int, cells array<smallint>, first array<long>")
+
+
+def in_fragments(docs: DataFrame, words_per_shingle: int) -> DataFrame:
+    """node, fragment and part, the shingles of docs (node, text) in that hash range."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, sizes = pc.list_flatten(batch["shingles"]).to_numpy(), pc.list_value_length(batch["shingles"]).to_numpy()
-            own = np.repeat(np.arange(len(sizes)), sizes)
-            cells = np.bincount(own * CELLS + (hashes >> 58) + CELLS // 2, minlength=len(sizes) * CELLS)
-            ends = np.concatenate([[0], np.cumsum(cells.reshape(-1, CELLS // FRAGMENTS).sum(1))])
-            parts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes))
-            rows = lambda step: pa.array(np.arange(len(sizes) + 1) * step, pa.int32())
-            yield pa.RecordBatch.from_pydict({
-                "node": batch["node"], "n": batch["n"],
-                "cells": pa.ListArray.from_arrays(rows(CELLS), pa.array(cells, pa.int32())),
-                "parts": pa.ListArray.from_arrays(rows(FRAGMENTS), parts),
-            })
+            done = 0
+            for hashes, sizes in shingle_sets(batch["text"], words_per_shingle):
+                own = np.repeat(np.arange(len(sizes)), sizes)
+                ends = np.cumsum(np.bincount(own * FRAGMENTS + (hashes >> 61) + FRAGMENTS // 2, minlength=len(sizes) * FRAGMENTS))
+                yield pa.RecordBatch.from_pydict({
+                    "node": pc.take(batch["node"], pa.array(done + np.repeat(np.arange(len(sizes)), FRAGMENTS))),
+                    "fragment": pa.array(np.tile(np.arange(FRAGMENTS), len(sizes)), pa.int32()),
+                    "part": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(hashes)),
+                })
+                done += len(sizes)
 
-    return sets.mapInArrow(split, "node long, n int, cells array<int>, parts array<array<long>>")
+    return docs.mapInArrow(split, "node long, fragment int, part array<long>")
 
 
 def may_link(apart, sizes, percent: int):
@@ -138,25 +219,34 @@ def may_link(apart, sizes, percent: int):
 class Linker:
     """Finds links between the sets of inverted lists."""
 
-    def __init__(self, sets: DataFrame, similarity: float):
-        self.percent = round(100 * similarity)
-        self.shapes = sets.select("node", "n", "cells")
-        self.parts = sets.select("node", F.posexplode("parts").alias("fragment", "part"))
+    def __init__(self, docs: DataFrame, sketches: DataFrame, words_per_shingle: int, percent: int):
+        self.docs, self.words_per_shingle, self.percent = docs, words_per_shingle, percent
+        one_each = sketches.groupBy("node").agg(F.min_by(F.struct("row", "n", "cells"), "row").alias("one"))
+        self.shapes = one_each.select("node", "one.*").checkpoint()
+
+    def parts(self, pairs: DataFrame) -> DataFrame:
+        """Fragments of the sets in pairs (u, v), from one text each."""
+        nodes = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
+        rows = self.shapes.join(nodes, "node").select("node", "row")
+        texts = join_small(self.docs, rows, "row", max_rows=BROADCAST_IDS).select("node", "text")
+        return in_fragments(texts, self.words_per_shingle).dropDuplicates(["node", "fragment"]).checkpoint()
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         """The pairs (u, v) of similar sets.  A text in very many pairs is u there, and is split over tasks."""
         pairs = pairs.distinct()
-        shape = lambda side: self.shapes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("cells").alias(f"cells_{side}"))
-        often = pairs.groupBy("u").agg(F.ceil(F.count("*") / PAIRS_PER_TASK).alias("tasks")).where("tasks > 1")
+        often = pairs.groupBy("u").agg(F.ceil(F.count("*") / PAIRS_PER_TASK).alias("tasks")).where("tasks > 1").checkpoint()
         dealt = join_small(pairs, often, "u", "left").withColumn("task", F.pmod(F.xxhash64("v"), F.coalesce("tasks", F.lit(1))))
         copies = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("tasks", F.lit(1)) - 1)).alias("task")
         spread = lambda rows: join_small(rows, often, "u", "left").select(*rows.columns, copies)
-        differences = F.zip_with("cells_u", "cells_v", lambda a, b: F.abs(a - b))
-        apart = F.aggregate(differences, F.lit(0), lambda total, x: total + x)
-        near = dealt.drop("tasks").join(shape("v"), "v").join(spread(shape("u")), ["u", "task"]).where(may_link(apart, F.col("n_u") + F.col("n_v"), self.percent))
-        near = near.select("u", "v", "task", (F.col("n_u") + F.col("n_v")).alias("sizes")).checkpoint()
 
-        part = lambda side: self.parts.select(F.col("node").alias(side), "fragment", F.col("part").alias(f"part_{side}"))
+        shape = lambda side: self.shapes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("cells").alias(f"cells_{side}"))
+        apart = F.aggregate(F.zip_with("cells_u", "cells_v", lambda a, b: F.abs(a - b)), F.lit(0), lambda total, x: total + x)
+        sizes = F.col("n_u") + F.col("n_v")
+        near = dealt.drop("tasks").join(shape("v"), "v").join(spread(shape("u")), ["u", "task"]).where(may_link(apart, sizes, self.percent))
+        near = near.select("u", "v", "task", sizes.alias("sizes")).checkpoint()
+
+        parts = self.parts(near)
+        part = lambda side: parts.select(F.col("node").alias(side), "fragment", F.col("part").alias(f"part_{side}"))
         both = near.join(part("v"), "v").join(spread(part("u")), ["u", "fragment", "task"])
         overlap = both.groupBy("u", "v", "sizes").agg(F.sum(F.size(F.array_intersect("part_u", "part_v"))).alias("overlap"))
         return overlap.where(may_link(F.col("sizes") - 2 * F.col("overlap"), F.col("sizes"), self.percent)).select("u", "v").checkpoint()
@@ -177,7 +267,7 @@ class Linker:
             left, right = block[block["is_left"]], block[~block["is_left"]]
             found = []
             if len(left) and len(right):
-                cells, n, root, node = np.stack(right["cells"]), right["n"].to_numpy(), right["root"].to_numpy(), right["node"].to_numpy()
+                cells, n, root, node = np.stack(right["cells"]).astype(int), right["n"].to_numpy(), right["root"].to_numpy(), right["node"].to_numpy()
                 for own in left.itertuples():
                     near = may_link(np.abs(cells - own.cells).sum(1), n + own.n, percent) & (root != own.root)
                     found += [(own.node, other) for other in node[near]]
@@ -226,26 +316,23 @@ def join_similar(
     component but never names one.  Other input columns are not read; an
     empty table gives an empty table.
     """
-    spark = docs.sparkSession
+    spark, percent = docs.sparkSession, round(100 * similarity)
     folder = new_run(f"{shared_root(spark).rstrip('/')}/cohortlens/shingle_join")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     own = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(id_col, text).alias("row"))
-    sets = own.select("id", "row", shingle_set(F.col("text"), words_per_shingle).alias("shingles"))
-    sets = sets.select("id", "row", set_node(F.col("shingles")).alias("node"), F.size("shingles").alias("n"), "shingles")
-    first_shingles(sets, common_shingles(sets.select("shingles"), docs.count()), similarity).write.parquet(folder)
-    texts = spark.read.parquet(folder)
+    sketched(own, common_shingles(own, words_per_shingle), words_per_shingle, percent).write.parquet(folder)
+    sketches = spark.read.parquet(folder)
 
-    entries = texts.select(F.explode("first").alias("key"), "node")
+    entries = sketches.select(F.explode("first").alias("key"), "node")
     lists = entries.groupBy("key").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a < _b").select("key")
     members = entries.join(lists, "key").distinct().checkpoint()
-    met = texts.select("node", "row").join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("row").alias("row"))
-    chosen = join_small(sets, met.select("row"), "row", "left_semi", max_rows=BROADCAST_IDS)
-    roots = Linker(in_fragments(chosen).dropDuplicates(["node"]).checkpoint(), similarity).roots(members)
+    met = sketches.join(members.select("node").distinct(), "node", "left_semi")
+    roots = Linker(own, met, words_per_shingle, percent).roots(members)
 
-    smallest = texts.where("n > 0").groupBy("node").agg(F.min("id").alias("_id"), F.count("*").alias("_rows")).join(roots, "node", "left")
+    smallest = sketches.where("n > 0").groupBy("node").agg(F.min("id").alias("_id"), F.count("*").alias("_rows")).join(roots, "node", "left")
     smallest = smallest.where("root is not null or _rows > 1").select("node", "_id", F.coalesce("root", "node").alias("root"))
     component = smallest.groupBy("root").agg(F.min("_id").alias("component_id"))
     found = smallest.join(component, "root").select("node", "component_id")
-    joined = join_small(texts.select("id", "n", "node"), found, "node", "left", max_rows=BROADCAST_IDS)
+    joined = join_small(sketches.select("id", "n", "node"), found, "node", "left", max_rows=BROADCAST_IDS)
     alone = F.when(F.col("n") == 0, F.col("id"))
     return joined.select(F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"), F.coalesce(alone, "component_id", "id").alias("component_id"))
