@@ -5,16 +5,19 @@ at the same byte, a group of tokens closes; inside a group, tokens whose byte
 ranges overlap are linked.  How many documents of the corpus link a pair of
 ids tells which id of one tokenizer stands for an id of the other.
 
-The work on tokens is done on Arrow arrays inside tasks: token lists are
-flattened, byte lengths summed up within each document, and the ends of both
-tokenizers joined.  Tasks count their id pairs with a group-by, and Spark
-merges those partial counts.  Counts of the most frequent pairs are then
+The work on tokens is done on Arrow arrays inside tasks.  Both tokenizers end
+a token wherever a lone space or a line feed follows a word, so texts are cut
+there and each distinct piece is aligned once per worker: token lists are
+flattened, byte lengths summed up within each piece, and the ends of both
+tokenizers joined.  A text takes its pieces' results together.  Tasks count
+their id pairs with a group-by, and Spark merges those partial counts.  Counts of the most frequent pairs are then
 looked up in a broadcast table of bounded size, the rest by a shuffle join.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 from collections.abc import Iterator
 from pathlib import Path
@@ -26,7 +29,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tokens import CACHE_PIECES, MARKS, cut, slices, stands_alone
+from cohortlens.llm.tokens import cut, slices, stands_alone
 from cohortlens.sources.storage import new_run, shared_root
 
 #: Id pairs whose counts are broadcast; about 20 bytes each.
@@ -35,7 +38,8 @@ FREQUENT_PAIRS = 1_000_000
 HELD_COUNTS = 2_000_000
 #: A lone space between two other characters: both tokenizers can be applied to the parts alone.
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
-NO_TOKENS = (b"", b"")
+#: Pieces that a worker remembers; about 300 bytes each.
+KNOWN_PIECES = 1_000_000
 
 COUNTED = "n_a long, n_b long, n_groups long, n_links long, groups string"
 
@@ -47,140 +51,145 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class TokenPair:
-    """Token ids of whole texts by a byte-level tokenizer (A) and a SentencePiece model (B).
+def joined_lists(values: pa.Array, offsets: np.ndarray, separator: str | bytes) -> pa.Array:
+    """Strings joined within the lists that offsets cut them into."""
+    return pc.binary_join(lists_of(values, offsets), separator)
 
-    Most words recur, so both encodings of a word are kept and put together;
-    words that do not stand alone are encoded with their surroundings.
-    """
 
-    def __init__(self, definition: str, model: bytes):
-        from tokenizers import Tokenizer
+def lists_of(values: pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
-        self.a = Tokenizer.from_str(definition)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        to_byte = byte_of_character()
-        size = self.a.get_vocab_size()
-        self.a_bytes = [bytes(to_byte.get(c, 63) for c in self.a.id_to_token(i) or "") for i in range(size)]
-        self.b_bytes = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
-        self.after_line = len(self.b.encode("\n"))
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
-        self.known_a: dict[str, list[int]] = {}
 
-    def _piece_bytes(self, i: int) -> bytes:
-        piece = self.b.id_to_piece(i)
-        return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-
-    def _ids_a(self, words: list[str]) -> list[list[int]]:
-        """A splits an end mark from the letter before it, so words are encoded once with and without one."""
-        parts = [(w[:-1], w[-1]) if w.endswith(MARKS) and w[-2:-1].isalpha() else (w,) for w in words]
-        new = list({p for part in parts for p in part}.difference(self.known_a))
-        self.known_a.update(zip(new, (e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False))))
-        return [[i for p in part for i in self.known_a[p]] for part in parts]
-
-    def _ids_b(self, words: list[str]) -> list[list[int]]:
-        """B puts a space before its input; a word that has none is encoded behind a line feed."""
-        spaced = [w[1:] if w[0] == " " else "\n" + w for w in words]
-        return [ids if w[0] == " " else ids[self.after_line :] for w, ids in zip(words, self.b.encode(spaced, num_threads=1))]
-
-    def _learn(self, words: list[str]) -> None:
-        for word, a, b in zip(words, self._ids_a(words), self._ids_b(words)):
-            whole = word.encode("utf-8", "replace")
-            same = b"".join([self.a_bytes[i] for i in a]) == whole == b"".join([self.b_bytes[i] for i in b])
-            self.known[word] = (np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if same else NO_TOKENS
-
-    def _look_up(self, words: list[str]) -> tuple[bytes, bytes]:
-        found = [self.known[w] for w in words]
-        if NO_TOKENS in found:
-            return NO_TOKENS
-        return b"".join([a for a, _ in found]), b"".join([b for _, b in found])
-
-    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
-        """Ids of a space and each text, as little-endian unsigned 32-bit numbers.
-
-        An empty text, and one that either tokenizer's tokens don't give back, has none.
-        """
-        if len(self.known) > CACHE_PIECES:
-            self.known, self.known_a = {}, {}
-        parts = [cut(" " + t)[1:] if t else [] for t in texts]
-        new = set().union(*parts).difference(self.known)
-        bound = {w for w in new if not stands_alone(w)}
-        self._learn(list(new - bound))
-        for i, part in enumerate(parts):
-            if "\0" in texts[i] or not bound.isdisjoint(part):
-                parts[i] = _BETWEEN_WORDS.split(" " + texts[i])
-        self._learn(list(set().union(*parts).difference(self.known)))
-        return [self._look_up(part) for part in parts]
+def ends_of(sizes: np.ndarray) -> np.ndarray:
+    """Offsets of lists of these sizes."""
+    return np.concatenate([[0], np.cumsum(sizes)])
 
 
-def token_lists(ids: list[bytes]) -> pa.ListArray:
-    """One list of token ids per text."""
-    offsets = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<u4")))
+class Tokens:
+    """One tokenizer's ids of pieces of text, with the bytes that its ids stand for."""
 
+    def __init__(self, token_bytes: list[bytes]):
+        self.bytes = pa.array(token_bytes, pa.binary())
+        self.lengths = pc.binary_length(self.bytes).cast(pa.int64())
+        self.numbers = pa.array([str(i) for i in range(len(token_bytes))])
 
-def document_ends(tokens: pa.ListArray, byte_lengths: pa.Array, name: str) -> pa.Table:
-    """The place of every token, keyed by its document and the byte there that it ends at."""
-    docs, ids = pc.list_parent_indices(tokens).cast(pa.int64()), pc.list_flatten(tokens)
-    total = pc.cumulative_sum(pc.take(byte_lengths, ids))
-    before = np.concatenate([[0], total])[tokens.offsets.to_numpy()[:-1]]
-    ends = pc.subtract(total, pc.take(pa.array(before, pa.int64()), docs))
-    return pa.table({"doc_end": pc.add(pc.shift_left(docs, 32), ends), name: np.arange(len(ids))})
+    def restores(self, ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
+        """Which pieces are the joined bytes of their tokens."""
+        return pc.equal(joined_lists(pc.take(self.bytes, ids.values), ids.offsets, b""), pieces)
 
+    def ends(self, ids: pa.ListArray, name: str) -> pa.Table:
+        """The place of every token, keyed by its piece and the byte there that it ends at."""
+        pieces, flat = pc.list_parent_indices(ids).cast(pa.int64()), pc.list_flatten(ids)
+        total = pc.cumulative_sum(pc.take(self.lengths, flat))
+        before = np.concatenate([[0], total])[ids.offsets.to_numpy()[:-1]]
+        ends = pc.subtract(total, pc.take(pa.array(before, pa.int64()), pieces))
+        return pa.table({"piece_end": pc.add(pc.shift_left(pieces, 32), ends), name: np.arange(len(flat))})
 
-def joined_lists(values: pa.Array, offsets: np.ndarray, separator: str) -> pa.Array:
-    """Strings joined within the lists that offsets cut them into."""
-    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values), separator)
+
+def id_lists(ids: list[list[int]]) -> pa.ListArray:
+    flat = np.fromiter(itertools.chain.from_iterable(ids), np.int64)
+    return lists_of(pa.array(flat), ends_of([len(i) for i in ids]))
 
 
 class Aligner:
-    """Aligns both tokenizers' ids of many texts at once."""
+    """Aligns the tokens of a byte-level tokenizer (A) and a SentencePiece model (B) on whole texts."""
 
     def __init__(self, definition: str, model: bytes, hashed: bool):
-        self.tokens, self.hashed = TokenPair(definition, model), hashed
-        self.lengths = [pa.array([len(x) for x in t], pa.int64()) for t in (self.tokens.a_bytes, self.tokens.b_bytes)]
-        self.numbers = pa.array([str(i) for i in range(max(map(len, self.lengths)))], pa.string())
+        from tokenizers import Tokenizer
 
-    def align(self, texts: list[str]) -> dict[str, pa.Array]:
-        """Counts, groups and id pairs with how often each is linked, one entry per text."""
-        encoded = self.tokens.encode(texts)
-        a, b = (token_lists([e[side] for e in encoded]) for side in (0, 1))
-        ends = [document_ends(x, n, name) for x, n, name in zip((a, b), self.lengths, "ab")]
-        links = ends[0].join(ends[1], "doc_end", join_type="full outer", use_threads=False).sort_by("doc_end")
-        closes = pc.and_(pc.is_valid(links["a"]), pc.is_valid(links["b"]))
-        closing = links.filter(closes)
-        n = len(texts)
-        per_doc = lambda t: np.bincount(pc.shift_right(t["doc_end"], 32).to_numpy(), minlength=n)
-        n_groups = per_doc(closing)
+        self.hashed = hashed
+        self.model_a = Tokenizer.from_str(definition)
+        self.model_a.encode_special_tokens = True
+        self.model_b = sentencepiece.SentencePieceProcessor(model_proto=model)
+        to_byte = byte_of_character()
+        self.a = Tokens([bytes(to_byte.get(c, 63) for c in self.model_a.id_to_token(i) or "") for i in range(self.model_a.get_vocab_size())])
+        self.b = Tokens([self._piece_bytes(i) for i in range(self.model_b.get_piece_size())])
+        self.after_line = len(self.model_b.encode("\n"))
+        self._forget()
+
+    def _piece_bytes(self, i: int) -> bytes:
+        piece = self.model_b.id_to_piece(i)
+        return bytes([int(piece[3:5], 16)]) if self.model_b.is_byte(i) else piece.replace("▁", " ").encode()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.results = self._align_pieces([])
+
+    def _ids_b(self, pieces: list[str]) -> list[list[int]]:
+        """B puts a space before its input; a piece that has none is encoded behind a line feed."""
+        spaced = [p[1:] if p[0] == " " else "\n" + p for p in pieces]
+        return [ids if p[0] == " " else ids[self.after_line :] for p, ids in zip(pieces, self.model_b.encode(spaced, num_threads=1))]
+
+    def _align_pieces(self, pieces: list[str]) -> pa.Table:
+        """Counts, groups and id pairs of each piece; `restored` tells whether its tokens give it back."""
+        a = id_lists([e.ids for e in self.model_a.encode_batch_fast(pieces, add_special_tokens=False)])
+        b = id_lists(self._ids_b(pieces))
+        texts = pa.array([p.encode("utf-8", "replace") for p in pieces], pa.binary())
+        restored = pc.and_(self.a.restores(a, texts), self.b.restores(b, texts))
+        if pc.any(pc.invert(restored)).as_py():
+            a, b = (id_lists([ids if same else [] for ids, same in zip(x.to_pylist(), restored.to_pylist())]) for x in (a, b))
+        links = self.a.ends(a, "a").join(self.b.ends(b, "b"), "piece_end", join_type="full outer", use_threads=False).sort_by("piece_end")
+        closing = links.filter(pc.and_(pc.is_valid(links["a"]), pc.is_valid(links["b"])))
+        per_piece = lambda t: np.bincount(pc.shift_right(t["piece_end"], 32).to_numpy(), minlength=len(pieces))
+        n_groups, n_links = per_piece(closing), per_piece(links)
 
         # every stretch between two neighbouring ends lies in one token of each: the next that ends there or later
-        a_ids, b_ids = (
-            pc.take(pc.list_flatten(x), pc.fill_null_backward(links[side])).cast(pa.int64()) for x, side in ((a, "a"), (b, "b"))
-        )
-        pairs = pa.table({"doc": pc.shift_right(links["doc_end"], 32), "pair": pc.bit_wise_or(pc.shift_left(a_ids, 32), b_ids)})
-        pairs = pairs.group_by(["doc", "pair"], use_threads=False).aggregate([([], "count_all")]).sort_by("doc")
-        of_doc = np.concatenate([[0], np.cumsum(np.bincount(pairs["doc"].to_numpy(), minlength=n))])
-        lists = lambda c, kind: pa.ListArray.from_arrays(pa.array(of_doc, pa.int32()), pa.array(pairs[c].to_numpy(), kind))
-        return {
+        ids = [pc.take(x.values, pa.array(pc.fill_null_backward(links[side]).to_numpy(), pa.int64())) for x, side in ((a, "a"), (b, "b"))]
+        sides = [
+            joined_lists(pc.take(t.numbers, x.values), np.concatenate([[0], closing[side].to_numpy() + 1]), ",")
+            for t, x, side in ((self.a, a, "a"), (self.b, b, "b"))
+        ]
+        return pa.table({
+            "restored": restored,
             "n_a": pc.list_value_length(a).cast(pa.int64()),
             "n_b": pc.list_value_length(b).cast(pa.int64()),
             "n_groups": pa.array(n_groups, pa.int64()),
-            "n_links": pa.array(per_doc(links), pa.int64()),
-            "groups": self._groups(a, b, closing, n_groups),
-            "pairs": lists("pair", pa.int64()),
-            "times": lists("count_all", pa.int32()),
-        }
-
-    def _groups(self, a: pa.ListArray, b: pa.ListArray, closing: pa.Table, n_groups: np.ndarray) -> pa.Array:
-        sides = []
-        for tokens, name in ((a, "a"), (b, "b")):
-            numbers = pc.take(self.numbers, pc.list_flatten(tokens))
-            sides.append(joined_lists(numbers, np.concatenate([[0], closing[name].to_numpy() + 1]), ","))
-        groups = joined_lists(pc.binary_join_element_wise(*sides, "|"), np.concatenate([[0], np.cumsum(n_groups)]), ";")
+            "n_links": pa.array(n_links, pa.int64()),
+            "groups": joined_lists(pc.binary_join_element_wise(*sides, "|"), ends_of(n_groups), ";"),
+            "pairs": lists_of(pc.bit_wise_or(pc.shift_left(ids[0], 32), ids[1]), ends_of(n_links)),
+        })
+
+    def _learn(self, pieces: list[str]) -> None:
+        if pieces:
+            self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
+            self.results = pa.concat_tables([self.results, self._align_pieces(pieces)])
+
+    def _cut(self, texts: list[str]) -> list[list[str]]:
+        """The known pieces of a space and each text; none for an empty text."""
+        parts = [cut(" " + t)[1:] if t else [] for t in texts]
+        new = set().union(*parts).difference(self.known)
+        bound = {p for p in new if not stands_alone(p)}
+        self._learn(list(new - bound))
+        for i, part in enumerate(parts):
+            if "\0" in texts[i] or not bound.isdisjoint(part):
+                parts[i] = _BETWEEN_WORDS.split(" " + texts[i])
+        self._learn(list(set().union(*parts).difference(self.known)))
+        return parts
+
+    def align(self, texts: list[str]) -> dict[str, pa.Array]:
+        """Counts, groups and id pairs with how often each is linked, one entry per text."""
+        if len(self.known) > KNOWN_PIECES:
+            self._forget()
+        parts = self._cut(texts)
+        self.results = self.results.combine_chunks()
+        column = lambda c: self.results[c].chunk(0) if len(self.results) else self.results[c].combine_chunks()
+        places = np.fromiter(map(self.known.__getitem__, itertools.chain.from_iterable(parts)), np.int64)
+        offsets = ends_of([len(p) for p in parts])
+        lost = np.diff(ends_of(~column("restored").to_numpy(zero_copy_only=False)[places])[offsets]) > 0
+        if lost.any():
+            places, offsets = places[np.repeat(~lost, np.diff(offsets))], ends_of(np.where(lost, 0, np.diff(offsets)))
+        sums = {c: pa.array(np.diff(ends_of(column(c).to_numpy()[places])[offsets]), pa.int64()) for c in ("n_a", "n_b", "n_groups", "n_links")}
+
+        groups = joined_lists(pc.take(column("groups"), pa.array(places)), offsets, ";")
         if self.hashed:
-            return pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups.to_pylist()], pa.string())
-        return groups.cast(pa.string())
+            groups = pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups.to_pylist()], pa.string())
+        n, texts_of = len(texts), np.repeat(np.arange(len(texts)), np.diff(offsets))
+        taken = pc.take(column("pairs"), pa.array(places))
+        pairs = pa.table({"text": texts_of[pc.list_parent_indices(taken).to_numpy()], "pair": pc.list_flatten(taken)})
+        pairs = pairs.group_by(["text", "pair"], use_threads=False).aggregate([([], "count_all")]).sort_by("text")
+        ends = ends_of(np.bincount(pairs["text"].to_numpy(), minlength=n))
+        lists = lambda c, kind: lists_of(pa.array(pairs[c].to_numpy(), kind), ends)
+        return {**sums, "groups": groups, "pairs": lists("pair", pa.int64()), "times": lists("count_all", pa.int32())}
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
