@@ -6,9 +6,9 @@ among the first fifth of each, so texts meet in the inverted lists of those
 few.  Passages that many texts share stand last in the order and bring
 nobody together.
 
-The hashes are cut into fragments.  For a pair of texts that met, sizes per
-fragment bound how much the sets can have in common.  Only where that is
-enough are the texts read again; then each fragment's part of the overlap is
+For a pair of texts that met, small bit maps bound how much the sets can have
+in common.  Only where that is enough are the texts read again.  The order is
+cut into fragments of equal hash ranges; each fragment's part of the overlap is
 counted on its own and the parts are added up, so that no row carries the
 whole set of a long text.
 
@@ -21,13 +21,14 @@ is in one component already.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.joins import join_small
@@ -40,8 +41,10 @@ COMMON = 50
 COMMON_KEPT = 2_000_000
 #: Hashes that a task collects before it passes them on.
 HELD_HASHES = 8_000_000
-#: Cells of equal hash ranges in which set sizes are compared, and fragments made of them.
-CELLS, FRAGMENTS = 64, 8
+#: Hash ranges whose overlaps are counted apart.
+FRAGMENTS = 8
+#: Most words of 64 bits in the bit map of a set.
+MAP_WORDS = 256
 #: Longer lists are compared in blocks inside tasks.
 CROWD = 64
 BLOCK = 1_000
@@ -68,6 +71,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+@functools.lru_cache(maxsize=8)
 def powers(base: int, n: int) -> np.ndarray:
     return np.concatenate([[np.uint64(1)], np.cumprod(np.full(n, base, np.uint64))])
 
@@ -83,8 +87,9 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
     # a word's letters are the digits of a number, moved to the place of the word's first letter
-    sums = np.add.reduceat(letters * powers(_BASE, len(data))[:-1], starts)
-    words = mixed(sums * powers(pow(_BASE, -1, 2**64), len(data))[starts])
+    longest = max(len(data), SLICE_BYTES)
+    sums = np.add.reduceat(letters * powers(_BASE, longest)[: len(data)], starts)
+    words = mixed(sums * powers(pow(_BASE, -1, 2**64), longest)[starts])
     return words, np.diff(np.searchsorted(starts, offsets))
 
 
@@ -115,6 +120,26 @@ def shingle_sets(texts: pa.Array, words_per_shingle: int) -> Iterator[tuple[np.n
         first = last
 
 
+def parity_maps(hashes: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> pa.ListArray:
+    """A bit map per set: each bit tells whether an odd number of the set's hashes falls on it.
+
+    Bits that differ between two maps need a shingle that only one of the sets
+    has, so their number is never above that of such shingles.  Maps have two
+    bits a shingle or more; a map folds into one of half the length.
+    """
+    words = 2 ** np.clip(np.ceil(np.log2(np.maximum(sizes, 1) / 32)), 0, np.log2(MAP_WORDS)).astype(np.int64)
+    begin = np.concatenate([[0], np.cumsum(words)])
+    odd = np.bincount(begin[own] * 64 + (hashes & (words[own] * 64 - 1)), minlength=begin[-1] * 64) & 1
+    return pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)))
+
+
+def folded(bits: Column, other: Column) -> Column:
+    """A bit map, at half its length if the other one is shorter; sets of similar sizes differ by one fold at most."""
+    half = F.size(bits) / 2
+    halved = F.transform(F.slice(bits, 1, half.cast("int")), lambda x, i: x.bitwiseXOR(F.get(bits, i + half.cast("int"))))
+    return F.when(F.size(bits) > F.size(other), halved).otherwise(bits)
+
+
 def common_shingles(docs: DataFrame, words_per_shingle: int) -> np.ndarray:
     """The upper halves of the hashes of common shingles, sorted; counted over all texts."""
     buckets = min(100_000, max(64, docs.count() // 2_000))
@@ -151,10 +176,10 @@ def common_shingles(docs: DataFrame, words_per_shingle: int) -> np.ndarray:
 
 
 def sketched(docs: DataFrame, common: np.ndarray, words_per_shingle: int, percent: int) -> DataFrame:
-    """id and row of docs with their sets' node (equal for equal sets), n, cells and `first`.
+    """id and row of docs with their sets' node (equal for equal sets), n, bits and `first`.
 
-    cells holds how many shingles lie in each hash range; `first` the
-    shingles of which any similar set has one among its own first.
+    bits is the parity map; `first` holds the shingles of which any similar
+    set has one among its own first.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
@@ -175,18 +200,17 @@ def sketched(docs: DataFrame, common: np.ndarray, words_per_shingle: int, percen
             for hashes, sizes in shingle_sets(batch["text"], words_per_shingle):
                 starts, own = np.concatenate([[0], np.cumsum(sizes)]), np.repeat(np.arange(len(sizes)), sizes)
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(hashes.view(np.uint64)))])
-                cells = np.bincount(own * CELLS + (hashes >> 58) + CELLS // 2, minlength=len(sizes) * CELLS)
                 yield pa.RecordBatch.from_pydict({
                     **{c: batch[c].slice(done, len(sizes)) for c in ("id", "row")},
                     "node": mixed(np.diff(sums[starts]) + sizes.astype(np.uint64)).view(np.int64),
                     "n": pa.array(sizes, pa.int32()),
-                    "cells": pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * CELLS, pa.int32()), pa.array(np.minimum(cells, 32_767), pa.int16())),
+                    "bits": parity_maps(hashes, sizes, own),
                     "first": first_ones(hashes, sizes, own, starts),
                 })
                 done += len(sizes)
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"id {kind}, row long, node long, n int, cells array<smallint>, first array<long>")
+    return docs.mapInArrow(sketch, f"id {kind}, row long, node long, n int, bits array<bigint>, first array<long>")
 
 
 def in_fragments(docs: DataFrame, words_per_shingle: int) -> DataFrame:
@@ -221,7 +245,7 @@ class Linker:
 
     def __init__(self, docs: DataFrame, sketches: DataFrame, words_per_shingle: int, percent: int):
         self.docs, self.words_per_shingle, self.percent = docs, words_per_shingle, percent
-        one_each = sketches.groupBy("node").agg(F.min_by(F.struct("row", "n", "cells"), "row").alias("one"))
+        one_each = sketches.groupBy("node").agg(F.min_by(F.struct("row", "n", "bits"), "row").alias("one"))
         self.shapes = one_each.select("node", "one.*").checkpoint()
 
     def parts(self, pairs: DataFrame) -> DataFrame:
@@ -239,10 +263,11 @@ class Linker:
         copies = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("tasks", F.lit(1)) - 1)).alias("task")
         spread = lambda rows: join_small(rows, often, "u", "left").select(*rows.columns, copies)
 
-        shape = lambda side: self.shapes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("cells").alias(f"cells_{side}"))
-        apart = F.aggregate(F.zip_with("cells_u", "cells_v", lambda a, b: F.abs(a - b)), F.lit(0), lambda total, x: total + x)
-        sizes = F.col("n_u") + F.col("n_v")
-        near = dealt.drop("tasks").join(shape("v"), "v").join(spread(shape("u")), ["u", "task"]).where(may_link(apart, sizes, self.percent))
+        shape = lambda side: self.shapes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}"))
+        u, v, sizes = F.col("bits_u"), F.col("bits_v"), F.col("n_u") + F.col("n_v")
+        apart = F.aggregate(F.zip_with(folded(u, v), folded(v, u), lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, x: total + x)
+        near = dealt.drop("tasks").join(shape("v"), "v").join(spread(shape("u")), ["u", "task"])
+        near = near.where(may_link(F.abs(F.col("n_u") - F.col("n_v")), sizes, self.percent)).where(may_link(apart, sizes, self.percent))
         near = near.select("u", "v", "task", sizes.alias("sizes")).checkpoint()
 
         parts = self.parts(near)
@@ -257,19 +282,22 @@ class Linker:
         lists = placed.groupBy("key").agg(
             F.min("root").alias("_a"), F.max("root").alias("_b"), F.count("*").alias("length"), F.mode("root").alias("main")
         )
-        return placed.join(lists.where("_a < _b and length > 2").select("key", "length", "main"), "key")
+        return placed.join(lists.where("_a < _b").select("key", "length", "main"), "key")
 
     def in_blocks(self, rows: DataFrame) -> DataFrame:
         """Pairs (u, v) of one list that lie in different components and may be similar."""
         percent = self.percent
 
         def compare(block: pd.DataFrame) -> pd.DataFrame:
-            left, right = block[block["is_left"]], block[~block["is_left"]]
             found = []
-            if len(left) and len(right):
-                cells, n, root, node = np.stack(right["cells"]).astype(int), right["n"].to_numpy(), right["root"].to_numpy(), right["node"].to_numpy()
-                for own in left.itertuples():
-                    near = may_link(np.abs(cells - own.cells).sum(1), n + own.n, percent) & (root != own.root)
+            block = block.assign(words=block["bits"].map(len))
+            for words, right in block[~block["is_left"]].groupby("words"):
+                maps, n, root, node = np.stack(right["bits"]), right["n"].to_numpy(), right["root"].to_numpy(), right["node"].to_numpy()
+                halves = maps[:, : words // 2] ^ maps[:, words // 2 :] if words > 1 else maps
+                for own in block[block["is_left"] & block["words"].isin([words // 2, words, words * 2])].itertuples():
+                    bits = own.bits[:words] ^ own.bits[words:] if own.words > words else own.bits
+                    apart = np.bitwise_count((halves if own.words < words else maps) ^ bits).sum(1, dtype=np.int64)
+                    near = may_link(np.maximum(apart, abs(n - own.n)), n + own.n, percent) & (root != own.root)
                     found += [(own.node, other) for other in node[near]]
             return pd.DataFrame(found, columns=["u", "v"], dtype="int64")
 
@@ -277,17 +305,19 @@ class Linker:
         rows = rows.join(self.shapes, "node").withColumns(
             {"own": F.pmod(F.xxhash64("node"), blocks), "other": F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))}
         )
-        columns = ["key", "node", "root", "n", "cells"]
+        columns = ["key", "node", "root", "n", "bits"]
         left = rows.where("root != main").select(*columns, F.col("own").alias("i"), F.col("other").alias("j"), F.lit(True).alias("is_left"))
         right = rows.select(*columns, F.col("other").alias("i"), F.col("own").alias("j"), F.lit(False).alias("is_left"))
         return left.union(right).groupBy("key", "i", "j").applyInPandas(compare, "u long, v long")
 
     def roots(self, members: DataFrame) -> DataFrame:
-        """node and root of all members (key, node) of lists; linked sets have the same root."""
+        """node and root of all members (key, node, leader, length) of lists; linked sets have the same root.
+
+        The leader is the smallest node of a list; lists of two are done after the first round.
+        """
         nodes = members.select("node").distinct().checkpoint()
-        leaders = members.groupBy("key").agg(F.min("node").alias("u"))
-        stars = members.join(leaders, "key").where("u < node").select("u", F.col("node").alias("v"))
-        edges = self.similar(stars)
+        edges = self.similar(members.where("leader < node").select(F.col("leader").alias("u"), F.col("node").alias("v")))
+        members = members.where("length > 2").select("key", "node").checkpoint()
         roots = components(nodes, edges)
 
         apart = self.still_apart(members, roots)
@@ -324,7 +354,8 @@ def join_similar(
     sketches = spark.read.parquet(folder)
 
     entries = sketches.select(F.explode("first").alias("key"), "node")
-    lists = entries.groupBy("key").agg(F.min("node").alias("_a"), F.max("node").alias("_b")).where("_a < _b").select("key")
+    lists = entries.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("_last"), F.count("*").alias("length"))
+    lists = lists.where("leader < _last").drop("_last")
     members = entries.join(lists, "key").distinct().checkpoint()
     met = sketches.join(members.select("node").distinct(), "node", "left_semi")
     roots = Linker(own, met, words_per_shingle, percent).roots(members)
