@@ -29,7 +29,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tokens import cut, slices, stands_alone
+from cohortlens.llm.tokens import cut, stands_alone
 from cohortlens.sources.storage import new_run, shared_root
 
 #: Id pairs whose counts are broadcast; about 20 bytes each.
@@ -39,7 +39,9 @@ HELD_COUNTS = 2_000_000
 #: A lone space between two other characters: both tokenizers can be applied to the parts alone.
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 #: Pieces that a worker remembers; about 300 bytes each.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 300_000
+#: Characters of text that are aligned together.
+SLICE_CHARS = 1_000_000
 
 COUNTED = "n_a long, n_b long, n_groups long, n_links long, groups string"
 
@@ -243,10 +245,12 @@ def align_tokens(
         aligner = Aligner(*shared.value)
         for batch in batches:
             done = 0
-            for texts in slices(batch.column("text").to_pylist()):
-                own = batch.slice(done, len(texts))
-                yield pa.RecordBatch.from_pydict({"row": own["row"], "id": own["id"], **aligner.align(texts)})
-                done += len(texts)
+            chars = np.cumsum(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+            while done < len(batch):
+                end = max(done + 1, int(np.searchsorted(chars, (chars[done - 1] if done else 0) + SLICE_CHARS, "right")))
+                own = batch.slice(done, end - done)
+                yield pa.RecordBatch.from_pydict({"row": own["row"], "id": own["id"], **aligner.align([t or "" for t in own["text"].to_pylist()])})
+                done = end
 
     folder = new_run(f"{shared_root(spark).rstrip('/')}/cohortlens/aligned_tokens")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
