@@ -14,8 +14,9 @@ whole set of a long text.
 
 A group of thousands of near copies is not compared pair by pair.  The
 members of a list are compared with one of them first; then those not yet
-linked with a member of the largest linked part; only members that are still
-in different parts are compared with each other.  Every pair that is left out
+linked with a member of the largest linked part, and with the few that their
+bit maps are closest to.  Only members that are still in different parts are
+compared with each other.  Every pair that is left out
 is in one component already.
 """
 
@@ -46,8 +47,10 @@ FRAGMENTS = 8
 #: Most words of 64 bits in the bit map of a set.
 MAP_WORDS = 256
 #: Longer lists are compared in blocks inside tasks.
-CROWD = 64
+CROWD = 16
 BLOCK = 1_000
+#: Sets that a set left over in a crowded list is compared with first.
+CLOSEST = 3
 #: Pairs of one text that a task verifies before they are split over several tasks.
 PAIRS_PER_TASK = 20_000
 #: Ids that are broadcast to find their texts; more are joined by a shuffle.
@@ -284,20 +287,26 @@ class Linker:
         )
         return placed.join(lists.where("_a < _b").select("key", "length", "main"), "key")
 
-    def in_blocks(self, rows: DataFrame) -> DataFrame:
-        """Pairs (u, v) of one list that lie in different components and may be similar."""
+    def in_blocks(self, rows: DataFrame, closest: int | None = None) -> DataFrame:
+        """Pairs (u, v) of one list that lie in different components and may be similar.
+
+        With `closest`, each set outside the main component is paired only with that many of a block, the likeliest.
+        """
         percent = self.percent
 
         def compare(block: pd.DataFrame) -> pd.DataFrame:
             found = []
             block = block.assign(words=block["bits"].map(len))
             for words, right in block[~block["is_left"]].groupby("words"):
-                maps, n, root, node = np.stack(right["bits"]), right["n"].to_numpy(), right["root"].to_numpy(), right["node"].to_numpy()
+                maps, n, root, node = np.stack(right["bits"]).view(np.uint64), right["n"].to_numpy(), right["root"].to_numpy(), right["node"].to_numpy()
                 halves = maps[:, : words // 2] ^ maps[:, words // 2 :] if words > 1 else maps
                 for own in block[block["is_left"] & block["words"].isin([words // 2, words, words * 2])].itertuples():
-                    bits = own.bits[:words] ^ own.bits[words:] if own.words > words else own.bits
+                    bits = own.bits.view(np.uint64)
+                    bits = bits[:words] ^ bits[words:] if own.words > words else bits
                     apart = np.bitwise_count((halves if own.words < words else maps) ^ bits).sum(1, dtype=np.int64)
-                    near = may_link(np.maximum(apart, abs(n - own.n)), n + own.n, percent) & (root != own.root)
+                    near = np.flatnonzero(may_link(np.maximum(apart, abs(n - own.n)), n + own.n, percent) & (root != own.root))
+                    if closest:
+                        near = near[np.argsort(apart[near], kind="stable")[:closest]]
                     found += [(own.node, other) for other in node[near]]
             return pd.DataFrame(found, columns=["u", "v"], dtype="int64")
 
@@ -325,6 +334,9 @@ class Linker:
         leaders = apart.where("root = main").groupBy("key").agg(drawn.alias("u"))
         edges = edges.union(self.similar(apart.where("root != main").join(leaders, "key").select("u", F.col("node").alias("v"))))
         roots = components(nodes, edges)
+        crowded = self.still_apart(members, roots).where(F.col("length") > CROWD)
+        edges = edges.union(self.similar(self.in_blocks(crowded, CLOSEST)))
+        roots = components(nodes, edges)
 
         apart = self.still_apart(members, roots).checkpoint()
         short = apart.where(F.col("length") <= CROWD).select("key", "node", "root")

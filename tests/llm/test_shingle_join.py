@@ -54,7 +54,7 @@ def test_components_of_the_documents_table(spark):
     assert found(document_links(spark, scale_dir("sf0.01")).collect()) == plain(texts)
 
 
-@pytest.mark.parametrize("crowd", [2, 64])
+@pytest.mark.parametrize("crowd", [2, 16])
 def test_large_groups_of_near_copies_and_shared_passages(spark, monkeypatch, crowd):
     monkeypatch.setattr(shingle_join, "CROWD", crowd)
     monkeypatch.setattr(shingle_join, "BLOCK", 40)
