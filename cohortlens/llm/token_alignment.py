@@ -34,12 +34,14 @@ from cohortlens.sources.storage import new_run, shared_root
 
 #: Id pairs whose counts are broadcast; about 20 bytes each.
 FREQUENT_PAIRS = 1_000_000
+#: Bytes that a task's table writer holds in memory.
+ROW_GROUP_BYTES = 16 * 2**20
 #: Partial counts that a task holds before it passes them on.
 HELD_COUNTS = 2_000_000
 #: A lone space between two other characters: both tokenizers can be applied to the parts alone.
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 #: Pieces that a worker remembers; about 300 bytes each.
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 800_000
 #: Characters of text that are aligned together.
 SLICE_CHARS = 1_000_000
 
@@ -255,7 +257,7 @@ def align_tokens(
     folder = new_run(f"{shared_root(spark).rstrip('/')}/cohortlens/aligned_tokens")
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     own = f"row long, id {rows.schema['id'].dataType.simpleString()}, {COUNTED}"
-    rows.mapInArrow(aligned, f"{own}, pairs array<long>, times array<int>").write.parquet(folder)
+    rows.mapInArrow(aligned, f"{own}, pairs array<long>, times array<int>").write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
     found = spark.read.parquet(folder)
 
     counts = pair_counts(found)
