@@ -1,17 +1,11 @@
 """Density clustering (DBSCAN) as Spark joins and aggregates.
 
-Neighbour search: points are placed on a grid of side eps over up to three
-of the feature columns, picked as the ones whose one-dimensional cells are
-least crowded.  One side of a self-join is copied into its own cell and half
-of the 3^m - 1 cells around it, the join runs on the cell key, and the exact
-distance over all the columns filters the candidates.  No pair within eps is lost, because a
-projection never increases distance, and the grid bounds the candidates
-without a nested-loop join.  A crowded cell would be a hot join key, so
-cells holding more than SALT_ROWS points are split into hashed buckets and
-the copies aimed at them repeated per bucket; every pair still meets once.
-
-Clusters: the connected components of the core points, found with the
-alternating large-star / small-star contraction (Kiveris et al., 2014),
+Neighbours are counted and linked inside bounded regions of space (see
+`cohortlens.operators.regions`), so no table of neighbour pairs arises.
+
+Clusters: each region joins its core points by union-find; points that lie in
+the border of several regions link their parts, whose connected components
+are found with the alternating large-star / small-star contraction (Kiveris et al., 2014),
 checkpointed each round.  Components are numbered by their smallest core
 customer_id; a non-core point takes the lowest number among its core
 neighbours, or -1.
@@ -19,7 +13,6 @@ neighbours, or -1.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -27,101 +20,23 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.joins import join_small
 from cohortlens.functions.ranking import dense_index
+from cohortlens.operators import regions
 from cohortlens.schemas import FEATURES
 from cohortlens.sources.storage import shared_root
 
 EPS = 0.8
 MIN_SAMPLES = 50
-GRID_COLUMNS = 3
-# Home points per join bucket before a crowded grid cell is split.
-SALT_ROWS = 20_000
 MAX_ROUNDS = 200
 
 
-def grid_columns(points: DataFrame, cols: Sequence[str], eps: float, n_grid: int = GRID_COLUMNS) -> list[str]:
-    """The n_grid columns whose eps-wide cells hold the fewest same-cell pairs."""
-    cols = list(cols)
-    if len(cols) <= n_grid:
-        return cols
-    cells = points.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("j"), F.floor(F.col(c) / F.lit(eps)).alias("cell")) for i, c in enumerate(cols)])
-        ).alias("s")
-    ).select("s.j", "s.cell")
-    crowd = cells.groupBy("j", "cell").count().groupBy("j").agg(F.sum(F.col("count") * F.col("count")).alias("pairs"))
-    ranked = sorted(crowd.collect(), key=lambda r: (r["pairs"], r["j"]))
-    return [cols[r["j"]] for r in ranked[:n_grid]]
-
-
-def half_neighbourhood(m: int) -> list[tuple[int, ...]]:
-    """The zero offset and the lexicographically positive half of the 3^m - 1 neighbour offsets."""
-    zero = (0,) * m
-    return [zero] + [o for o in itertools.product((-1, 0, 1), repeat=m) if o > zero]
-
+def eps_neighbour_pairs(points: DataFrame, eps: float = EPS, cols: Sequence[str] = FEATURES) -> DataFrame:
+    """customer_a < customer_b and their distance, for every pair within eps."""
+    return regions.neighbour_pairs(points, cols, eps)
 
-def eps_neighbour_pairs(
-    points: DataFrame, eps: float = EPS, cols: Sequence[str] = FEATURES, grid: Sequence[str] | None = None
-) -> DataFrame:
-    """customer_a < customer_b and their distance, for every pair within eps.
 
-    One side is copied into its own cell and the positive half of the
-    neighbouring cells only: a pair in two different cells then meets exactly
-    once (in the cell of whichever point the offset points back to), and a
-    pair within one cell meets twice and is kept in id order.  This halves
-    both the copies and the candidate pairs of a full 3^m neighbourhood.
-    """
-    cols = list(cols)
-    grid = list(grid) if grid else grid_columns(points, cols, eps)
-    m = len(grid)
-    base = points.select("customer_id", *cols, *[F.floor(F.col(g) / F.lit(eps)).alias(f"_g{i}") for i, g in enumerate(grid)])
-    keys = [f"_g{i}" for i in range(m)]
-    # Crowded cells are split: their home points spread over `_salts` buckets by a
-    # hash of customer_id, and the copies aimed at the cell are repeated once per bucket.
-    counts = base.groupBy(*keys).agg(F.count("*").alias("_n"))
-    hot = counts.where(F.col("_n") > F.lit(SALT_ROWS)).select(
-        *keys, F.ceil(F.col("_n") / F.lit(SALT_ROWS)).cast("int").alias("_salts")
-    )
-    base = join_small(base, hot, keys, "left").withColumn("_salts", F.coalesce(F.col("_salts"), F.lit(1)))
-    offsets = half_neighbourhood(m)
-    shifted = base.select(
-        "*",
-        F.explode(
-            F.array(*[F.struct(F.array(*[F.lit(x) for x in o]).alias("o"), F.lit(i == 0).alias("home")) for i, o in enumerate(offsets)])
-        ).alias("_off"),
-    )
-    b = shifted.select(
-        F.col("customer_id").alias("_id_b"),
-        F.col("_off.home").alias("_home"),
-        *[F.col(c).alias(f"{c}__b") for c in cols],
-        *[(F.col(f"_g{i}") + F.col("_off.o")[i]).alias(f"_g{i}") for i in range(m)],
-    ).drop("_salts")
-    b = join_small(b, hot, keys, "left").select(
-        "*", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)).alias("_salt")
-    )
-    a = base.select(
-        F.col("customer_id").alias("_id_a"),
-        *[F.col(c).alias(f"{c}__a") for c in cols],
-        *keys,
-        F.pmod(F.xxhash64("customer_id"), F.col("_salts")).cast("int").alias("_salt"),
-    )
-    joined = a.join(b.drop("_salts"), [*keys, "_salt"], "inner").where(~F.col("_home") | (F.col("_id_a") < F.col("_id_b")))
-    sq = None
-    for c in cols:
-        d = (F.col(f"{c}__a") - F.col(f"{c}__b")) * (F.col(f"{c}__a") - F.col(f"{c}__b"))
-        sq = d if sq is None else sq + d
-    dist = F.sqrt(sq)
-    return joined.select(
-        F.least("_id_a", "_id_b").alias("customer_a"), F.greatest("_id_a", "_id_b").alias("customer_b"), dist.alias("distance")
-    ).where(F.col("distance") <= F.lit(eps))
-
-
-def core_degrees(points: DataFrame, pairs: DataFrame, min_samples: int = MIN_SAMPLES) -> DataFrame:
+def core_degrees(points: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES, cols: Sequence[str] = FEATURES) -> DataFrame:
     """customer_id, n_neighbours (itself included) and is_core, for every point."""
-    ends = pairs.select(F.col("customer_a").alias("customer_id")).unionAll(pairs.select(F.col("customer_b").alias("customer_id")))
-    counts = ends.groupBy("customer_id").agg(F.count("*").alias("_k"))
-    out = points.select("customer_id").join(counts, "customer_id", "left")
-    n = (F.coalesce(F.col("_k"), F.lit(0)) + F.lit(1)).cast("long")
-    return out.select("customer_id", n.alias("n_neighbours"), (n >= F.lit(min_samples)).alias("is_core"))
+    return regions.neighbour_counts(points, cols, eps).withColumn("is_core", F.col("n_neighbours") >= F.lit(min_samples))
 
 
 def _edge_signature(edges: DataFrame) -> tuple:
@@ -179,45 +94,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
 
 
 def dbscan_labels(
-    points: DataFrame,
-    eps: float = EPS,
-    min_samples: int = MIN_SAMPLES,
-    cols: Sequence[str] = FEATURES,
-    pairs: DataFrame | None = None,
+    points: DataFrame, eps: float = EPS, min_samples: int = MIN_SAMPLES, cols: Sequence[str] = FEATURES
 ) -> DataFrame:
     """customer_id and cluster (-1 for noise) for every point."""
     shared_root(points.sparkSession)
-    if pairs is None:
-        pairs = eps_neighbour_pairs(points, eps, cols)
-    pairs = pairs.select("customer_a", "customer_b").checkpoint()
-    degrees = core_degrees(points, pairs, min_samples).checkpoint()
-    core = degrees.where("is_core").select(F.col("customer_id").alias("node"))
-    if core.limit(1).count() == 0:
+    points = points.select("customer_id", *cols).checkpoint()
+    degrees = core_degrees(points, eps, min_samples, cols).select("customer_id", "is_core").checkpoint()
+    if degrees.where("is_core").isEmpty():
         return points.select("customer_id", F.lit(-1).cast("int").alias("cluster"))
-    core_a = core.withColumnRenamed("node", "customer_a")
-    core_b = core.withColumnRenamed("node", "customer_b")
-    core_edges = pairs.join(core_a, "customer_a", "left_semi").join(core_b, "customer_b", "left_semi").select(
-        F.col("customer_a").alias("u"), F.col("customer_b").alias("v")
-    )
-    comps = connected_components(core, core_edges)
+    parts = regions.linked_cores(points.join(degrees, "customer_id"), cols, eps).checkpoint()
+    core = degrees.where("is_core").select(F.col("customer_id").alias("node"))
+    comps = connected_components(core, parts.where("is_core").select(F.col("customer_id").alias("u"), F.col("root").alias("v")))
     numbers = dense_index(comps, "root", "cluster")
-    core_labels = join_small(comps, numbers, "root").select(F.col("node").alias("customer_id"), "cluster")
-    # border points: lowest cluster number among core neighbours
-    both = pairs.unionAll(pairs.select(F.col("customer_b").alias("customer_a"), F.col("customer_a").alias("customer_b")))
-    border = (
-        both.join(core_labels.withColumnRenamed("customer_id", "customer_b"), "customer_b")
-        .join(core_labels.select(F.col("customer_id").alias("customer_a")), "customer_a", "left_anti")
-        .groupBy("customer_a")
-        .agg(F.min("cluster").alias("_border"))
-        .withColumnRenamed("customer_a", "customer_id")
-    )
-    out = (
-        points.select("customer_id")
-        .join(core_labels, "customer_id", "left")
-        .join(border, "customer_id", "left")
-    )
-    label = F.coalesce(F.col("cluster"), F.col("_border"), F.lit(-1)).cast("int")
-    return out.select("customer_id", label.alias("cluster"))
+    core_labels = join_small(comps, numbers, "root").select("node", "cluster").checkpoint()
+    # a border point takes the lowest cluster number among its core neighbours
+    border = parts.where("not is_core").join(core_labels, F.col("root") == F.col("node")).groupBy("customer_id").agg(F.min("cluster").alias("cluster"))
+    found = core_labels.withColumnRenamed("node", "customer_id").unionByName(border)
+    label = F.coalesce(F.col("cluster"), F.lit(-1)).cast("int")
+    return points.select("customer_id").join(found, "customer_id", "left").select("customer_id", label.alias("cluster"))
 
 
 def census(labels: DataFrame) -> DataFrame:

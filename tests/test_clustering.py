@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators import dbscan, kmeans, projection, quality
+from cohortlens.operators import dbscan, kmeans, projection, quality, regions
 
 
 def one_d(spark, values, clusters):
@@ -91,9 +91,9 @@ def test_dbscan_border_point_takes_lowest_cluster(spark):
     assert [r.cluster for r in out.collect()] == [0, 0, 0, 0, 0, 1, 1, 1, 1, -1]
 
 
-@pytest.mark.parametrize("salt_rows", [20_000, 7])
-def test_eps_pairs_match_brute_force(spark, monkeypatch, salt_rows):
-    monkeypatch.setattr(dbscan, "SALT_ROWS", salt_rows)
+@pytest.mark.parametrize("region_points", [10_000, 7])
+def test_eps_pairs_match_brute_force(spark, monkeypatch, region_points):
+    monkeypatch.setattr(regions, "REGION_POINTS", region_points)
     rng = np.random.default_rng(2)
     X = rng.normal(size=(250, 5))
     cols = list("abcde")
@@ -148,3 +148,23 @@ def test_davies_bouldin_in_many_blocks_equals_one(spark, monkeypatch):
     in_tasks = quality.davies_bouldin(df, ["a", "b"]).collect()[0]
     assert in_tasks.n_clusters == whole.n_clusters == 12
     assert in_tasks.davies_bouldin == pytest.approx(whole.davies_bouldin, rel=1e-12)
+
+
+@pytest.mark.parametrize("region_points", [10_000, 60, 9])
+def test_density_clusters_across_region_borders(spark, monkeypatch, region_points):
+    monkeypatch.setattr(regions, "REGION_POINTS", region_points)
+    rng = np.random.default_rng(5)
+    ring = np.linspace(0, 2 * np.pi, 200)
+    x = np.concatenate([np.stack([4 * np.cos(ring), 4 * np.sin(ring)], 1), rng.normal(scale=0.4, size=(120, 2)), rng.uniform(-9, 9, (60, 2))])
+    ids = rng.permutation(len(x)) * 3
+    df = spark.createDataFrame([(int(i), *map(float, p)) for i, p in zip(ids, x)], "customer_id long, a double, b double")
+    got = {r.customer_id: r.cluster for r in dbscan.dbscan_labels(df, 0.6, 6, ["a", "b"]).collect()}
+
+    near = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1)) <= 0.6
+    core = near.sum(1) >= 6
+    root = np.where(core, ids, len(x) * 3)
+    for _ in x:
+        root = np.where(core, np.where(near & core[None], root[None], len(x) * 3).min(1), root)
+    number = {r: k for k, r in enumerate(sorted(set(root[core])))}
+    want = {int(i): min([number[r] for r in root[near[k] & core]], default=-1) for k, i in enumerate(ids)}
+    assert len(number) > 1 and got == want
