@@ -8,6 +8,8 @@ input split before the shuffle.  The snapshot date is a scalar subquery.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,15 +76,15 @@ def customer_demographics(txns: DataFrame, order_col: str | Column = "txn_id") -
     return _customers(txns).groupBy("customer_id").agg(*_demographic_aggs(order))
 
 
-def feature_state(txns: DataFrame, order_col: str | Column = "txn_id") -> DataFrame:
-    """Per-customer aggregate of everything but recency, which needs the snapshot.
+def feature_state(txns: DataFrame, order_col: str | Column = "txn_id", by: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """Per-customer aggregate (or per `by`) of everything but recency, which needs the snapshot.
 
     `_last_date` is the customer's latest transaction_date.  Rows with a null
     customer_id are kept as one group, so the snapshot can be read from the
     state alone.
     """
     order = F.col(order_col) if isinstance(order_col, str) else order_col
-    return txns.groupBy("customer_id").agg(*_rfm_aggs(), *_behavioural_aggs(), *_demographic_aggs(order))
+    return txns.groupBy(*by).agg(*_rfm_aggs(), *_behavioural_aggs(), *_demographic_aggs(order))
 
 
 def features_from_state(state: DataFrame, snapshot: Column) -> DataFrame:

@@ -70,17 +70,18 @@ def standardize(
     cols: Sequence[str] = FEATURES,
     by: Sequence[str] = (),
     keep: Sequence[str] = ("customer_id",),
+    fit_on: DataFrame | None = None,
 ) -> DataFrame:
     """Replaces each feature by its z-score; keeps the `keep` and `by` columns.
 
     Global statistics are one row of 4 x features numbers and are applied as
     literals.  Per-segment statistics are one row per segment and are joined
-    on the segment key.
+    on the segment key.  Global statistics can come from other rows, `fit_on`.
     """
     by = list(by)
     keep = [k for k in keep if k not in by]
     if not by:
-        row = scaling_stats(df, cols).collect()[0]
+        row = scaling_stats(df if fit_on is None else fit_on, cols).collect()[0]
         zs = []
         for c in cols:
             mean, sd, lo, hi = (row[f"{c}__{s}"] for s in ("mean", "sd", "min", "max"))

@@ -151,8 +151,10 @@ def centres_by_feature(centres: DataFrame, cols: Sequence[str] = FEATURES) -> di
     return out
 
 
-def assign_to_centres(points: DataFrame, centres: dict[int, list[float]], cols: Sequence[str] = FEATURES) -> DataFrame:
-    """customer_id, nearest centre's cluster and the distance to it; lowest cluster wins a tie.
+def assign_to_centres(
+    points: DataFrame, centres: dict[int, list[float]], cols: Sequence[str] = FEATURES, keep: Sequence[str] = ("customer_id",)
+) -> DataFrame:
+    """customer_id (or the columns to keep), nearest centre's cluster and the distance to it; lowest cluster wins a tie.
 
     Centres are one short vector per segment and enter the plan as literals.
     """
@@ -166,7 +168,7 @@ def assign_to_centres(points: DataFrame, centres: dict[int, list[float]], cols:
         candidates.append(F.struct(sq.alias("sq"), F.lit(cluster).alias("cluster")))
     best = F.array_min(F.array(*candidates))
     return points.select(
-        "customer_id",
+        *keep,
         best["cluster"].cast("int").alias("cluster"),
         F.sqrt(best["sq"]).alias("distance"),
     )

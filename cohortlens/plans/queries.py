@@ -430,20 +430,19 @@ def density_segment_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def eps_neighbour_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     from cohortlens.operators import dbscan
 
-    return dbscan.eps_neighbour_pairs(_z_complete(spark, data_dir))
+    return dbscan.eps_neighbour_pairs(_z_complete(spark, data_dir).checkpoint())
 
 
 def dbscan_core_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     from cohortlens.operators import dbscan
 
-    z = _z_complete(spark, data_dir).checkpoint()
-    return dbscan.core_degrees(z, dbscan.eps_neighbour_pairs(z))
+    return dbscan.core_degrees(_z_complete(spark, data_dir).checkpoint())
 
 
 def dbscan_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     from cohortlens.operators import dbscan
 
-    return dbscan.dbscan_labels(_z_complete(spark, data_dir).checkpoint())
+    return dbscan.dbscan_labels(_z_complete(spark, data_dir))
 
 
 def dbscan_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -572,3 +571,39 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     from cohortlens.operators import campaigns
 
     return campaigns.segment_migration(tables.read_table(spark, data_dir, "segment_runs"))
+
+
+# ---------------------------------------------------------------- history
+
+
+def contact_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every campaign contact with its outcome and the customer's features as known when contacted."""
+    from cohortlens.plans import tasks
+
+    return tasks.contact_time_training_task(
+        spark,
+        tables.catalog_table(spark, data_dir, "bank_txns"),
+        tables.campaign_responses(spark, data_dir),
+        storage.work_dir(spark, data_dir, "contact_time_training_set"),
+    )
+
+
+def campaign_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC of the segment models on the latest campaign, trained on the campaigns before it."""
+    from cohortlens.operators import history
+
+    centres = scoring.centres_by_feature(tables.segment_centres(spark, data_dir))
+    return history.backtest_campaign(contact_time_training_set(spark, data_dir), centres)
+
+
+def backfill_segment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments of the weekly runs that were missed, from transactions as known at that time."""
+    from cohortlens.plans import tasks
+
+    return tasks.backfill_segment_runs(
+        spark,
+        tables.catalog_table(spark, data_dir, "bank_txns"),
+        tables.read_table(spark, data_dir, "segment_runs"),
+        tables.segment_centres(spark, data_dir),
+        storage.work_dir(spark, data_dir, "segment_runs"),
+    )

@@ -379,3 +379,54 @@ worst AS (
 SELECT CASE WHEN (SELECT count(*) FROM cen) >= 2 AND (SELECT sum(n_customers) FROM cen) >= 2
             THEN (SELECT avg(r) FROM worst) END AS davies_bouldin,
        (SELECT count(*) FROM cen) AS n_clusters"""
+
+_MEASURES = """count(transaction_date) AS frequency,
+       coalesce(sum(amount), 0.0) AS monetary,
+       avg(amount) AS avg_txn_amount,
+       coalesce(stddev_samp(amount), 0.0) AS std_txn_amount,
+       avg(CASE WHEN channel = 'digital' THEN 1.0 ELSE 0.0 END) AS digital_ratio,
+       count(DISTINCT product_type) AS unique_products,
+       avg(balance) AS avg_balance,
+       arg_min(age, txn_id) FILTER (WHERE age IS NOT NULL) AS age,
+       arg_min(tenure_months, txn_id) FILTER (WHERE tenure_months IS NOT NULL) AS tenure_months"""
+
+
+def _as_known(times: str, at: str) -> str:
+    """Rows of the table of times with the transactions current then, by looking for a later load."""
+    return f"""known AS (
+  SELECT * FROM {times} c JOIN (SELECT DISTINCT ON (txn_id, loaded_at) * FROM bank_txns) t
+    ON t.loaded_at <= c.{at} AND t.transaction_date <= c.{at} AND t.transaction_date > c.{at} - INTERVAL 12 MONTH
+  WHERE NOT EXISTS (SELECT 1 FROM bank_txns l WHERE l.txn_id = t.txn_id AND l.loaded_at > t.loaded_at AND l.loaded_at <= c.{at}))"""
+
+
+CONTACT_TIME_TRAINING_SET_SQL = _with(
+    """contacts AS (
+  SELECT DISTINCT ON (response_id) response_id, customer_id AS contacted, campaign_id, contacted_at, responded
+  FROM campaign_responses WHERE customer_id IS NOT NULL AND responded IS NOT NULL)""",
+    _as_known("contacts", "contacted_at").replace("\n  WHERE", " AND t.customer_id = c.contacted\n  WHERE"),
+) + f"""
+SELECT response_id, contacted AS customer_id, campaign_id, contacted_at,
+       CAST((epoch_us(contacted_at) - epoch_us(max(transaction_date))) // 86400000000 AS BIGINT) AS recency,
+       {_MEASURES}, responded
+FROM known GROUP BY response_id, contacted, campaign_id, contacted_at, responded"""
+
+BACKFILL_SEGMENT_RUNS_SQL = _with(
+    """ends AS (SELECT min(assigned_at) AS a, max(assigned_at) AS b FROM segment_runs)""",
+    """due AS (
+  SELECT unnest(generate_series(date_trunc('week', a) + INTERVAL 6 HOUR, b, INTERVAL 7 DAY)) AS assigned_at FROM ends)""",
+    """missed AS (
+  SELECT * FROM due WHERE assigned_at >= (SELECT a FROM ends) AND NOT EXISTS (
+    SELECT 1 FROM segment_runs r WHERE r.assigned_at >= due.assigned_at AND r.assigned_at < due.assigned_at + INTERVAL 7 DAY))""",
+    _as_known("missed", "assigned_at"),
+    f"""feats AS (
+  SELECT assigned_at, customer_id, max(transaction_date) AS latest, {_MEASURES} FROM known GROUP BY assigned_at, customer_id)""",
+    f"""complete AS (
+  SELECT * FROM (SELECT * EXCLUDE latest,
+           (epoch_us(max(latest) OVER (PARTITION BY assigned_at)) - epoch_us(latest)) // 86400000000 AS recency FROM feats)
+  WHERE customer_id IS NOT NULL AND {_ALL_PRESENT})""",
+    f"st AS (SELECT assigned_at AS st_at, {_STATS_COLS} FROM complete GROUP BY assigned_at)",
+    f"z AS (SELECT assigned_at, customer_id, {_Z_COLS} FROM complete JOIN st ON assigned_at = st_at)",
+    f"""apart AS (
+  SELECT assigned_at, customer_id, cluster,
+         {" + ".join(f"({f} - centre[list_position(feature_names, '{f}')]) ** 2" for f in FEATURES)} AS d FROM z, segment_centres)""",
+) + "SELECT assigned_at, customer_id, arg_min(cluster, (d, cluster)) AS cluster FROM apart GROUP BY assigned_at, customer_id"

@@ -55,6 +55,34 @@ def extract_features_task(
     return storage.stage_parquet(features.customer_features(window), features_path)
 
 
+def contact_time_training_task(spark: SparkSession, txns_table: str, responses: DataFrame, training_path: str) -> DataFrame:
+    """The training table without hindsight, from transactions of a catalog table; replaces the staged one."""
+    from cohortlens.operators.history import features_at_contacts
+    from cohortlens.sources.tables import read_transactions_table
+
+    storage.shared_root(spark)
+    return storage.stage_parquet(features_at_contacts(read_transactions_table(spark, txns_table), responses), training_path)
+
+
+def backfill_segment_runs(spark: SparkSession, txns_table: str, runs: DataFrame, centres: DataFrame, runs_path: str) -> DataFrame:
+    """Segments of the missed weekly runs, staged together with the published ones.
+
+    The staged table of runs is replaced as a whole, so a rerun adds no rows.
+    """
+    from cohortlens.operators.history import missed_runs, segments_at
+    from cohortlens.operators.scoring import centres_by_feature
+    from cohortlens.sources.tables import read_transactions_table
+
+    storage.shared_root(spark)
+    published = [r["assigned_at"] for r in runs.select("assigned_at").distinct().collect()]  # one per weekly run
+    missed = missed_runs(published)
+    log.info("missed runs: %s", missed)
+    filled = segments_at(read_transactions_table(spark, txns_table), missed, centres_by_feature(centres)).checkpoint()
+    columns = ["customer_id", "cluster", "assigned_at"]
+    storage.stage_parquet(runs.select(*columns).distinct().unionByName(filled.select(*columns)), runs_path)
+    return filled
+
+
 def cluster_and_profile_task(
     spark: SparkSession,
     features_table: DataFrame,

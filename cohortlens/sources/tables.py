@@ -8,9 +8,12 @@ Parquet scan.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.sources.storage import source_tag
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table `name` inside data_dir (a Parquet file or folder)."""
@@ -27,6 +30,14 @@ def read_transactions_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.table(table)
 
 
+def catalog_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The catalog's name for table `name` of data_dir; the table is entered there when it is missing."""
+    entry = re.sub(r"\W", "_", f"{name}_{source_tag(data_dir)}").lower()
+    if not spark.catalog.tableExists(entry):
+        spark.catalog.createTable(entry, path=table_path(data_dir, name), source="parquet")
+    return entry
+
+
 def bank_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bank_txns")
 

@@ -18,6 +18,7 @@ TABLES = [
     "segment_labels",
     "segment_centres",
     "segment_models",
+    "segment_runs",
 ]
 
 
