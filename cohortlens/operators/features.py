@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.expressions import all_not_null, null_column_names, whole_days
@@ -87,6 +87,46 @@ def feature_state(txns: DataFrame, order_col: str | Column = "txn_id", by: Seque
     return txns.groupBy(*by).agg(*_rfm_aggs(), *_behavioural_aggs(), *_demographic_aggs(order))
 
 
+def partial_state(txns: DataFrame, by: Sequence[str], order_col: str = "txn_id") -> DataFrame:
+    """Aggregates per `by` from which merge_partials makes the feature state of their union."""
+    first = lambda c: F.min(F.when(F.col(c).isNotNull(), F.struct(F.col(order_col).alias("at"), F.col(c).alias("value"))))
+    return txns.groupBy(*by).agg(
+        F.max("transaction_date").alias("last_date"),
+        F.count("transaction_date").alias("n_dates"),
+        F.sum("amount").alias("amounts"),
+        F.count("amount").alias("n_amounts"),
+        F.regr_sxx("amount", "amount").alias("amount_spread"),  # squared deviations from the mean, summed up
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("channel") == DIGITAL_CHANNEL).alias("n_digital"),
+        F.collect_set("product_type").alias("products"),
+        F.sum("balance").alias("balances"),
+        F.count("balance").alias("n_balances"),
+        first("age").alias("first_age"),
+        first("tenure_months").alias("first_tenure"),
+    )
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """The feature state of each customer_id from the partial aggregates of its transactions."""
+    whole = Window.partitionBy("customer_id")
+    mean = F.try_divide(F.sum("amounts").over(whole), F.sum("n_amounts").over(whole))
+    from_mean = F.coalesce(F.try_divide("amounts", "n_amounts") - F.col("_mean"), F.lit(0.0))
+    n = F.sum("n_amounts")
+    spread = F.sum(F.coalesce("amount_spread", F.lit(0.0)) + F.col("n_amounts") * from_mean * from_mean)
+    return partials.withColumn("_mean", mean).groupBy("customer_id").agg(
+        F.max("last_date").alias("_last_date"),
+        F.sum("n_dates").alias("frequency"),
+        F.coalesce(F.sum("amounts"), F.lit(0.0)).alias("monetary"),
+        F.try_divide(F.sum("amounts"), n).alias("avg_txn_amount"),
+        F.when(n > 1, F.sqrt(spread / F.greatest(n - 1, F.lit(1)))).otherwise(0.0).alias("std_txn_amount"),
+        (F.sum("n_digital") / F.sum("n_rows")).alias("digital_ratio"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("products")))).cast("long").alias("unique_products"),
+        F.try_divide(F.sum("balances"), F.sum("n_balances")).alias("avg_balance"),
+        F.min("first_age")["value"].alias("age"),
+        F.min("first_tenure")["value"].alias("tenure_months"),
+    )
+
+
 def features_from_state(state: DataFrame, snapshot: Column) -> DataFrame:
     """The ten features of each non-null customer from feature_state rows."""
     customers = state.where(F.col("customer_id").isNotNull())

@@ -5,7 +5,7 @@ through the driver.  The shared location is the cluster's checkpoint folder
 (`spark.checkpoint.dir`); a session without one gets a folder under its
 warehouse, so the same code runs in tests and on a cluster.
 
-Every write goes to a new run folder (`<table>/run-<time>-<id>`) and nothing
+Every write goes to a new run folder (`<table>/run-v<number>`) and nothing
 is deleted: a rerun makes a newer run the current version of the table, and
 readers take the newest run.  Old runs stay until the platform's retention
 removes them.
@@ -16,8 +16,6 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,22 +55,41 @@ def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([root, "cohortlens", source_tag(data_dir), *parts])
 
 
+def _folder(path: str):
+    """The Hadoop path and file system of a folder."""
+    spark = SparkSession.active()
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def new_run(path: str) -> str:
-    """A fresh run folder under path; run names sort by creation time."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time() % 1:.6f}"[1:]
-    return f"{path.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+    """A fresh run folder under path; run names sort in the order in which they were asked for.
+
+    Numbers rise by one and are claimed by creating a file in the table's
+    log, which succeeds for one writer only, so clocks play no part.
+    """
+    log, fs = _folder(f"{path.rstrip('/')}/_log")
+    taken = [s.getPath().getName() for s in fs.listStatus(log)] if fs.exists(log) else []
+    number = max((int(name) for name in taken if name.isdigit()), default=0) + 1
+    fs.mkdirs(log)
+    while not fs.createNewFile(_folder(f"{path.rstrip('/')}/_log/{number:012d}")[0]):
+        number += 1
+    return f"{path.rstrip('/')}/run-v{number:012d}"
+
+
+def finished_runs(spark: SparkSession, path: str) -> list[str]:
+    """All finished run folders under path, oldest first."""
+    root, fs = _folder(path)
+    if not fs.exists(root):
+        return []
+    runs = [st.getPath() for st in fs.listStatus(root) if st.isDirectory() and st.getPath().getName().startswith("run-")]
+    done = [r for r in runs if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(r, "_SUCCESS"))]
+    return [r.toString() for r in sorted(done, key=lambda r: r.getName())]
 
 
 def latest_run(spark: SparkSession, path: str) -> str | None:
     """The newest run folder under path, or None when nothing was written there."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    runs = [st.getPath() for st in fs.listStatus(hpath) if st.isDirectory() and st.getPath().getName().startswith("run-")]
-    done = [r for r in runs if fs.exists(jvm.org.apache.hadoop.fs.Path(r, "_SUCCESS"))]
-    return max(done, key=lambda r: r.getName()).toString() if done else None
+    return next(reversed(finished_runs(spark, path)), None)
 
 
 def read_staged(spark: SparkSession, path: str) -> DataFrame:

@@ -13,14 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.features import feature_state, features_from_state
-from cohortlens.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
-from cohortlens.sources.storage import shared_root
+from cohortlens.operators.features import feature_state, features_from_state, merge_partials, partial_state
+from cohortlens.schemas import TRANSACTIONS
+from cohortlens.sources.storage import finished_runs, new_run, shared_root
 from cohortlens.streaming.buckets import read_buckets, write_buckets
-from cohortlens.streaming.upsert import merge_into_current, read_current, write_current
+from cohortlens.streaming.upsert import TXN_BUCKET_WIDTH, merge_into_current, read_current, txn_bucket, write_current
 
-# Partitions of the per-customer feature state.
-CUSTOMER_BUCKETS = 64
+# Change sets of the feature state after which all of it is written once.
+CHANGE_SETS = 50
+# Ends the name of a change set that holds all customers.
+WHOLE = "-whole"
 
 
 def transaction_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -65,8 +67,24 @@ def stream_transaction_upsert(
     return read_current(spark, sink)
 
 
-def _bucket(c, buckets: int = CUSTOMER_BUCKETS):
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+def stored_states(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest feature state of every customer, from the change sets at path; None before the first."""
+    runs = finished_runs(spark, path)
+    if not runs:
+        return None
+    since = max((i for i, run in enumerate(runs) if run.endswith(WHOLE)), default=0)
+    changes = spark.read.parquet(*runs[since:])
+    latest = changes.groupBy("customer_id").agg(F.max_by(F.struct(*changes.columns), "change").alias("s")).select("s.*")
+    return latest.where("frequency is not null").drop("change")
+
+
+def write_changes(spark: SparkSession, states: DataFrame, path: str) -> None:
+    """Adds a change set; after CHANGE_SETS of them, one that holds all customers."""
+    runs = finished_runs(spark, path)
+    number = F.lit(len(runs)).alias("change")
+    states.select("*", number).write.parquet(new_run(path))
+    if len(runs) % CHANGE_SETS == CHANGE_SETS - 1:
+        stored_states(spark, path).select("*", number).write.parquet(new_run(path) + WHOLE)
 
 
 def stream_customer_features(
@@ -76,59 +94,41 @@ def stream_customer_features(
     state_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    customer_buckets: int = CUSTOMER_BUCKETS,
+    width: int = TXN_BUCKET_WIDTH,
 ) -> DataFrame:
     """Keeps the ten customer features current from the transaction stream.
 
-    Three tables are kept: the current transactions by txn_id range (to find
-    the version a load replaces), the same rows by customer bucket
-    (`<state_path>/by_customer`), and the per-customer feature state by
-    customer bucket (`<state_path>/features`).  Per micro-batch: merge the
-    loads, find the customers whose transactions changed (owners of the new
-    versions and of the replaced ones), rebuild only their customer buckets
-    from the stored bucket rows, recompute those buckets' feature state, and
-    write the txn_id-range table last, so a batch replayed after a stop
-    finds the versions it replaces.  Each rewritten bucket carries one marker
-    row, so a bucket whose last transaction moved away is still replaced.
-    The returned features apply the latest snapshot date to the state.
-    customer_buckets must stay the same for the life of a state folder; more
-    buckets make each micro-batch rewrite a smaller share of the state.
+    Three tables are kept: the current transactions by txn_id range, partial
+    aggregates per txn_id range and customer (`<state_path>/partials`), and
+    the feature state of every customer as change sets
+    (`<state_path>/features`).  A micro-batch renews the partial aggregates of
+    the ranges it touches, which takes back what replaced versions had added,
+    and writes the feature state of the customers whose transactions changed
+    and of no others.  The current transactions are written last, so a batch
+    replayed after a stop finds the versions it replaces.  width, the ids per
+    range, must stay the same for the life of a state folder.
     """
     shared_root(spark)
-    by_customer = f"{state_path}/by_customer"
-    features_path = f"{state_path}/features"
+    partials_path, features_path = f"{state_path}/partials", f"{state_path}/features"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merged, before = merge_into_current(spark, batch, current_path, keep_replaced=True, write=False)
+        merged, before = merge_into_current(spark, batch, current_path, width, keep_replaced=True, write=False)
         ids = batch.select("txn_id").distinct().checkpoint()
-        new_rows = merged.join(ids, "txn_id", "left_semi").select(*TRANSACTION_COLUMNS)
-        owners = new_rows.select("customer_id")
+        owners = merged.join(ids, "txn_id", "left_semi").select("customer_id")
         if before is not None:
-            owners = owners.unionByName(before.join(ids, "txn_id", "left_semi").select("customer_id"))
-        cbs = sorted(r[0] for r in owners.select(_bucket(F.col("customer_id"), customer_buckets).alias("b")).distinct().collect())
-        fresh = new_rows.withColumn("_cb", _bucket(F.col("customer_id"), customer_buckets)).withColumn("_marker", F.lit(False))
-        markers = spark.createDataFrame([(b,) for b in cbs], "_cb int").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in TRANSACTIONS.fields], "_cb", F.lit(True).alias("_marker")
-        )
-        content = fresh.unionByName(markers)
-        stored = read_buckets(spark, by_customer, cbs)
-        if stored is not None:
-            content = stored.where(~F.col("_marker")).join(ids, "txn_id", "left_anti").select(*content.columns).unionByName(content)
-        content = content.checkpoint()
-        write_buckets(content, by_customer, F.col("_cb"), F.col("txn_id"))
-        rows = content.where(~F.col("_marker")).drop("_cb", "_marker")
-        state = feature_state(rows).withColumn("_cb", _bucket(F.col("customer_id"), customer_buckets)).withColumn("_marker", F.lit(False))
-        state_markers = state.sparkSession.createDataFrame([(b,) for b in cbs], "_cb int").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in state.schema.fields if f.name not in ("_cb", "_marker")],
-            "_cb",
-            F.lit(True).alias("_marker"),
-        )
-        write_buckets(state.unionByName(state_markers), features_path, F.col("_cb"), F.col("customer_id"))
-        write_current(merged, current_path)
+            owners = owners.union(before.join(ids, "txn_id", "left_semi").select("customer_id"))
+        owners = owners.select(F.col("customer_id").alias("_owner")).distinct().checkpoint()
+        partials = partial_state(merged.withColumn("_range", txn_bucket(width)), ["_range", "customer_id"])
+        write_buckets(partials, partials_path, F.col("_range"), F.col("customer_id"))
+        same = F.col("customer_id").eqNullSafe(F.col("_owner"))
+        states = merge_partials(read_buckets(spark, partials_path).join(owners, same, "left_semi"))
+        # a customer whose last transaction moved away keeps a row without values
+        changed = owners.join(states, same, "left").select(F.col("_owner").alias("customer_id"), *[c for c in states.columns if c != "customer_id"])
+        write_changes(spark, changed, features_path)
+        write_current(merged, current_path, width)
 
     _run(transaction_stream(spark, source, max_files_per_trigger), apply, checkpoint)
-    stored = read_buckets(spark, features_path)
-    if stored is None:
+    state = stored_states(spark, features_path)
+    if state is None:
         return features_from_state(feature_state(spark.createDataFrame([], TRANSACTIONS)), F.lit(None).cast("timestamp_ntz"))
-    state = stored.where(~F.col("_marker")).drop("_cb", "_marker")
     return features_from_state(state, state.select(F.max("_last_date")).scalar())

@@ -49,3 +49,14 @@ def test_publish_replaces_table(spark):
     assert storage.publish_scores(df, table) == 2
     assert storage.publish_scores(df.where(F.col("customer_id") == 1), table) == 1
     assert spark.read.table(table).count() == 1
+
+
+def test_runs_are_numbered_in_the_order_of_writes(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    old = f"{path}/run-20260105T060000.123456-0a1b2c3d"
+    spark.range(1).write.parquet(old)
+    assert storage.latest_run(spark, path) == f"file:{old}"
+    for n in range(2, 13):
+        storage.stage_parquet(spark.range(n), path) if n > 10 else storage.new_run(path)
+    assert storage.read_staged(spark, path).count() == 12
+    assert storage.new_run(path) < storage.new_run(path)

@@ -7,8 +7,11 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from cohortlens.operators import features, transactions
 from cohortlens.schemas import TRANSACTIONS
+from cohortlens.sources import storage
 from cohortlens.streaming import transactions as st
 
 
@@ -99,3 +102,23 @@ def test_stream_features_when_a_correction_moves_a_customers_only_transaction(sp
     _staging(spark, src, moves)
     out = st.stream_customer_features(spark, src, *args).collect()
     assert [r.customer_id for r in out] == [22]
+
+
+def test_stream_features_from_many_id_ranges_write_only_touched_customers(spark, monkeypatch):
+    monkeypatch.setattr(st, "CHANGE_SETS", 2)
+    root = tempfile.mkdtemp(prefix="stream-ranges-")
+    src = os.path.join(root, "src")
+    # made-up loads: 30 customers over many id ranges, then corrections for customer 3 only
+    row = lambda i, c, amount, at: (i, c, ts("2024-05-01 10:00:00") + dt.timedelta(hours=i), amount, "digital" if i % 3 else "atm", f"p{i % 4}", 1.5 * i, 20 + i, i, ts(at))
+    first = [row(i, i % 30, 10.37 * (i % 11), "2024-06-01 11:00:00") for i in range(300)]
+    fixes = [row(i, 3, 999.99, "2024-06-02 11:00:00") for i in (33, 213)]
+    args = (f"{root}/current", f"{root}/state", f"{root}/ckpt")
+    batches = [first[:150], first[150:], fixes]
+    for n in (1, 2, 3):
+        _staging(spark, src, batches[:n])
+        out = st.stream_customer_features(spark, src, *args, width=40)
+    expected = features.customer_features(transactions.current_transactions(_all(spark, batches)))
+    for got, want in zip(sorted(out.collect()), sorted(expected.select(*out.columns).collect()), strict=True):
+        assert got == pytest.approx(want)
+    last = [r for r in storage.finished_runs(spark, f"{root}/state/features") if not r.endswith(st.WHOLE)][-1]
+    assert [r.customer_id for r in spark.read.parquet(last).collect()] == [3]
