@@ -511,6 +511,14 @@ def csv_dbscan_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile
 
 
+def ingest_branch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer features from the warehouse's transactions and the branch files together."""
+    from cohortlens.plans import tasks
+
+    out = storage.work_dir(spark, data_dir, "branch_files")
+    return tasks.ingest_branch_files(spark, tables.bank_txns(spark, data_dir), tables.txn_csv_lines(spark, data_dir), out)
+
+
 # -------------------------------------------------------------- streaming
 
 

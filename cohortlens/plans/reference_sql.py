@@ -430,3 +430,12 @@ BACKFILL_SEGMENT_RUNS_SQL = _with(
   SELECT assigned_at, customer_id, cluster,
          {" + ".join(f"({f} - centre[list_position(feature_names, '{f}')]) ** 2" for f in FEATURES)} AS d FROM z, segment_centres)""",
 ) + "SELECT assigned_at, customer_id, arg_min(cluster, (d, cluster)) AS cluster FROM apart GROUP BY assigned_at, customer_id"
+
+_EIGHT = "customer_id, transaction_date, amount, channel, product_type, balance, age, tenure_months"
+INGEST_BRANCH_FILES_SQL = _with(
+    _CUR,
+    f"files AS ({READ_TRANSACTIONS_CSV_SQL})",
+    f"""both_sources AS (
+  SELECT {_EIGHT}, (0, txn_id, 0) AS txn_id FROM cur UNION ALL SELECT {_EIGHT}, (1, upload_id, line_no) FROM files)""",
+    _FEATS.replace("FROM cur", "FROM both_sources"),
+) + "SELECT * FROM feats"

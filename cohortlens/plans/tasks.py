@@ -83,6 +83,32 @@ def backfill_segment_runs(spark: SparkSession, txns_table: str, runs: DataFrame,
     return filled
 
 
+def ingest_branch_files(spark: SparkSession, txns: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Customer features from the warehouse's current transactions and all branch files together.
+
+    New uploads are stored as CSV files first; malformed lines go to a
+    quarantine table and all transactions to a combined one.  For first
+    values, warehouse rows come before file rows.
+    """
+    from cohortlens.operators import features, transactions
+    from cohortlens.sources import branch_files
+    from cohortlens.sources.csv_uploads import COLUMNS
+
+    log.info("stored %d new uploads", branch_files.load_uploads(lines, f"{out_dir}/uploads"))
+
+    def ordered(rows: DataFrame, source: int, first: str, second) -> DataFrame:
+        places = [F.lit(source).alias("source"), F.col(first).alias("place"), second.cast("int").alias("line_no")]
+        return rows.select(*places, *COLUMNS)
+
+    combined = ordered(transactions.current_transactions(txns), 0, "txn_id", F.lit(0))
+    parsed = branch_files.read_uploads(spark, f"{out_dir}/uploads")
+    if parsed:
+        storage.stage_parquet(parsed[1], f"{out_dir}/quarantine")
+        combined = combined.unionByName(ordered(parsed[0], 1, "upload_id", F.col("line_no")))
+    combined = storage.stage_parquet(combined, f"{out_dir}/transactions")
+    return features.customer_features(combined, order_col=F.struct("source", "place", "line_no"))
+
+
 def cluster_and_profile_task(
     spark: SparkSession,
     features_table: DataFrame,

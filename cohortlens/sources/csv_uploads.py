@@ -132,17 +132,20 @@ def judge_transaction_lines(lines: DataFrame) -> DataFrame:
     return typed.select("upload_id", "line_no", *COLUMNS, reason.alias("reason"))
 
 
-def read_transactions_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Reads headed CSV files under path and parses them by header name.
+def read_transactions_csv(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """Reads headed CSV files under path (or several) and parses them by header name.
 
-    Each file is one upload.  Large files are read by several tasks: a line's
+    Each file is one upload, named by its folder where that is `upload_id=...`.  Large files are read by several tasks: a line's
     number is its place in its part of the file plus the lines of the parts
     before it.
     """
     shared_root(spark)
     part = ["file_name", "_start"]
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
+    file_path = F.col("_metadata.file_path")
+    named = F.regexp_extract(file_path, "/upload_id=([0-9]+)/", 1).try_cast("long")
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path).select(
+        F.coalesce(named, F.xxhash64(file_path)).alias("upload_id"),
+        file_path.alias("file_name"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_place"),
         F.col("value").alias("line"),
@@ -151,7 +154,7 @@ def read_transactions_csv(spark: SparkSession, path: str) -> tuple[DataFrame, Da
     earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(*part, "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     numbered = join_small(lines, parts, part).select(
-        F.xxhash64("file_name").alias("upload_id"),
+        "upload_id",
         "file_name",
         (F.col("_before") + F.col("_place") - F.col("_first") + 1).cast("int").alias("line_no"),
         "line",

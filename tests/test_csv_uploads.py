@@ -63,3 +63,20 @@ def test_files_are_split_and_keep_their_line_numbers(spark, tmp_path):
     got = rows.select("upload_id", "line_no", "customer_id").collect()
     assert len(got) == 2 * n and all(r.line_no == r.customer_id + 2 for r in got)
     assert [(r.line_no, r.reason) for r in bad.collect()] == [(n + 2, "bad_value:amount")] * 2
+
+
+def test_uploads_are_loaded_once_and_half_written_ones_again(spark, tmp_path):
+    from cohortlens.sources import branch_files
+
+    path = str(tmp_path / "uploads")
+    lines = lambda ids: spark.createDataFrame([(u, n, line) for u in ids for n, line in OTHER], "upload_id long, line_no int, line string")
+    assert branch_files.read_uploads(spark, path) is None
+    assert branch_files.load_uploads(lines([3, 1]), path) == 2
+    # a load that stopped before its ledger entry leaves files that nobody reads
+    stopped = branch_files.new_run(f"{path}/files")
+    lines([8]).select("upload_id", "line").write.partitionBy("upload_id").text(stopped)
+    assert branch_files.load_uploads(lines([1, 8]), path) == 1
+    assert branch_files.load_uploads(lines([8, 3, 1]), path) == 0
+    rows, bad = branch_files.read_uploads(spark, path)
+    assert sorted((r.upload_id, r.line_no, r.customer_id) for r in rows.collect()) == [(1, 2, 5), (3, 2, 5), (8, 2, 5)]
+    assert bad.count() == 0
