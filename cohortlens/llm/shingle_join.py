@@ -260,7 +260,7 @@ class Linker:
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         """The pairs (u, v) of similar sets.  A text in very many pairs is u there, and is split over tasks."""
-        pairs = pairs.distinct()
+        pairs = pairs.distinct().checkpoint()
         often = pairs.groupBy("u").agg(F.ceil(F.count("*") / PAIRS_PER_TASK).alias("tasks")).where("tasks > 1").checkpoint()
         dealt = join_small(pairs, often, "u", "left").withColumn("task", F.pmod(F.xxhash64("v"), F.coalesce("tasks", F.lit(1))))
         copies = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("tasks", F.lit(1)) - 1)).alias("task")
