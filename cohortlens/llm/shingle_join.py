@@ -47,7 +47,7 @@ FRAGMENTS = 8
 #: Most words of 64 bits in the bit map of a set.
 MAP_WORDS = 256
 #: Longer lists are compared in blocks inside tasks.
-CROWD = 16
+CROWD = 64
 BLOCK = 1_000
 #: Sets that a set left over in a crowded list is compared with first.
 CLOSEST = 3
@@ -319,24 +319,33 @@ class Linker:
         right = rows.select(*columns, F.col("other").alias("i"), F.col("own").alias("j"), F.lit(False).alias("is_left"))
         return left.union(right).groupBy("key", "i", "j").applyInPandas(compare, "u long, v long")
 
+    def spread(self, roots: DataFrame, edges: DataFrame) -> DataFrame:
+        """roots with the smallest root within two links; sets with the same root are linked, if only through others."""
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        for _ in range(2):
+            near = both.join(roots, both["u"] == roots["node"]).groupBy("v").agg(F.min("root").alias("_near"))
+            roots = roots.join(near, F.col("node") == F.col("v"), "left").select("node", F.least("root", "_near").alias("root")).checkpoint()
+        return roots
+
     def roots(self, members: DataFrame) -> DataFrame:
         """node and root of all members (key, node, leader, length) of lists; linked sets have the same root.
 
-        The leader is the smallest node of a list; lists of two are done after the first round.
+        The leader is the smallest node of a list; lists of two are done after
+        the first round.  Between rounds, roots are only carried along a few
+        links: what they leave apart is compared once more than it needs.
         """
         nodes = members.select("node").distinct().checkpoint()
         edges = self.similar(members.where("leader < node").select(F.col("leader").alias("u"), F.col("node").alias("v")))
         members = members.where("length > 2").select("key", "node").checkpoint()
-        roots = components(nodes, edges)
+        roots = self.spread(nodes.select("node", F.col("node").alias("root")), edges)
 
-        apart = self.still_apart(members, roots)
+        apart = self.still_apart(members, roots).checkpoint()
         drawn = F.min_by("node", F.xxhash64("key", "node"))
         leaders = apart.where("root = main").groupBy("key").agg(drawn.alias("u"))
-        edges = edges.union(self.similar(apart.where("root != main").join(leaders, "key").select("u", F.col("node").alias("v"))))
-        roots = components(nodes, edges)
-        crowded = self.still_apart(members, roots).where(F.col("length") > CROWD)
-        edges = edges.union(self.similar(self.in_blocks(crowded, CLOSEST)))
-        roots = components(nodes, edges)
+        drawn_ones = apart.where("root != main").join(leaders, "key").select("u", F.col("node").alias("v"))
+        closest = self.in_blocks(apart.where(F.col("length") > CROWD), CLOSEST)
+        edges = edges.union(self.similar(drawn_ones.union(closest)))
+        roots = self.spread(roots, edges)
 
         apart = self.still_apart(members, roots).checkpoint()
         short = apart.where(F.col("length") <= CROWD).select("key", "node", "root")
