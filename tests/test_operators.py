@@ -282,3 +282,15 @@ def test_window_of_current_loads_equals_window_after_merge(spark):
     got = sorted(tx.current_in_window(df, 12).collect())
     assert got == expected
     assert [r.txn_id for r in got] == [2, 3]
+
+
+def test_range_positions_number_each_group_in_order(spark):
+    from cohortlens.functions.ranking import range_positions
+
+    rows = [(None if i % 3 == 0 else "ab"[i % 2], (i * 37) % 101) for i in range(100)]
+    df = spark.createDataFrame(rows, "g string, x long").repartition(5)
+    got = range_positions(df, ["g"], ["x"], "place", "size").collect()
+    for g in (None, "a", "b"):
+        own = sorted(x for h, x in rows if h == g)
+        assert sorted((r.place, r.x, r.size) for r in got if r.g == g) == [(i, x, len(own)) for i, x in enumerate(own)]
+    assert [r.position for r in range_positions(df.limit(1), [], ["x"]).collect()] == [0]
