@@ -53,6 +53,8 @@ BLOCK = 1_000
 CLOSEST = 3
 #: Pairs of one text that a task verifies before they are split over several tasks.
 PAIRS_PER_TASK = 20_000
+#: Texts whose pairs and roots are kept in one file.
+ROWS_PER_TASK = 10_000
 #: Ids that are broadcast to find their texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -250,6 +252,11 @@ class Linker:
         self.docs, self.words_per_shingle, self.percent = docs, words_per_shingle, percent
         one_each = sketches.groupBy("node").agg(F.min_by(F.struct("row", "n", "bits"), "row").alias("one"))
         self.shapes = one_each.select("node", "one.*").checkpoint()
+        self.tasks = -(-self.shapes.count() // ROWS_PER_TASK) or 1
+
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """Pairs or roots, in no more files than they fill."""
+        return rows.coalesce(self.tasks).checkpoint()
 
     def parts(self, pairs: DataFrame) -> DataFrame:
         """Fragments of the sets in pairs (u, v), from one text each."""
@@ -260,7 +267,7 @@ class Linker:
 
     def similar(self, pairs: DataFrame) -> DataFrame:
         """The pairs (u, v) of similar sets.  A text in very many pairs is u there, and is split over tasks."""
-        pairs = pairs.distinct().checkpoint()
+        pairs = self.stored(pairs.distinct())
         often = pairs.groupBy("u").agg(F.ceil(F.count("*") / PAIRS_PER_TASK).alias("tasks")).where("tasks > 1").checkpoint()
         dealt = join_small(pairs, often, "u", "left").withColumn("task", F.pmod(F.xxhash64("v"), F.coalesce("tasks", F.lit(1))))
         copies = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("tasks", F.lit(1)) - 1)).alias("task")
@@ -271,13 +278,13 @@ class Linker:
         apart = F.aggregate(F.zip_with(folded(u, v), folded(v, u), lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, x: total + x)
         near = dealt.drop("tasks").join(shape("v"), "v").join(spread(shape("u")), ["u", "task"])
         near = near.where(may_link(F.abs(F.col("n_u") - F.col("n_v")), sizes, self.percent)).where(may_link(apart, sizes, self.percent))
-        near = near.select("u", "v", "task", sizes.alias("sizes")).checkpoint()
+        near = self.stored(near.select("u", "v", "task", sizes.alias("sizes")))
 
         parts = self.parts(near)
         part = lambda side: parts.select(F.col("node").alias(side), "fragment", F.col("part").alias(f"part_{side}"))
         both = near.join(part("v"), "v").join(spread(part("u")), ["u", "fragment", "task"])
         overlap = both.groupBy("u", "v", "sizes").agg(F.sum(F.size(F.array_intersect("part_u", "part_v"))).alias("overlap"))
-        return overlap.where(may_link(F.col("sizes") - 2 * F.col("overlap"), F.col("sizes"), self.percent)).select("u", "v").checkpoint()
+        return self.stored(overlap.where(may_link(F.col("sizes") - 2 * F.col("overlap"), F.col("sizes"), self.percent)).select("u", "v"))
 
     def still_apart(self, members: DataFrame, roots: DataFrame) -> DataFrame:
         """Members (key, node, root) of lists that hold sets of several components, with the list's main root and length."""
@@ -324,7 +331,7 @@ class Linker:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         for _ in range(2):
             near = both.join(roots, both["u"] == roots["node"]).groupBy("v").agg(F.min("root").alias("_near"))
-            roots = roots.join(near, F.col("node") == F.col("v"), "left").select("node", F.least("root", "_near").alias("root")).checkpoint()
+            roots = self.stored(roots.join(near, F.col("node") == F.col("v"), "left").select("node", F.least("root", "_near").alias("root")))
         return roots
 
     def roots(self, members: DataFrame) -> DataFrame:
@@ -334,12 +341,12 @@ class Linker:
         the first round.  Between rounds, roots are only carried along a few
         links: what they leave apart is compared once more than it needs.
         """
-        nodes = members.select("node").distinct().checkpoint()
+        nodes = self.stored(members.select("node").distinct())
         edges = self.similar(members.where("leader < node").select(F.col("leader").alias("u"), F.col("node").alias("v")))
-        members = members.where("length > 2").select("key", "node").checkpoint()
+        members = self.stored(members.where("length > 2").select("key", "node"))
         roots = self.spread(nodes.select("node", F.col("node").alias("root")), edges)
 
-        apart = self.still_apart(members, roots).checkpoint()
+        apart = self.stored(self.still_apart(members, roots))
         drawn = F.min_by("node", F.xxhash64("key", "node"))
         leaders = apart.where("root = main").groupBy("key").agg(drawn.alias("u"))
         drawn_ones = apart.where("root != main").join(leaders, "key").select("u", F.col("node").alias("v"))
@@ -347,7 +354,7 @@ class Linker:
         edges = edges.union(self.similar(drawn_ones.union(closest)))
         roots = self.spread(roots, edges)
 
-        apart = self.still_apart(members, roots).checkpoint()
+        apart = self.stored(self.still_apart(members, roots))
         short = apart.where(F.col("length") <= CROWD).select("key", "node", "root")
         others = short.select("key", F.col("node").alias("v"), F.col("root").alias("_root"))
         pairs = short.join(others, "key").where("node < v and root != _root").select(F.col("node").alias("u"), "v")
