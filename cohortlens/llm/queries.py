@@ -138,15 +138,24 @@ HOST_RULES = [
 ]
 
 
-def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL.
+def page_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """url and unwanted: what is known about pages before any rule is mined.
 
-    A page counts as unwanted for mining when the label with its id says low
-    quality or toxic.
+    The first number in a page's path names the document that it shows, whose
+    label (low quality or toxic) holds for the page.  A page that names an
+    unwanted trade is unwanted, too.  Other pages without a label have null.
     """
+    number = F.regexp_extract(url_rules.url_path(F.col("url")), r"/(\d{1,18})(?:[/.]|$)", 1)
+    shown = pages.select("url", F.when(number != "", number).cast("long").alias("doc_id"))
+    judged = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("_bad"))
+    trade = F.when(url_rules.names_unwanted_trade(F.col("url")), F.lit(True))
+    return shown.join(judged, "doc_id", "left").select("url", F.coalesce(trade, "_bad").alias("unwanted"))
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL, with rules mined from labelled documents and unwanted trades."""
+    checkpoints(spark)
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    labels = read_table(spark, data_dir, "labels").select(
-        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted")
-    )
-    judged = url_rules.judge_urls(pages, pages.join(labels, "page_id"), HOST_RULES)
+    known = page_labels(pages, read_table(spark, data_dir, "labels"))
+    judged = url_rules.judge_urls(pages, known, HOST_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")

@@ -2,7 +2,8 @@
 
 A URL is a basket of tokens: the labels of its host, its path words, its file
 ending and its query keys.  FP-growth finds token combinations that go along
-with unwanted pages.  A combination becomes a rule when enough labelled URLs
+with unwanted pages; of tokens that always occur together it sees one, and
+tokens that suffice alone are not combined, so long paths stay cheap.  A combination becomes a rule when enough labelled URLs
 have it and the lower bound of its confidence is high, and when no part of it
 says the same already.  Rules are posted in an inverted index under one of
 their tokens, and a URL is compared only with the rules posted under a token
@@ -23,6 +24,15 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UNWANTED = "label:unwanted"
 
+#: Words that name trades whose pages training corpora leave out: gambling, adult content, medicine sales, advertising and spam.
+UNWANTED_TRADES = """
+    bet bets betting bingo casino gambling jackpot lottery poker roulette slots
+    adult escort hentai nude porn sex xxx
+    cialis pharmacy pills steroids viagra
+    ads adserver adware popunder tracker
+    phishing spam spyware warez
+""".split()
+
 #: A curated rule: host, path prefix, verdict.
 HostRule = tuple[str, str, str]
 
@@ -73,6 +83,37 @@ def curated_rule(url: Column, rules: Sequence[HostRule]) -> Column:
     return F.array_max(F.array(*fitting))
 
 
+def names_unwanted_trade(url: Column) -> Column:
+    """Whether a host or path word of the URL is one of UNWANTED_TRADES; false for null."""
+    words = F.split(F.concat_ws("/", url_host(url), F.lower(url_path(url))), "[^a-z]+")
+    return F.arrays_overlap(words, F.array(*[F.lit(w) for w in UNWANTED_TRADES]))
+
+
+def least_confidence(unwanted: Column, urls: Column) -> Column:
+    """Lower end of the 95 % (Wilson) interval for the share of unwanted URLs."""
+    p, z2 = unwanted / urls, 1.96**2
+    return (p + z2 / (2 * urls) - 1.96 * F.sqrt(p * (1 - p) / urls + z2 / (4 * urls * urls))) / (1 + z2 / urls)
+
+
+def mining_baskets(labelled: DataFrame, min_urls: int, min_confidence: float) -> DataFrame:
+    """items: the tokens of each labelled URL (url, unwanted) that can be part of a rule, and its label.
+
+    Tokens with fewer than min_urls unwanted URLs are left out.  Tokens found
+    in exactly the same URLs are stood for by one of them, the longest host
+    label if there is any.  A token that makes a rule alone gets a basket of
+    its own, since no combination with it can say more.
+    """
+    found = labelled.select("url", "unwanted", F.explode(url_tokens(F.col("url"))).alias("token"))
+    same_urls = [F.sum(F.xxhash64("url", F.lit(i)).cast("decimal(20,0)")).alias(f"urls{i}") for i in range(2)]
+    counts = found.groupBy("token").agg(F.count_if("unwanted").alias("bad"), F.count("*").alias("n"), *same_urls).where(F.col("bad") >= min_urls)
+    token = F.col("token")
+    chosen = counts.groupBy("bad", "n", "urls0", "urls1").agg(F.max(F.struct(token.startswith("host:"), F.length(token), token)).alias("best"))
+    alone = least_confidence(F.col("bad"), F.col("n")) >= min_confidence
+    items = join_small(found, chosen.select("best.token", alone.alias("alone")), "token")
+    baskets = items.groupBy("url", "unwanted", F.when(F.col("alone"), token).alias("own")).agg(F.collect_list("token").alias("items"))
+    return baskets.select(F.when(F.col("unwanted"), F.array_append("items", F.lit(UNWANTED))).otherwise(F.col("items")).alias("items"))
+
+
 def mine_rules(
     labelled: DataFrame,
     url_col: str = "url",
@@ -84,25 +125,23 @@ def mine_rules(
 
     A rule needs min_urls unwanted URLs with its tokens, however many URLs are
     labelled, and a confidence whose 95 % lower (Wilson) bound is at least
-    min_confidence.  URLs or labels that are null are left
-    out; no labelled URL gives no rule.
+    min_confidence.  A repeated URL counts once, as unwanted if any of its
+    labels says so.  URLs or labels that are null are left out; no labelled
+    URL gives no rule.
     """
-    tokens = url_tokens(F.col(url_col))
-    baskets = labelled.where(F.col(url_col).isNotNull() & F.col(unwanted_col).isNotNull()).select(
-        F.when(F.col(unwanted_col), F.array_append(tokens, F.lit(UNWANTED))).otherwise(tokens).alias("items")
-    )
+    url, unwanted = F.col(url_col), F.col(unwanted_col)
+    known = labelled.where(url.isNotNull() & unwanted.isNotNull()).groupBy(url.alias("url")).agg(F.max(unwanted).alias("unwanted"))
+    baskets = mining_baskets(known, min_urls, min_confidence).checkpoint()
     n = baskets.count()
     if not n:
         return labelled.sparkSession.createDataFrame([], "tokens array<string>, confidence double, urls long")
     support = min(1.0, (min_urls - 0.5) / n)  # rounded up to min_urls
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
-    p, z2 = F.col("confidence"), 1.96**2
-    urls = F.col("support") * n
-    having = urls / p
-    lower = (p + z2 / (2 * having) - 1.96 * F.sqrt(p * (1 - p) / having + z2 / (4 * having * having))) / (1 + z2 / having)
-    found = model.associationRules.where(
-        (F.col("consequent")[0] == UNWANTED) & (urls >= min_urls - 0.5) & (lower >= min_confidence)
-    ).select(F.array_sort("antecedent").alias("tokens"), "confidence", F.round(urls).cast("long").alias("urls"))
+    urls = F.round(F.col("support") * n)
+    sure = least_confidence(urls, urls / F.col("confidence")) >= min_confidence
+    found = model.associationRules.where((F.col("consequent")[0] == UNWANTED) & (urls >= min_urls) & sure).select(
+        F.array_sort("antecedent").alias("tokens"), "confidence", urls.cast("long").alias("urls")
+    )
     return without_narrower(found)
 
 
