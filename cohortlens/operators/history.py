@@ -110,20 +110,24 @@ def missed_runs(published: Sequence[dt.datetime]) -> list[dt.datetime]:
     return missed
 
 
-def segments_at(txns: DataFrame, times: Sequence[dt.datetime], centres: dict[int, list[float]], months: int = 12) -> DataFrame:
-    """assigned_at, customer_id and cluster: the segments as they would have been published at each time.
+def features_at(txns: DataFrame, times: Sequence[dt.datetime], months: int = 12) -> DataFrame:
+    """assigned_at, customer_id and the ten features over the months before each time, as known then.
 
     All times are worked out together: a version is copied to those at which
-    it held, and features, scaling and segments are kept apart by time.
+    it held, and features are kept apart by time.
     """
-    moments = [F.lit(str(t)).cast("timestamp_ntz") for t in times]
-    if not moments:
-        return txns.where(F.lit(False)).select(F.col("loaded_at").alias("assigned_at"), "customer_id", F.lit(0).alias("cluster"))
+    moments = F.array(*[F.lit(str(t)).cast("timestamp_ntz") for t in times])
     seen = versions(txns.where(F.col("loaded_at") <= F.lit(str(max(times))).cast("timestamp_ntz")))
-    held = seen.withColumn("assigned_at", F.explode(F.filter(F.array(*moments), lambda t: held_at(t) & in_months_before(t, months))))
+    held = seen.withColumn("assigned_at", F.explode(F.filter(moments, lambda t: held_at(t) & in_months_before(t, months))))
     state = feature_state(held, by=["assigned_at", "customer_id"]).checkpoint()
     state = join_small(state, state.groupBy("assigned_at").agg(F.max("_last_date").alias("_snapshot")), "assigned_at")
     recency = whole_days(F.col("_last_date"), F.col("_snapshot")).alias("recency")
-    features = state.where("customer_id is not null").select("assigned_at", "customer_id", recency, *FEATURES[1:])
-    z = standardize(complete_customers(features), by=["assigned_at"])
+    return state.where("customer_id is not null").select("assigned_at", "customer_id", recency, *FEATURES[1:])
+
+
+def segments_at(txns: DataFrame, times: Sequence[dt.datetime], centres: dict[int, list[float]], months: int = 12) -> DataFrame:
+    """assigned_at, customer_id and cluster: the segments as they would have been published at each time."""
+    if not times:
+        return txns.where(F.lit(False)).select(F.col("loaded_at").alias("assigned_at"), "customer_id", F.lit(0).alias("cluster"))
+    z = standardize(complete_customers(features_at(txns, times, months)), by=["assigned_at"])
     return assign_to_centres(z, centres, keep=["assigned_at", "customer_id"]).drop("distance")

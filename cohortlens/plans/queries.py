@@ -615,3 +615,34 @@ def backfill_segment_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.segment_centres(spark, data_dir),
         storage.work_dir(spark, data_dir, "segment_runs"),
     )
+
+
+# --------------------------------------------------------------- releases
+
+
+def retrain_or_keep_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and published segment models compared on the latest campaign, with the one to publish."""
+    from cohortlens.plans import tasks
+
+    return tasks.retrain_or_keep_models(
+        spark,
+        tables.catalog_table(spark, data_dir, "bank_txns"),
+        tables.table_path(data_dir, "segment_models"),
+        tables.campaign_responses(spark, data_dir),
+        tables.read_table(spark, data_dir, "followup_responses"),
+        tables.segment_labels(spark, data_dir),
+        storage.work_dir(spark, data_dir, "next_models"),
+    )
+
+
+def publish_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who are new, gone or ranked differently since the run before the latest one."""
+    from cohortlens.plans import tasks
+
+    return tasks.publish_score_changes(
+        spark,
+        tables.catalog_table(spark, data_dir, "bank_txns"),
+        tables.table_path(data_dir, "segment_models"),
+        tables.read_table(spark, data_dir, "segment_runs"),
+        storage.work_dir(spark, data_dir, "score_changes"),
+    )

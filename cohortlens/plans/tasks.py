@@ -83,6 +83,57 @@ def backfill_segment_runs(spark: SparkSession, txns_table: str, runs: DataFrame,
     return filled
 
 
+def retrain_or_keep_models(
+    spark: SparkSession, txns_table: str, published_path: str, responses: DataFrame, followups: DataFrame, labels: DataFrame, next_path: str
+) -> DataFrame:
+    """Retrains each segment's model, compares it with the published one on the latest campaign and stores the winners.
+
+    responses hold the campaigns to learn from, followups the latest one.
+    The next model table is replaced as a whole, so a rerun adds no rows.
+    """
+    from cohortlens.operators import releases
+    from cohortlens.operators.features import complete_customers
+    from cohortlens.operators.history import features_at_contacts
+    from cohortlens.sources.tables import read_transactions_table
+
+    storage.shared_root(spark)
+    txns, published = read_transactions_table(spark, txns_table), storage.load_models(spark, published_path)
+    segments = labels.where("cluster != -1").select("customer_id", "cluster")
+    training, test = (
+        complete_customers(features_at_contacts(txns, contacts)).join(segments, "customer_id").checkpoint() for contacts in (responses, followups)
+    )
+    new = releases.retrained_models(training, test)
+    compared = releases.compare_models(test, published, new).checkpoint()
+    models = storage.save_models(releases.winning_models(compared, published, new), next_path)
+    log.info("stored %d models", models.count())
+    return compared
+
+
+def publish_score_changes(
+    spark: SparkSession,
+    txns_table: str,
+    published_path: str,
+    runs: DataFrame,
+    changes_path: str,
+    table: str = storage.PUBLISHED_SCORES_TABLE,
+) -> DataFrame:
+    """Publishes the latest run's scores and stores what changed since the run before.
+
+    Both tables are replaced as a whole, so a rerun adds no rows.  Without
+    any run the published table stays as it is.
+    """
+    from cohortlens.operators import releases
+    from cohortlens.sources.tables import read_transactions_table
+
+    storage.shared_root(spark)
+    models = storage.load_models(spark, published_path)
+    scored = releases.scores_of_latest_runs(read_transactions_table(spark, txns_table), runs, models)
+    if scored:
+        log.info("published %d scored customers to %s", storage.publish_scores(scored[0], table), table)
+    new, old = [*scored, releases.no_scores(runs), releases.no_scores(runs)][:2]
+    return storage.stage_parquet(releases.score_changes(old, new), changes_path)
+
+
 def ingest_branch_files(spark: SparkSession, txns: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
     """Customer features from the warehouse's current transactions and all branch files together.
 
