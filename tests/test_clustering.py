@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,6 +122,36 @@ def test_cluster_customers_rejects_unknown_method(spark):
         dbscan.cluster_customers(df, method="other", cols=["x"])
 
 
+def test_summary_estimates_the_cost_of_any_centres(spark):
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(m, s, (n, 2)) for m, s, n in ((0, 1, 30_000), (9, 0.5, 900), (400, 1, 3))])
+    points = spark.createDataFrame(pd.DataFrame({"customer_id": range(len(x)), "a": x[:, 0], "b": x[:, 1]}))
+    sample, weight = kmeans.summarize(points, ["a", "b"], seed=1, size=3000)
+    assert len(sample) < 3300 and (sample[:, 0] > 300).sum() == 3
+    assert weight.sum() == pytest.approx(len(x), rel=0.05)
+    for centres in (np.array([[0, 0], [9, 9], [400, 400]]), np.array([[1, 2], [5, 5], [300, 500]])):
+        cost = lambda p: ((p[:, None] - centres[None]) ** 2).sum(-1).min(1)
+        assert (weight * cost(sample)).sum() == pytest.approx(cost(x).sum(), rel=0.1)
+    again = kmeans.summarize(points.repartition(7), ["a", "b"], seed=1, size=3000)
+    assert np.array_equal(sample, again[0])
+
+
+def test_kmeans_finds_small_groups_through_the_summary(spark, monkeypatch):
+    monkeypatch.setattr(kmeans.summarize, "__defaults__", (500,))
+    rng = np.random.default_rng(6)
+    sizes, middles = (9000, 600, 300, 40), ((0, 0), (30, 0), (0, 30), (60, 60))
+    x = np.concatenate([rng.normal(m, 1, (n, 2)) for m, n in zip(middles, sizes)])
+    points = spark.createDataFrame(pd.DataFrame({"customer_id": range(len(x)), "a": x[:, 0], "b": x[:, 1]}))
+    got = kmeans.kmeans_segments(points, ["a", "b"]).toPandas().sort_values("customer_id").cluster
+    assert got.tolist() == np.repeat(range(4), sizes).tolist()
+
+
+def test_kmeans_of_few_or_no_points(spark):
+    points = spark.createDataFrame([(i, 1.0, 2.0) for i in range(3)], "customer_id long, a double, b double")
+    assert {r.cluster for r in kmeans.kmeans_segments(points, ["a", "b"]).collect()} == {0}
+    assert kmeans.kmeans_segments(points.limit(0), ["a", "b"]).count() == 0
+
+
 def test_kmeans_report_obeys_its_laws_on_real_tables(spark):
     from cohortlens.plans import queries
     from tests.conftest import scale_dir
