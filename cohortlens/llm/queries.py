@@ -73,8 +73,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives its text back."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = piece_lattice.encode_texts(docs, tokenizer_path(PIECE_MODEL))
-    decoded = piece_lattice.decode_texts(encoded, tokenizer_path(PIECE_MODEL))
+    decoded = piece_lattice.encode_texts(docs, tokenizer_path(PIECE_MODEL), decoded=True)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", "n_pieces", "piece_ids", same.alias("restored"))
 
