@@ -199,3 +199,22 @@ def test_density_clusters_across_region_borders(spark, monkeypatch, region_point
     number = {r: k for k, r in enumerate(sorted(set(root[core])))}
     want = {int(i): min([number[r] for r in root[near[k] & core]], default=-1) for k, i in enumerate(ids)}
     assert len(number) > 1 and got == want
+
+
+def test_few_copies_of_points_are_dealt_to_regions(spark):
+    cols = list("abcdefghij")
+    x = np.random.default_rng(4).normal(size=(60_000, 10))
+    points = spark.createDataFrame(pd.DataFrame(x, columns=cols).assign(customer_id=range(len(x))))
+    sizes = regions.in_regions(points, cols, 0.8, lambda region, _: iter([pd.DataFrame({"n": [len(region)], "own": [region["own"].sum()]})]), "n long, own long")
+    rows = sizes.collect()
+    assert len(rows) > 1 and sum(r.own for r in rows) == len(x)
+    assert sum(r.n for r in rows) < 8 * len(x)
+
+
+def test_distances_at_the_limit_are_judged_exactly():
+    side = np.arange(8) * 0.1 + 1000
+    x = np.stack(np.meshgrid(side, side, side), -1).reshape(-1, 3)
+    rows = np.arange(len(x))
+    a, b = np.repeat(rows, len(x)), np.tile(rows, len(x))
+    want = (regions.distances(x, a, b) <= 0.3).reshape(len(x), -1)
+    assert (regions.within(x, rows, rows, 0.3) == want).all()
