@@ -218,3 +218,13 @@ def test_distances_at_the_limit_are_judged_exactly():
     a, b = np.repeat(rows, len(x)), np.tile(rows, len(x))
     want = (regions.distances(x, a, b) <= 0.3).reshape(len(x), -1)
     assert (regions.within(x, rows, rows, 0.3) == want).all()
+
+
+def test_only_roots_of_region_parts_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(regions, "REGION_POINTS", 60)
+    joined, components = [], dbscan.connected_components
+    monkeypatch.setattr(dbscan, "connected_components", lambda nodes, edges: joined.append(nodes.count()) or components(nodes, edges))
+    points = spark.createDataFrame([(i, i * 0.05) for i in range(300)] + [(1000, 99.0)], "customer_id long, x double")
+    got = {r.customer_id: r.cluster for r in dbscan.dbscan_labels(points, 0.3, 4, ["x"]).collect()}
+    assert got == {**{i: 0 for i in range(300)}, 1000: -1}
+    assert joined[0] < 30
