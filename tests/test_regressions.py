@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import numpy as np
 import pytest
@@ -99,3 +100,15 @@ def test_density_run_ranks_the_scores_of_its_segments(spark):
     assert scored.columns == ["customer_id", "cluster", "propensity_score", "decile"]
     assert scored.where("cluster = -1").count() == 0
     assert len(FEATURES) == 10
+
+
+def test_steps_leave_no_shuffle_files(spark):
+    storage.shared_root(spark)
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before = files()
+    spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count().checkpoint()
+    deadline = time.monotonic() + 10  # Spark removes them in the background
+    while files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not files() - before
