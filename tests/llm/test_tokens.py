@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cohortlens.llm import best_fit_packing, instruction_packing, piece_lattice, token_counts
+from cohortlens.llm import best_fit_packing, instruction_packing, piece_lattice, token_alignment, token_counts, tokens
+from cohortlens.llm.queries import PIECE_MODEL, tokenizer_path
 from tests.conftest import scale_dir
 
 TEXTS = [
@@ -137,3 +138,32 @@ def test_lattice_encodes_words_as_the_model_does(spark):
     table = spark.createDataFrame([("▁" + w,) for w in words], "word string")
     got = {r["word"][1:]: r["ids"] for r in piece_lattice.encode_words(table, piece_lattice.piece_table(spark, definition)).collect()}
     assert got == {w: piece_lattice.load_model(definition).encode(w) for w in words}
+
+
+class Recorder:
+    """A tokenizer that notes how many texts it is given at once."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.sizes = tokenizer, []
+
+    def encode_batch_fast(self, texts, **options):
+        self.sizes.append(len(texts))
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_new_pieces_are_encoded_in_portions(bpe):
+    words = [f"w{i}" for i in range(12_000)]
+    with open(bpe, encoding="utf-8") as file:
+        table = tokens.PieceTable(file.read(), len, sum)
+    table.tokenizer = Recorder(table.tokenizer)
+    assert table.fold_texts([" ".join(words)]) == [len(library_ids(bpe, " ".join(words)))]
+    assert max(table.tokenizer.sizes) <= tokens.ENCODED_PIECES
+
+
+def test_alignment_encodes_new_pieces_in_portions(bpe):
+    with open(bpe, encoding="utf-8") as file, open(tokenizer_path(PIECE_MODEL), "rb") as model:
+        aligner = token_alignment.Aligner(file.read(), model.read(), False)
+    aligner.model_a = Recorder(aligner.model_a)
+    words = " ".join(f"w{i}" for i in range(12_000))
+    assert aligner.align([words])["n_a"].to_pylist() == [len(library_ids(bpe, " " + words))]
+    assert max(aligner.model_a.sizes) <= token_alignment.ENCODED_PIECES
