@@ -167,3 +167,26 @@ def test_alignment_encodes_new_pieces_in_portions(bpe):
     words = " ".join(f"w{i}" for i in range(12_000))
     assert aligner.align([words])["n_a"].to_pylist() == [len(library_ids(bpe, " " + words))]
     assert max(aligner.model_a.sizes) <= token_alignment.ENCODED_PIECES
+
+
+# Made up for the test: words with marks, other scripts, white space inside, a special token's string.
+ODD_WORDS = [" it's", "it's", " a\tb", "x\r", " é中ß", "🙂🙂", " <|endoftext|>", "<|endoftext|>x", " 12345", "...", " a\u00a0b", "\u2028x", " I'll,", "#"]
+
+
+@pytest.mark.parametrize("line_feed", [None, -1])
+def test_words_encoded_as_lines_have_the_ids_of_each_alone(bpe, line_feed):
+    tokenizer = Recorder(Tokenizer.from_file(bpe))
+    words = [w for w in ODD_WORDS if tokens.stands_alone(w)] + [f" w{i}" for i in range(6_000)]
+    ids, counts = tokens.ids_of_words(tokenizer, words, tokens.line_feed_id(tokenizer.tokenizer) if line_feed is None else line_feed)
+    parts = np.split(ids, np.cumsum(counts)[:-1])
+    assert [p.tolist() for p in parts] == [tokenizer.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    assert line_feed or len(tokenizer.sizes) == sum(tokenizer.sizes) == 2
+
+
+def test_new_words_share_a_few_texts(bpe):
+    words = " ".join(f"w{i}" for i in range(12_000))
+    with open(bpe, encoding="utf-8") as file:
+        table = tokens.PieceTable(file.read(), len, sum)
+    table.tokenizer = Recorder(table.tokenizer)
+    table.fold_texts([words + "\nx"])
+    assert sum(table.tokenizer.sizes) < 20
