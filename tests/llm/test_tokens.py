@@ -185,8 +185,11 @@ def test_words_encoded_as_lines_have_the_ids_of_each_alone(bpe, line_feed):
 
 def test_new_words_share_a_few_texts(bpe):
     words = " ".join(f"w{i}" for i in range(12_000))
-    with open(bpe, encoding="utf-8") as file:
-        table = tokens.PieceTable(file.read(), len, sum)
-    table.tokenizer = Recorder(table.tokenizer)
+    with open(bpe, encoding="utf-8") as file, open(tokenizer_path(PIECE_MODEL), "rb") as model:
+        definition = file.read()
+        aligner = token_alignment.Aligner(definition, model.read(), False)
+    table = tokens.PieceTable(definition, len, sum)
+    table.tokenizer, aligner.model_a = Recorder(table.tokenizer), Recorder(aligner.model_a)
     table.fold_texts([words + "\nx"])
-    assert sum(table.tokenizer.sizes) < 20
+    aligner.align([words])
+    assert sum(table.tokenizer.sizes) < 20 and sum(aligner.model_a.sizes) < 20
