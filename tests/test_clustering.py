@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -228,3 +230,15 @@ def test_only_roots_of_region_parts_are_joined(spark, monkeypatch):
     got = {r.customer_id: r.cluster for r in dbscan.dbscan_labels(points, 0.3, 4, ["x"]).collect()}
     assert got == {**{i: 0 for i in range(300)}, 1000: -1}
     assert joined[0] < 30
+
+
+def test_density_clustering_stores_no_second_copy_of_the_points(spark):
+    columns = [F.rand(i).alias(f"x{i}") for i in range(10)]
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    size = lambda: sum(p.stat().st_size for p in folder.rglob("part-*"))
+    before = size()
+    points = spark.range(5_000).select(F.col("id").alias("customer_id"), *columns).checkpoint()
+    stored = size() - before
+    labels = dbscan.dbscan_labels(points, 0.1, 50, [f"x{i}" for i in range(10)])
+    assert labels.where("cluster = -1").count() == 5_000
+    assert size() - before < 2 * stored
