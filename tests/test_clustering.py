@@ -124,6 +124,15 @@ def test_cluster_customers_rejects_unknown_method(spark):
         dbscan.cluster_customers(df, method="other", cols=["x"])
 
 
+def test_density_clustering_stores_no_copy_of_the_features(spark, monkeypatch):
+    df = spark.createDataFrame([(i, i % 7 / 100) for i in range(120)], "customer_id long, x double")
+    stored, checkpoint = [], type(df).checkpoint
+    monkeypatch.setattr(type(df), "checkpoint", lambda self, *a: stored.append(self.columns) or checkpoint(self, *a))
+    labelled = dbscan.cluster_customers(df, method="dbscan", cols=["x"]).collect()
+    assert len(labelled) == 120
+    assert stored and not any("x" in columns for columns in stored)
+
+
 def test_summary_estimates_the_cost_of_any_centres(spark):
     rng = np.random.default_rng(5)
     x = np.concatenate([rng.normal(m, s, (n, 2)) for m, s, n in ((0, 1, 30_000), (9, 0.5, 900), (400, 1, 3))])

@@ -66,6 +66,31 @@ def test_current_transactions_latest_load_wins_and_keeps_nulls(spark):
     assert out[8].customer_id is None
 
 
+def repeated_loads(spark):
+    """Transactions 0 to 399 in four partitions, every tenth corrected later, with the partition they are read in as balance."""
+    ids = spark.range(400).withColumn("loads", F.when(F.col("id") % 10 == 0, 2).otherwise(1)).repartition(4)
+    load = F.explode(F.sequence(F.lit(1), "loads")).alias("load")
+    at = F.timestamp_add("DAY", F.col("load"), F.lit("2026-01-01 00:00:00").cast("timestamp_ntz"))
+    made = {"txn_id": F.col("id"), "loaded_at": at, "amount": F.col("load"), "balance": F.spark_partition_id()}
+    columns = [made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TRANSACTIONS.fields]
+    return ids.select("id", load).select(*columns).localCheckpoint()
+
+
+def test_transactions_loaded_once_are_not_shuffled(spark):
+    out = tx.current_transactions(repeated_loads(spark)).withColumn("at", F.spark_partition_id()).collect()
+    once = [r for r in out if r.txn_id % 10]
+    assert len(out) == 400 and len(once) == 360
+    assert all(r.balance == r["at"] for r in once)
+
+
+def test_current_transactions_with_many_repeated_ids(spark, monkeypatch):
+    loads = repeated_loads(spark)
+    few = sorted(tx.current_transactions(loads).select("txn_id", "amount").collect())
+    monkeypatch.setattr(tx, "REPEATED_MAX_IDS", 3)
+    assert few == sorted(tx.current_transactions(loads).select("txn_id", "amount").collect())
+    assert few == [(i, 1.0 if i % 10 else 2.0) for i in range(400)]
+
+
 def test_validation_reasons_in_rule_order(spark):
     load = ts("2024-03-10 00:00:00")
     rows = [
